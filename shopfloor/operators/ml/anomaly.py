@@ -1,11 +1,12 @@
 """Anomaly scoring of recent defect reports and the alerts raised from it.
 
 The model is an isolation forest (Liu, Ting and Zhou, 2008) per factory:
-each tree is grown in its own task from at most 256 rows drawn by a seeded
-hash, and every row is scored against all trees of its factory as
+each tree is grown from at most 256 rows drawn by a seeded hash, and every
+row is scored against all trees of its factory as
 ``-2 ** (-mean_path / c(256))``, in [-1, 0], lower being more anomalous.
-Scoring replicates a factory's forest once per row-salt, so a large factory
-is scored by many tasks. The most anomalous ``ceil(0.08 * n)`` rows per
+A factory's trees grow in one task, whose input is capped by the sample size
+whatever the factory's row count. Scoring replicates a factory's forest once
+per row-salt, so a large factory is scored by many tasks. The most anomalous ``ceil(0.08 * n)`` rows per
 factory are flagged with an exact per-group cut.
 """
 
@@ -166,20 +167,25 @@ def _grow(x: np.ndarray, rng: np.random.Generator, limit: int):
 
 
 def _grow_trees(key, pdf: pd.DataFrame) -> pd.DataFrame:
-    factory_id, tree = int(key[0]), int(key[1])
-    pdf = pdf.sort_values(["_h", "id"]).head(SAMPLE)
-    x = pdf[[f"z_{c}" for c in FEATURES]].to_numpy(dtype=float)
-    psi = len(x)
-    rng = np.random.default_rng([SEED, factory_id & 0x7FFFFFFF, tree])
-    limit = int(math.ceil(math.log2(max(psi, 2))))
-    f, t, lft, rgt, size = _grow(x, rng, limit)
-    return pd.DataFrame([{"factory_id": factory_id, "tree": tree, "psi": psi, "feature": f, "threshold": t,
-                          "left": lft, "right": rgt, "size": size}])
+    """Grow every tree of one factory from its hash-drawn samples (at most 2 * SAMPLE rows per tree)."""
+    factory_id = int(key[0])
+    cols = [f"z_{c}" for c in FEATURES]
+    out = []
+    for tree, rows in pdf.groupby("tree", sort=True):
+        rows = rows.sort_values(["_h", "id"]).head(SAMPLE)
+        x = rows[cols].to_numpy(dtype=float)
+        psi = len(x)
+        rng = np.random.default_rng([SEED, factory_id & 0x7FFFFFFF, int(tree)])
+        limit = int(math.ceil(math.log2(max(psi, 2))))
+        f, t, lft, rgt, size = _grow(x, rng, limit)
+        out.append({"factory_id": factory_id, "tree": int(tree), "psi": psi, "feature": f, "threshold": t,
+                    "left": lft, "right": rgt, "size": size})
+    return pd.DataFrame(out, columns=[f.name for f in TREE_SCHEMA.fields])
 
 
 def _path_lengths(x: np.ndarray, tree) -> np.ndarray:
-    feature, threshold, left, right, size = (np.asarray(tree[k]) for k in ("feature", "threshold", "left", "right",
-                                                                            "size"))
+    feature, threshold, left, right, size = (np.asarray(t) for t in tree)
+    adjust = np.array([average_path(n) for n in size])
     out = np.zeros(len(x))
     node = np.zeros(len(x), dtype=int)
     depth = np.zeros(len(x))
@@ -188,7 +194,7 @@ def _path_lengths(x: np.ndarray, tree) -> np.ndarray:
         f = feature[node]
         leaf = f < 0
         done = active & leaf
-        out[done] = depth[done] + np.array([average_path(s) for s in size[node[done]]])
+        out[done] = depth[done] + adjust[node[done]]
         active &= ~leaf
         if not active.any():
             break
@@ -200,15 +206,17 @@ def _path_lengths(x: np.ndarray, tree) -> np.ndarray:
 
 def _score_group(key, rows: pd.DataFrame, trees: pd.DataFrame) -> pd.DataFrame:
     if rows.empty:
-        return pd.DataFrame({"id": pd.Series(dtype="int64"), "score": pd.Series(dtype="float64")})
+        return pd.DataFrame({"id": pd.Series(dtype="int64"), "factory_id": pd.Series(dtype="int64"),
+                             "score": pd.Series(dtype="float64")})
     x = rows[[f"z_{c}" for c in FEATURES]].to_numpy(dtype=float)
     total = np.zeros(len(x))
     psi = int(trees["psi"].iloc[0]) if len(trees) else SAMPLE
-    for _, t in trees.iterrows():
-        total += _path_lengths(x, t)
+    for tree in zip(trees["feature"], trees["threshold"], trees["left"], trees["right"], trees["size"]):
+        total += _path_lengths(x, tree)
     mean = total / max(len(trees), 1)
     score = -np.power(2.0, -mean / max(average_path(psi), 1e-12))
-    return pd.DataFrame({"id": rows["id"].astype("int64").to_numpy(), "score": score})
+    return pd.DataFrame({"id": rows["id"].astype("int64").to_numpy(),
+                         "factory_id": np.full(len(rows), int(key[0]), dtype="int64"), "score": score})
 
 
 def isolation_scores(window: DataFrame, trees: int = TREES, seed: int = SEED) -> DataFrame:
@@ -223,18 +231,17 @@ def isolation_scores(window: DataFrame, trees: int = TREES, seed: int = SEED) ->
                                    lambda t: F.pmod(F.xxhash64(F.lit(seed), t, F.col("id")), F.lit(1_000_000))
                                    < keep * 1_000_000))
     ).withColumn("_h", F.xxhash64(F.lit(seed + 1), F.col("tree"), F.col("id")))
-    forest = sample.groupBy("factory_id", "tree").applyInPandas(_grow_trees, TREE_SCHEMA)
+    forest = sample.groupBy("factory_id").applyInPandas(_grow_trees, TREE_SCHEMA)
     salts = F.greatest(F.lit(1), F.ceil(F.col("_n") / ROWS_PER_TASK)).cast("int")
     rows = z.withColumn("_salt", F.pmod(F.xxhash64(F.col("id")), salts.cast("long")).cast("int"))
     per_factory = z.select("factory_id", salts.alias("_salts")).distinct()
     copies = forest.join(per_factory, "factory_id", "inner").withColumn(
         "_salt", F.explode(F.sequence(F.lit(0), F.col("_salts") - 1))
     ).drop("_salts")
-    out_schema = "id bigint, score double"
-    scored = rows.groupBy("factory_id", "_salt").cogroup(copies.groupBy("factory_id", "_salt")).applyInPandas(
+    out_schema = "id bigint, factory_id bigint, score double"
+    return rows.groupBy("factory_id", "_salt").cogroup(copies.groupBy("factory_id", "_salt")).applyInPandas(
         _score_group, out_schema
     )
-    return scored.join(window.select("id", "factory_id"), "id", "inner")
 
 
 def detect_anomalies(window: DataFrame) -> DataFrame:
