@@ -6,8 +6,12 @@
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from shopfloor.operators import insights as ins
+from shopfloor.operators import quality as q
+from shopfloor.operators import reliability as rel
+from shopfloor.plans import sensors, streams
 from shopfloor.plans.sqlparts import LIVE_DEFECTS, MACHINE_FACTORIES, rhu
 from shopfloor.sources.tables import Tables
 
@@ -152,3 +156,37 @@ SELECT factory_id, code, rank::INTEGER AS rank, action_id, description, root_cau
        usage_count::BIGINT AS usage_count, {rhu('coalesce(effectiveness_rating, 3)', '5', 2)} AS confidence
 FROM r WHERE rank <= 5
 """
+
+
+def summaries_job(spark: SparkSession, root: str, as_of="2024-03-31") -> DataFrame:
+    """Per-factory answer summaries for every intent, as ``factory_id, intent, summary``."""
+    t = Tables(spark, root)
+    month = q.days_before(as_of, 30)
+    parts = {
+        "ppm": ins.row_summary(ins.ppm_status(t.defect_records, t.machines, as_of),
+                               ["total_defective", "total_produced", "ppm", "status"]),
+        "top_defects": ins.list_summary(q.defect_pareto(t.defect_records, t.defect_codes, 5, start=month),
+                                        ["rank"], ["code", "total_defective", "share"]),
+        "oee": ins.row_summary(ins.oee_quick_estimate(t.production_records, t.machines, as_of),
+                               ["availability_pct", "performance_pct", "quality_pct", "oee", "band"]),
+        "anomaly": ins.row_summary(streams.open_alert_count_job(spark, root), ["open_alerts"]),
+        "machine_risk": ins.list_summary(
+            rel.top_risk_machines(rel.machine_risk_scores(t.defect_records, t.machines, as_of), t.machines),
+            ["rank"], ["machine_code", "probability", "risk_level"]),
+        "trend": ins.row_summary(ins.trend_change(t.defect_records, t.machines, as_of),
+                                 ["days_observed", "status", "change_pct", "direction"]),
+        "shift_compare": ins.list_summary(q.shift_comparison(t.defect_records, start=month), ["rank", "shift"],
+                                          ["shift", "ppm", "is_worst"]),
+        "forecast": ins.list_summary(ins.quality_forecast(t.defect_records, as_of), ["forecast_date"],
+                                     ["forecast_date", "predicted_rate", "predicted_ppm"]),
+        "maintenance": ins.row_summary(sensors.urgent_maintenance_count_job(spark, root), ["urgent"]),
+        "supplier": ins.list_summary(q.supplier_quality(t.defect_records, t.production_records, start=month),
+                                     [F.desc("defect_rate"), "material_batch"],
+                                     ["material_batch", "defect_rate", "quality_rating"], 5),
+    }
+    return ins.factory_summaries(parts)
+
+
+def answer_questions(spark: SparkSession, root: str, questions: DataFrame, as_of="2024-03-31") -> DataFrame:
+    """Attach to each question its factory's summary for the question's intent."""
+    return ins.answer_questions(questions, summaries_job(spark, root, as_of))
