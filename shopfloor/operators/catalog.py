@@ -17,9 +17,7 @@ from shopfloor.sources.tables import in_range, live, live_defects, once_per_id
 
 
 def _lookup(df: DataFrame, key: str, **cols: str) -> DataFrame:
-    return df.select(F.col("id").alias(key), *[F.col(src).alias(dst) for dst, src in cols.items()]).dropDuplicates(
-        [key]
-    )
+    return df.select(F.col("id").alias(key), *[F.col(src).alias(dst) for dst, src in cols.items()])
 
 
 def live_machines(machines: DataFrame) -> DataFrame:

@@ -49,7 +49,7 @@ def anomaly_input(defects: DataFrame, runs: DataFrame, as_of="2024-03-31", days:
     """Live defects of the window with their run's temperature and humidity; nulls 0."""
     d = live_defects(defects).filter(F.col("defect_date") >= F.lit(days_before(as_of, days)))
     r = runs.select(F.col("id").alias("production_record_id"), F.col("temperature").cast("double").alias("_t"),
-                    F.col("humidity").cast("double").alias("_h")).dropDuplicates(["production_record_id"])
+                    F.col("humidity").cast("double").alias("_h"))
     d = d.join(r, "production_record_id", "left")
     qd, qp = F.col("quantity_defective").cast("double"), F.col("quantity_produced").cast("double")
     return d.select(
@@ -104,7 +104,7 @@ def severity(score: Column, medium: bool = True) -> Column:
 def format_alerts(flagged: DataFrame, machines: DataFrame) -> DataFrame:
     """One alert per flagged defect whose machine belongs to the same factory."""
     m = machines.select(F.col("id").alias("machine_id"), F.col("factory_id").alias("_mf"),
-                        F.col("code").alias("machine_code")).dropDuplicates(["machine_id"])
+                        F.col("code").alias("machine_code"))
     a = flagged.filter(F.col("is_anomaly")).join(
         m, (flagged["machine_id"] == m["machine_id"]) & (flagged["factory_id"] == m["_mf"]), "inner"
     ).drop(m["machine_id"]).drop("_mf")

@@ -28,17 +28,13 @@ MIN_ROWS = 50
 def training_set(defects: DataFrame, machines: DataFrame, runs: DataFrame, codes: DataFrame) -> DataFrame:
     """One labelled row per live defect with machine, run conditions and defect code."""
     d = live_defects(defects)
-    m = machines.select(F.col("id").alias("machine_id"), F.col("code").alias("machine_code")).dropDuplicates(
-        ["machine_id"]
-    )
+    m = machines.select(F.col("id").alias("machine_id"), F.col("code").alias("machine_code"))
     r = runs.select(
         F.col("id").alias("production_record_id"), F.col("material_batch").alias("_batch"),
         F.col("temperature").cast("double").alias("temperature"), F.col("humidity").cast("double").alias("humidity"),
         F.col("actual_quantity").alias("_run_actual"),
-    ).dropDuplicates(["production_record_id"])
-    c = codes.select(F.col("id").alias("defect_code_id"), F.col("code").alias("defect_code")).dropDuplicates(
-        ["defect_code_id"]
     )
+    c = codes.select(F.col("id").alias("defect_code_id"), F.col("code").alias("defect_code"))
     j = d.join(m, "machine_id", "left").join(r, "production_record_id", "left").join(c, "defect_code_id", "left")
     return j.select(
         "id", "factory_id", "defect_date", "quantity_defective", "quantity_produced", norm_shift().alias("shift"),

@@ -230,7 +230,7 @@ def defect_pareto(defects: DataFrame, codes: DataFrame, n: int = 10, start=None,
     )
     c = codes.select(
         F.col("id").alias("defect_code_id"), "code", "description", "category_id"
-    ).dropDuplicates(["defect_code_id"])
+    )
     agg = agg.join(c, "defect_code_id", "inner")
     out = _ranked_shares(agg, keys, [F.desc("total_defective"), F.asc("defect_code_id")], n)
     return out.select(
@@ -247,7 +247,7 @@ def machine_shift_heatmap(defects: DataFrame, machines: DataFrame, start=None, e
         _sum0("quantity_produced").alias("total_produced"),
     )
     m = machines.select(F.col("id").alias("machine_id"), F.col("code").alias("machine_code"),
-                        F.col("name").alias("machine_name")).dropDuplicates(["machine_id"])
+                        F.col("name").alias("machine_name"))
     out = agg.join(m, "machine_id", "inner")
     return out.select(
         "factory_id", "machine_id", "machine_code", "machine_name", "shift", "total_defective", "total_produced",
@@ -411,9 +411,7 @@ def daily_machine_performance(runs: DataFrame, defects: DataFrame, machines: Dat
     ds = d.groupBy("machine_id", F.col("defect_date").alias("report_date")).agg(
         _sum0("quantity_defective").alias("defective")
     )
-    m = machines.select(F.col("id").alias("machine_id"), F.col("code").alias("machine_code")).dropDuplicates(
-        ["machine_id"]
-    )
+    m = machines.select(F.col("id").alias("machine_id"), F.col("code").alias("machine_code"))
     out = rs.join(ds, ["machine_id", "report_date"], "left").join(m, "machine_id", "left")
     return out.select(
         "factory_id", "machine_id", "report_date", "machine_code", "produced", "downtime",
@@ -569,7 +567,7 @@ def _monthly_pareto(defects: DataFrame, codes: DataFrame, n: int = 10) -> DataFr
     agg = d.groupBy("factory_id", "month_start", "defect_code_id").agg(
         _sum0("quantity_defective").alias("total_defective")
     )
-    c = codes.select(F.col("id").alias("defect_code_id"), "code").dropDuplicates(["defect_code_id"])
+    c = codes.select(F.col("id").alias("defect_code_id"), "code")
     agg = agg.join(c, "defect_code_id", "inner")
     w = Window.partitionBy("factory_id", "month_start").orderBy(F.desc("total_defective"), "defect_code_id")
     return agg.withColumn("rank", F.row_number().over(w)).filter(F.col("rank") <= n)

@@ -28,7 +28,6 @@ def reasons(*checks: tuple[Column, str]) -> Column:
 def _known(df: DataFrame, dim: DataFrame, key: str, flag: str) -> DataFrame:
     """Mark rows whose ``key`` names a ``dim`` row of the same factory."""
     d = dim.select(F.col("id").alias(key), F.col("factory_id").alias("_dim_factory"), F.lit(True).alias(flag))
-    d = d.dropDuplicates([key, "_dim_factory"])
     out = df.join(d, (df[key] == d[key]) & (df["factory_id"] == d["_dim_factory"]), "left")
     return out.drop(d[key]).drop("_dim_factory")
 

@@ -42,7 +42,7 @@ def good_readings(readings: DataFrame, devices: DataFrame, as_of="2024-04-01 00:
     r = once_per_id(r)
     dev = devices.filter(F.col("machine_id").isNotNull()).select(
         F.col("id").alias("device_id"), F.col("factory_id").alias("_dev_factory"), "machine_id"
-    ).dropDuplicates(["device_id"])
+    )
     j = r.join(dev, (r["device_id"] == dev["device_id"]) & (r["factory_id"] == dev["_dev_factory"]), "inner")
     return j.select(
         r["id"], r["factory_id"], dev["machine_id"], r["device_id"], r["metric_name"], r["metric_value"],
@@ -66,9 +66,7 @@ def latest_reading(readings: DataFrame, devices: DataFrame, machines: DataFrame,
         F.col("id").alias("device_id"), "factory_id", F.col("name").alias("device_name"), "device_type",
         "machine_id",
     )
-    m = machines.select(F.col("id").alias("machine_id"), F.col("code").alias("machine_code")).dropDuplicates(
-        ["machine_id"]
-    )
+    m = machines.select(F.col("id").alias("machine_id"), F.col("code").alias("machine_code"))
     out = dev.join(newest, ["device_id", "factory_id"], "inner").join(m, "machine_id", "left")
     return out.select(
         "device_id", "factory_id", "device_name", "device_type", "machine_id", "machine_code",

@@ -47,7 +47,7 @@ def parse_messages(messages: DataFrame, devices: DataFrame) -> DataFrame:
         "device_id", F.when(F.col("_dev_type") == "BIGINT", F.try_variant_get(dev_node, "$", "bigint"))
     ).withColumn("_readings", F.try_variant_get(readings, "$", "array<variant>"))
     dev = devices.select(F.col("id").alias("device_id"), F.col("factory_id").alias("_dev_factory"),
-                         F.lit(True).alias("_known")).dropDuplicates(["device_id", "_dev_factory"])
+                         F.lit(True).alias("_known"))
     m = m.join(dev, (m["device_id"] == dev["device_id"]) & (m["factory_id"] == dev["_dev_factory"]), "left").drop(
         dev["device_id"]
     ).drop("_dev_factory")

@@ -170,7 +170,7 @@ def scan_days(spark: SparkSession, landing: DataFrame, runs: DataFrame, machines
     flagged = detector(windows).filter("is_anomaly")
     keyed = windows.select("id", "factory_id", "_tenant", "machine_id", "run_date")
     f = flagged.join(keyed, ["id", "factory_id"], "inner")
-    m = machines.select(F.col("id").alias("machine_id"), F.col("factory_id").alias("_mf")).dropDuplicates(["machine_id"])
+    m = machines.select(F.col("id").alias("machine_id"), F.col("factory_id").alias("_mf"))
     f = f.join(m, (f["machine_id"] == m["machine_id"]) & (f["_tenant"] == m["_mf"]), "inner").drop(
         m["machine_id"]).drop("_mf")
     first = f.groupBy("id").agg(F.min_by(F.struct("run_date", "_tenant", "machine_id", "score"), "run_date").alias("a"))
