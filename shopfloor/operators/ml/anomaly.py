@@ -31,6 +31,7 @@ from pyspark.sql.types import (
 from shopfloor.functions.numeric import half_up
 from shopfloor.functions.ranking import first_k_per_group
 from shopfloor.operators.quality import days_before
+from shopfloor.session import materialise
 from shopfloor.sources.tables import live_defects
 
 FEATURES = ["quantity_defective", "quantity_produced", "defect_rate", "temperature", "humidity"]
@@ -40,6 +41,7 @@ CONTAMINATION = 0.08
 MIN_ROWS = 10
 SEED = 42
 ROWS_PER_TASK = 50_000
+OVERSAMPLE = 1.5
 
 # Alert severity by score (strictly below the bound).
 SEVERITY_BANDS = [(-0.6, "critical"), (-0.4, "high")]
@@ -166,8 +168,8 @@ def _grow(x: np.ndarray, rng: np.random.Generator, limit: int):
     return feature, threshold, left, right, size
 
 
-def _grow_trees(key, pdf: pd.DataFrame) -> pd.DataFrame:
-    """Grow every tree of one factory from its hash-drawn samples (at most 2 * SAMPLE rows per tree)."""
+def _grow_trees(key: tuple, pdf: pd.DataFrame) -> pd.DataFrame:
+    """Grow every tree of one factory from its hash-drawn samples (about 1.5 * SAMPLE rows per tree)."""
     factory_id = int(key[0])
     cols = [f"z_{c}" for c in FEATURES]
     out = []
@@ -204,7 +206,7 @@ def _path_lengths(x: np.ndarray, tree) -> np.ndarray:
     return out
 
 
-def _score_group(key, rows: pd.DataFrame, trees: pd.DataFrame) -> pd.DataFrame:
+def _score_group(key: tuple, rows: pd.DataFrame, trees: pd.DataFrame) -> pd.DataFrame:
     if rows.empty:
         return pd.DataFrame({"id": pd.Series(dtype="int64"), "factory_id": pd.Series(dtype="int64"),
                              "score": pd.Series(dtype="float64")})
@@ -224,8 +226,9 @@ def isolation_scores(window: DataFrame, trees: int = TREES, seed: int = SEED) ->
     k = contamination_k(window)
     w = window.join(k.select("factory_id", "_n"), "factory_id", "inner")
     z = standardise(w, FEATURES).select("id", "factory_id", "_n", *[f"z_{c}" for c in FEATURES])
-    # Each row joins about 2 * SAMPLE / n of the trees' samples (all of them in small factories).
-    keep = F.least(F.lit(1.0), F.lit(2.0 * SAMPLE) / F.col("_n"))
+    # Each row joins about 1.5 * SAMPLE / n of the trees' samples (all of them in small factories), so a
+    # tree draws about 384 rows and keeps the 256 with the smallest hash.
+    keep = F.least(F.lit(1.0), F.lit(OVERSAMPLE * SAMPLE) / F.col("_n"))
     sample = z.withColumn(
         "tree", F.explode(F.filter(F.sequence(F.lit(0), F.lit(trees - 1)),
                                    lambda t: F.pmod(F.xxhash64(F.lit(seed), t, F.col("id")), F.lit(1_000_000))
@@ -245,8 +248,11 @@ def isolation_scores(window: DataFrame, trees: int = TREES, seed: int = SEED) ->
 
 
 def detect_anomalies(window: DataFrame) -> DataFrame:
-    """Isolation-forest scores and the flagged share per factory."""
-    scored = isolation_scores(window)
+    """Isolation-forest scores and the flagged share per factory.
+
+    The scores are written once before the cut, which reads them several times.
+    """
+    scored = materialise(isolation_scores(window), "anomaly_scores")
     flagged = flag_lowest(scored)
     return flagged.select("id", "factory_id", "score", "is_anomaly")
 

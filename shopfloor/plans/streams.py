@@ -88,10 +88,16 @@ def daily_anomaly_scan_job(spark: SparkSession, root: str, out: str | None = Non
 
 
 def open_alert_count_job(spark: SparkSession, root: str, at=AS_OF_TS) -> DataFrame:
-    """Unacknowledged alerts of the 24 hours before ``at`` per factory, from the daily scan."""
+    """Unacknowledged alerts of the 24 hours before ``at`` per factory, from the daily scan.
+
+    Alerts created in that window (the bound included) come from the two run
+    dates before ``at``; a defect in their windows can only have been alerted
+    earlier on the run date before those, so scanning three run dates gives
+    the same count as scanning the whole history.
+    """
     t = Tables(spark, root)
     at_ts = dt.datetime.fromisoformat(str(at))
-    alerts = daily_anomaly_scan_job(spark, root, as_of=(at_ts - dt.timedelta(days=1)).date().isoformat())
+    alerts = daily_anomaly_scan_job(spark, root, as_of=(at_ts - dt.timedelta(days=1)).date().isoformat(), days=3)
     since = F.lit(at_ts - dt.timedelta(hours=24)).cast("timestamp_ntz")
     c = alerts.filter(~F.col("acknowledged") & (F.col("created_at") >= since)).groupBy("factory_id").agg(
         F.count(F.lit(1)).alias("open_alerts")

@@ -67,3 +67,18 @@ def test_status_stream_equals_batch_across_restart(spark, root, stream_root):
     cols = list(want.columns)
     assert len(want) > 0
     assert rows_of(got, cols) == rows_of(want, cols)
+
+
+def test_open_alerts_equal_those_of_a_longer_scan(spark, root):
+    import datetime as dt
+
+    from pyspark.sql import functions as F
+
+    from shopfloor.plans import streams
+
+    got = {r.factory_id: r.open_alerts for r in streams.open_alert_count_job(spark, root).collect()}
+    alerts = streams.daily_anomaly_scan_job(spark, root, days=10)
+    recent = alerts.filter(F.col("created_at") >= F.lit(dt.datetime(2024, 3, 31)).cast("timestamp_ntz"))
+    want = {r.factory_id: r["count"] for r in recent.groupBy("factory_id").count().collect()}
+    assert {k: v for k, v in got.items() if v} == want
+    assert alerts.groupBy("defect_id").count().filter("count > 1").count() == 0
