@@ -37,7 +37,14 @@ def table_stream(spark: SparkSession, root: str, name: str, files_per_trigger: i
     return reader.option("pathGlobFilter", f"{name}.parquet").load(root)
 
 
+ROCKSDB = "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
+
+
 def _run(query_builder, checkpoint: str, available_now: bool = True):
+    spark = SparkSession.getActiveSession()
+    if spark is not None and not spark.conf.get("spark.sql.streaming.stateStore.providerClass", None):
+        # Keyed state (one row per device or defect id) is kept on disk, not in executor memory.
+        spark.conf.set("spark.sql.streaming.stateStore.providerClass", ROCKSDB)
     writer = query_builder.option("checkpointLocation", checkpoint)
     writer = writer.trigger(availableNow=True) if available_now else writer.trigger(processingTime="30 seconds")
     q = writer.start()
