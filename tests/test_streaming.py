@@ -82,3 +82,17 @@ def test_open_alerts_equal_those_of_a_longer_scan(spark, root):
     want = {r.factory_id: r["count"] for r in recent.groupBy("factory_id").count().collect()}
     assert {k: v for k, v in got.items() if v} == want
     assert alerts.groupBy("defect_id").count().filter("count > 1").count() == 0
+
+
+def test_risk_events_equal_batch_scoring(spark):
+    from tests.conftest import data_dir
+
+    from shopfloor.plans import ml, streams
+
+    small = os.path.join(data_dir(), "sf0.001")
+    events = streams.stream_risk_events_job(spark, small).toPandas()
+    scored = ml.score_defect_risk_job(spark, small).toPandas()
+    want = scored[scored.risk_level.isin(["high", "critical"])].rename(columns={"id": "defect_id"})
+    cols = ["factory_id", "defect_id", "probability", "risk_level"]
+    assert rows_of(events, cols) == rows_of(want, cols)
+    assert events.defect_id.is_unique
