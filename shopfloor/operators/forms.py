@@ -251,5 +251,6 @@ def calculate_fields(responses: DataFrame, forms: DataFrame) -> DataFrame:
         F.transform("_calc", lambda f: f["field_key"]).alias("keys"),
         F.transform("_calc", lambda f: f["calculation_formula"]).alias("formulas"),
     )
-    return j.mapInPandas(_calculate_batches, CALC_SCHEMA)
+    parts = max(2 * responses.sparkSession.sparkContext.defaultParallelism, 2)
+    return j.repartition(parts).mapInPandas(_calculate_batches, CALC_SCHEMA)
 

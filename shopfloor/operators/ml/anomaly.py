@@ -234,7 +234,10 @@ def isolation_scores(window: DataFrame, trees: int = TREES, seed: int = SEED) ->
                                    lambda t: F.pmod(F.xxhash64(F.lit(seed), t, F.col("id")), F.lit(1_000_000))
                                    < keep * 1_000_000))
     ).withColumn("_h", F.xxhash64(F.lit(seed + 1), F.col("tree"), F.col("id")))
-    forest = sample.groupBy("factory_id").applyInPandas(_grow_trees, TREE_SCHEMA)
+    # Python stages get an explicit partition count: adaptive execution would otherwise merge the small
+    # shuffle ahead of them into one or two tasks and run every factory's trees serially.
+    parts = max(2 * window.sparkSession.sparkContext.defaultParallelism, 2)
+    forest = sample.repartition(parts, "factory_id").groupBy("factory_id").applyInPandas(_grow_trees, TREE_SCHEMA)
     salts = F.greatest(F.lit(1), F.ceil(F.col("_n") / ROWS_PER_TASK)).cast("int")
     rows = z.withColumn("_salt", F.pmod(F.xxhash64(F.col("id")), salts.cast("long")).cast("int"))
     per_factory = z.select("factory_id", salts.alias("_salts")).distinct()
@@ -242,6 +245,8 @@ def isolation_scores(window: DataFrame, trees: int = TREES, seed: int = SEED) ->
         "_salt", F.explode(F.sequence(F.lit(0), F.col("_salts") - 1))
     ).drop("_salts")
     out_schema = "id bigint, factory_id bigint, score double"
+    rows = rows.repartition(parts, "factory_id", "_salt")
+    copies = copies.repartition(parts, "factory_id", "_salt")
     return rows.groupBy("factory_id", "_salt").cogroup(copies.groupBy("factory_id", "_salt")).applyInPandas(
         _score_group, out_schema
     )

@@ -109,7 +109,8 @@ def cluster_defects(window: DataFrame, k: int = K) -> DataFrame:
     iteration.
     """
     spark: SparkSession = window.sparkSession
-    points = materialise(clustering_input(window), "kmeans_points").select(
+    parts = max(2 * spark.sparkContext.defaultParallelism, 2)
+    points = materialise(clustering_input(window).repartition(parts), "kmeans_points").select(
         "id", "factory_id", *[f"z_{c}" for c in FEATURES])
     centres = _collect(_initial_centres(points, k))
     previous = None
