@@ -182,3 +182,48 @@ def defect_edit_history(defects: DataFrame, edits: DataFrame) -> DataFrame:
         "edit_id", "defect_id", "factory_id", "user_id", F.col("submitted_at").alias("changed_at"),
         names.alias("field_names"), old_map.alias("old_values"), F.map_from_entries(entries).alias("new_values"),
     )
+
+
+# --------------------------------------------------------------------------- bulk loads and tombstones
+
+# Values a new row takes when the field is not supplied, per table.
+LOAD_DEFAULTS = {
+    "defect_records": {"severity": "medium", "status": "open"},
+    "maintenance_events": {"event_type": "planned"},
+    "production_batches": {"status": "in_production"},
+    "iot_devices": {"device_type": "custom", "is_active": True},
+    "digital_assets": {"status": "active"},
+    "defect_categories": {"severity_level": "medium"},
+}
+
+
+def with_defaults(rows: DataFrame, defaults: dict, today_columns: tuple[str, ...] = (), today=None) -> DataFrame:
+    """Fill null fields with their defaults; ``today_columns`` default to ``today`` (a date)."""
+    out = rows
+    for col, value in defaults.items():
+        if col in out.columns:
+            out = out.withColumn(col, F.coalesce(F.col(col), F.lit(value).cast(out.schema[col].dataType)))
+    for col in today_columns:
+        if col in out.columns and today is not None:
+            out = out.withColumn(col, F.coalesce(F.col(col), F.lit(today).cast("date")))
+    return out
+
+
+def append_with_defaults(table: DataFrame, rows: DataFrame, defaults: dict, today_columns: tuple[str, ...] = (),
+                         today=None) -> DataFrame:
+    """New rows with defaults, aligned to the table's columns (missing ones null), after the table's rows."""
+    new = with_defaults(rows, defaults, today_columns, today)
+    return table.unionByName(new, allowMissingColumns=True).select(*table.columns)
+
+
+def soft_delete(table: DataFrame, tombstones: DataFrame, keep_earlier: bool = False) -> DataFrame:
+    """Set ``deleted_at`` from ``(factory_id, id, deleted_at)`` tombstones.
+
+    A row matches by tenant and id. With ``keep_earlier`` a row deleted before
+    keeps its first stamp; otherwise the latest tombstone wins.
+    """
+    t = tombstones.groupBy("factory_id", "id").agg(F.max("deleted_at").alias("_stamp"))
+    j = table.join(t, ["factory_id", "id"], "left")
+    stamp = F.coalesce(F.col("deleted_at"), F.col("_stamp")) if keep_earlier else F.coalesce(
+        F.col("_stamp"), F.col("deleted_at"))
+    return j.withColumn("deleted_at", stamp).select(*table.columns)

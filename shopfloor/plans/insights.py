@@ -13,7 +13,9 @@ from shopfloor.operators import quality as q
 from shopfloor.operators import reliability as rel
 from shopfloor.plans import sensors, streams
 from shopfloor.plans.sqlparts import LIVE_DEFECTS, MACHINE_FACTORIES, rhu
+from shopfloor.session import run_dir
 from shopfloor.sources.tables import Tables
+from shopfloor.sources.writers import write_table
 
 
 def tag_intents_job(spark: SparkSession, root: str) -> DataFrame:
@@ -187,6 +189,8 @@ def summaries_job(spark: SparkSession, root: str, as_of="2024-03-31") -> DataFra
     return ins.factory_summaries(parts)
 
 
-def answer_questions(spark: SparkSession, root: str, questions: DataFrame, as_of="2024-03-31") -> DataFrame:
-    """Attach to each question its factory's summary for the question's intent."""
-    return ins.answer_questions(questions, summaries_job(spark, root, as_of))
+def answer_questions(spark: SparkSession, root: str, questions: DataFrame, as_of="2024-03-31",
+                     out: str | None = None) -> DataFrame:
+    """Attach to each question its factory's summary for its intent, appending the answers to the question log."""
+    answers = ins.answer_questions(questions, summaries_job(spark, root, as_of))
+    return write_table(answers, out or f"{run_dir(spark, 'question_answers')}/answers", mode="append")
