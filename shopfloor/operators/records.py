@@ -17,6 +17,10 @@ STATUSES = ["open", "in_progress", "resolved", "closed"]
 SHIFTS = ["morning", "afternoon", "night"]
 QUALITY_FLAGS = ["good", "suspect", "bad", "missing"]
 EDITABLE = ["status", "severity", "notes", "root_cause_id", "corrective_action_id"]
+# Column order of a defect snapshot written after edits.
+SNAPSHOT_COLUMNS = ["id", "factory_id", "production_record_id", "machine_id", "defect_code_id", "root_cause_id",
+                    "corrective_action_id", "operator_id", "shift", "defect_date", "quantity_defective",
+                    "quantity_produced", "severity", "status", "notes", "created_at", "updated_at", "deleted_at"]
 ID_FIELDS = {"root_cause_id", "corrective_action_id"}
 
 
@@ -140,7 +144,7 @@ def apply_defect_edits(defects: DataFrame, edits: DataFrame) -> DataFrame:
     changes = changes.join(firsts, "defect_id", "full")
     out = d.join(changes, d["id"] == changes["defect_id"], "left")
     cols = []
-    for c in defects.columns:
+    for c in SNAPSHOT_COLUMNS:
         if c in EDITABLE:
             cols.append(F.when(F.coalesce(F.col(f"_n_{c}"), F.lit(0)) > 0, F.col(f"_new_{c}.v").cast(d.schema[c].dataType))
                         .otherwise(F.col(c)).alias(c))

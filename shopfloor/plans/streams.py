@@ -67,7 +67,9 @@ def stream_risk_events_job(spark: SparkSession, root: str, out: str | None = Non
     events = f"{base}/events"
     schema = "factory_id bigint, defect_id bigint, probability double, risk_level string"
     try:
-        return spark.read.parquet(events).select("factory_id", "defect_id", "probability", "risk_level")
+        out = spark.read.parquet(events)
+        return out.select(F.col("factory_id").cast("long").alias("factory_id"), "defect_id", "probability",
+                          "risk_level")
     except Exception as exc:  # no event was emitted
         if "PATH_NOT_FOUND" in str(exc) or "Unable to infer schema" in str(exc):
             return spark.createDataFrame([], schema)
