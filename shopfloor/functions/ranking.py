@@ -34,3 +34,20 @@ def first_k_per_group(df: DataFrame, group: list[str], bucket: Column, order: li
     ranked = ranked.withColumn(flag, F.col("_r") <= F.col("k") - F.col("_before")).drop("_r")
     rest = d.filter(~F.coalesce(boundary, F.lit(False))).withColumn(flag, F.coalesce(whole_in, F.lit(False)))
     return rest.unionByName(ranked).drop("_bucket", "_before", "_cum", "k")
+
+
+def number_rows(df: DataFrame, group: list[str], order: list[str], bucket: Column, name: str = "_rn") -> DataFrame:
+    """Add ``name``: the 1-based position of each row in its group by ``order``, without a whole-group window.
+
+    ``bucket`` must be non-decreasing along ``order`` (a day of the timestamp
+    being ordered, say). Rows are numbered within ``(group, bucket)`` and
+    shifted by the number of rows in the group's earlier buckets, taken from a
+    small per-bucket count table.
+    """
+    d = df.withColumn("_nb", bucket)
+    counts = d.groupBy(*group, "_nb").agg(F.count(F.lit(1)).alias("_c"))
+    before = Window.partitionBy(*group).orderBy("_nb").rowsBetween(Window.unboundedPreceding, -1)
+    offsets = counts.withColumn("_off", F.coalesce(F.sum("_c").over(before), F.lit(0))).drop("_c")
+    inner = Window.partitionBy(*group, "_nb").orderBy(*order)
+    d = d.withColumn("_local", F.row_number().over(inner)).join(offsets, group + ["_nb"], "inner")
+    return d.withColumn(name, F.col("_local") + F.col("_off")).drop("_nb", "_local", "_off")

@@ -13,6 +13,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
+from shopfloor.functions.ranking import number_rows
 from shopfloor.sources.tables import once_per_id
 
 # Device-type alarm levels (warn, critical) for the latest-reading status.
@@ -100,10 +101,13 @@ def sensor_series(readings: DataFrame, as_of="2024-04-01 00:00:00", hours: float
                   cap: int | None = 1000) -> DataFrame:
     """Oldest ``cap`` readings per device and metric in the window, any flag, numbered from 0."""
     r = once_per_id(readings.filter(F.col("recorded_at") >= since(as_of, hours=hours)))
-    w = Window.partitionBy("factory_id", "device_id", "metric_name").orderBy("recorded_at", "id")
-    r = r.withColumn("_rn", F.row_number().over(w))
+    keys = ["factory_id", "device_id", "metric_name"]
     if cap is not None:
-        r = r.filter(F.col("_rn") <= cap)
+        w = Window.partitionBy(*keys).orderBy("recorded_at", "id")
+        r = r.withColumn("_rn", F.row_number().over(w)).filter(F.col("_rn") <= cap)
+    else:
+        hour = F.floor(F.unix_timestamp(F.col("recorded_at").cast("timestamp")) / 3600)
+        r = number_rows(r, keys, [F.col("recorded_at"), F.col("id")], hour)
     return r.select(
         "factory_id", "device_id", "metric_name", (F.col("_rn") - 1).cast("int").alias("position"), "id",
         "recorded_at", "metric_value", "quality_flag",

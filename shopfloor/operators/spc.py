@@ -17,6 +17,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from shopfloor.functions.numeric import half_up, ratio_half_up
+from shopfloor.functions.ranking import number_rows
 
 SERIES = ["factory_id", "machine_id", "metric_name"]
 SCALE = 10**6  # readings carry six decimals
@@ -52,10 +53,16 @@ def take_series(good: DataFrame, cap: int | None, newest: bool) -> DataFrame:
     """Number each series' readings (``_rn`` from 1) and keep the first ``cap``.
 
     ``newest`` numbers from the latest reading; otherwise from the oldest.
+    With a cap the ranking filter becomes a group limit before the shuffle;
+    without one the readings are numbered per day and offset by the earlier
+    days' counts, so no task holds a whole series.
     """
     order = [F.desc("recorded_at"), F.desc("id")] if newest else [F.asc("recorded_at"), F.asc("id")]
+    if cap is None:
+        day = F.datediff(F.to_date("recorded_at"), F.lit("1970-01-01"))
+        return number_rows(good, SERIES, order, -day if newest else day)
     out = good.withColumn("_rn", F.row_number().over(Window.partitionBy(*SERIES).orderBy(*order)))
-    return out.filter(F.col("_rn") <= cap) if cap is not None else out
+    return out.filter(F.col("_rn") <= cap)
 
 
 def _spec(limits: dict[str, tuple[float, float]] | None, which: int, default: float) -> Column:
@@ -71,7 +78,7 @@ def process_capability(good: DataFrame, limits: dict[str, tuple[float, float]] |
 
     ``limits`` maps a metric to ``(usl, lsl)``; others use ``usl`` and ``lsl``.
     """
-    s = take_series(good, cap, newest=True)
+    s = take_series(good, cap, newest=True) if cap is not None else good
     agg = s.groupBy(*SERIES).agg(
         F.count(F.lit(1)).cast("int").alias("n"),
         F.sum(unscaled()).alias("_S"),
@@ -171,13 +178,26 @@ def xbar_r_chart(good: DataFrame, n: int = 5, cap: int | None = 1000) -> DataFra
 
 
 RUN_RULE_MIN = 9
+RULE_SPAN = 8  # a run rule looks at most this many readings ahead
+FRAME_BUCKET = 100_000
 
 
 def _rule_input(good: DataFrame, cap: int | None) -> DataFrame:
+    """Numbered readings with series size ``_n`` and exact sum ``_S``, partitioned into ``_fb`` frames.
+
+    Capped series form one frame each. Uncapped ones are cut into frames of
+    ``FRAME_BUCKET`` positions, each extended by copies (``_copy``) of the next
+    frame's first ``RULE_SPAN`` readings, so every run that starts in a frame
+    can be seen inside it.
+    """
     s = take_series(good, cap, newest=False)
-    w = Window.partitionBy(*SERIES)
-    s = s.withColumn("_n", F.count(F.lit(1)).over(w)).withColumn("_S", F.sum(unscaled()).over(w))
-    return s.filter(F.col("_n") >= RUN_RULE_MIN)
+    stats = s.groupBy(*SERIES).agg(F.count(F.lit(1)).alias("_n"), F.sum(unscaled()).alias("_S"))
+    s = s.join(stats.filter(F.col("_n") >= RUN_RULE_MIN), SERIES, "inner")
+    if cap is not None:
+        return s.withColumn("_fb", F.lit(0)).withColumn("_copy", F.lit(False))
+    s = s.withColumn("_fb", F.floor((F.col("_rn") - 1) / FRAME_BUCKET)).withColumn("_copy", F.lit(False))
+    head = s.filter(((F.col("_rn") - 1) % FRAME_BUCKET < RULE_SPAN) & (F.col("_fb") > 0))
+    return s.unionByName(head.withColumn("_fb", F.col("_fb") - 1).withColumn("_copy", F.lit(True)))
 
 
 def nelson_rule_2(good: DataFrame, cap: int | None = 200) -> DataFrame:
@@ -185,11 +205,11 @@ def nelson_rule_2(good: DataFrame, cap: int | None = 200) -> DataFrame:
     s = _rule_input(good, cap)
     lhs = unscaled() * F.col("_n").cast("decimal(38,0)")
     s = s.withColumn("_above", (lhs > F.col("_S")).cast("int")).withColumn("_below", (lhs < F.col("_S")).cast("int"))
-    frame = Window.partitionBy(*SERIES).orderBy("_rn").rowsBetween(0, 8)
+    frame = Window.partitionBy(*SERIES, "_fb").orderBy("_rn").rowsBetween(0, RULE_SPAN)
     s = s.withColumn("_a", F.sum("_above").over(frame)).withColumn("_b", F.sum("_below").over(frame)).withColumn(
         "_c", F.count(F.lit(1)).over(frame)
     )
-    s = s.filter((F.col("_c") == 9) & ((F.col("_a") == 9) | (F.col("_b") == 9)))
+    s = s.filter(~F.col("_copy") & (F.col("_c") == 9) & ((F.col("_a") == 9) | (F.col("_b") == 9)))
     return s.select(
         *SERIES, (F.col("_rn") - 1).cast("int").alias("position"), F.lit(2).cast("int").alias("rule"),
         F.when(F.col("_a") == 9, "above").otherwise("below").alias("direction"), F.lit("high").alias("severity"),
@@ -199,11 +219,11 @@ def nelson_rule_2(good: DataFrame, cap: int | None = 200) -> DataFrame:
 def nelson_rule_3(good: DataFrame, cap: int | None = 200) -> DataFrame:
     """Start positions of six strictly rising or falling readings (equal neighbours break a run)."""
     s = _rule_input(good, cap)
-    order = Window.partitionBy(*SERIES).orderBy("_rn")
+    order = Window.partitionBy(*SERIES, "_fb").orderBy("_rn")
     s = s.withColumn("_d", F.signum(F.lead("metric_value").over(order) - F.col("metric_value")))
     frame = order.rowsBetween(0, 4)
     s = s.withColumn("_sum", F.sum("_d").over(frame)).withColumn("_cnt", F.count("_d").over(frame))
-    s = s.filter((F.col("_cnt") == 5) & (F.abs(F.col("_sum")) == 5))
+    s = s.filter(~F.col("_copy") & (F.col("_cnt") == 5) & (F.abs(F.col("_sum")) == 5))
     return s.select(
         *SERIES, (F.col("_rn") - 1).cast("int").alias("position"), F.lit(3).cast("int").alias("rule"),
         F.when(F.col("_sum") > 0, "up").otherwise("down").alias("direction"), F.lit("medium").alias("severity"),
