@@ -52,7 +52,7 @@ def recommend_actions_job(spark: SparkSession, root: str) -> DataFrame:
 
 
 # ---------------------------------------------------------------------------
-# Reference SQL
+# Result SQL
 # ---------------------------------------------------------------------------
 
 

@@ -159,7 +159,7 @@ def cluster_defects_job(spark: SparkSession, root: str, as_of="2024-03-31", days
 
 
 # ---------------------------------------------------------------------------
-# Reference SQL
+# Result SQL
 # ---------------------------------------------------------------------------
 
 TRAINING_SET_SQL = f"""

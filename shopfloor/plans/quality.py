@@ -126,7 +126,7 @@ def export_report_job(spark: SparkSession, root: str, months=("2024-01", "2024-0
 
 
 # ---------------------------------------------------------------------------
-# Reference SQL
+# Result SQL
 # ---------------------------------------------------------------------------
 
 _TOTALS = f"""

@@ -150,7 +150,7 @@ def calculate_form_fields_job(spark: SparkSession, root: str) -> DataFrame:
 
 
 # ---------------------------------------------------------------------------
-# Reference SQL
+# Result SQL
 # ---------------------------------------------------------------------------
 
 LIVE_MACHINES_SQL = """

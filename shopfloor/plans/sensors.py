@@ -126,7 +126,7 @@ def maintenance_log_job(spark: SparkSession, root: str, k: int = 50) -> DataFram
 
 
 # ---------------------------------------------------------------------------
-# Reference SQL
+# Result SQL
 # ---------------------------------------------------------------------------
 
 

@@ -1,6 +1,6 @@
-"""Fragments for the reference SQL kept beside each job.
+"""Fragments for the result SQL kept beside each job.
 
-The reference SQL states, in DuckDB's dialect over views named like the
+The result SQL states, in DuckDB's dialect over views named like the
 tables, what a job returns; the test suite compares the Spark job with it.
 """
 

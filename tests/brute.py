@@ -1,4 +1,4 @@
-"""Independent, sequential re-implementations used as references in tests."""
+"""Independent, sequential re-implementations used as expected results in tests."""
 
 from __future__ import annotations
 

@@ -61,11 +61,11 @@ def assert_same(spark_df, root: str, sql: str) -> int:
     want = duckdb_frame(root, sql)
     cols = list(got.columns)
     missing = [c for c in cols if c not in want.columns]
-    assert not missing, f"reference lacks columns {missing}"
+    assert not missing, f"SQL result lacks columns {missing}"
     a, b = rows_of(got, cols), rows_of(want, cols)
-    assert len(a) == len(b), f"row counts differ: spark {len(a)} vs reference {len(b)}"
+    assert len(a) == len(b), f"row counts differ: spark {len(a)} vs SQL {len(b)}"
     for x, y in zip(a, b):
-        assert _close(x, y), f"rows differ:\n spark     {x}\n reference {y}"
+        assert _close(x, y), f"rows differ:\n spark     {x}\n sql       {y}"
     return len(a)
 
 

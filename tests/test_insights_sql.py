@@ -16,6 +16,6 @@ CASES = [
 
 @pytest.mark.parametrize("job,sql", CASES, ids=[c[0].__name__ for c in CASES])
 @pytest.mark.parametrize("which", ["sf", "odd"])
-def test_matches_reference_sql(spark, root, odd_root, job, sql, which):
+def test_matches_result_sql(spark, root, odd_root, job, sql, which):
     folder = root if which == "sf" else odd_root
     assert_same(job(spark, folder), folder, sql)
