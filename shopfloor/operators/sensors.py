@@ -52,10 +52,14 @@ def good_readings(readings: DataFrame, devices: DataFrame, as_of="2024-04-01 00:
 
 
 def latest_reading(readings: DataFrame, devices: DataFrame, machines: DataFrame, as_of="2024-04-01 00:00:00",
-                   hours: float = 1) -> DataFrame:
-    """Newest reading in the window for each live, active device attached to a machine (one per device)."""
+                   hours: float = 1, per_metric: bool = False) -> DataFrame:
+    """Newest reading in the window for each live, active device attached to a machine.
+
+    One row per device; with ``per_metric`` one per device and metric.
+    """
     r = readings.filter(F.col("recorded_at") >= since(as_of, hours=hours))
-    newest = r.groupBy("device_id", "factory_id").agg(
+    keys = ["device_id", "factory_id"] + (["metric_name"] if per_metric else [])
+    newest = r.groupBy(*keys).agg(
         F.max_by(
             F.struct("metric_name", "metric_value", "unit", "quality_flag", "recorded_at"),
             F.struct("recorded_at", "id"),
@@ -68,6 +72,8 @@ def latest_reading(readings: DataFrame, devices: DataFrame, machines: DataFrame,
         "machine_id",
     )
     m = machines.select(F.col("id").alias("machine_id"), F.col("code").alias("machine_code"))
+    if per_metric:
+        newest = newest.drop("metric_name")
     out = dev.join(newest, ["device_id", "factory_id"], "inner").join(m, "machine_id", "left")
     return out.select(
         "device_id", "factory_id", "device_name", "device_type", "machine_id", "machine_code",
