@@ -80,18 +80,26 @@ def encode_categories(features: DataFrame) -> DataFrame:
 
 
 def encode(features: DataFrame, dictionary: DataFrame, columns=CATEGORICAL) -> DataFrame:
-    """Replace each categorical value by its code; values not in the dictionary take the code of ``unknown``."""
-    out = features
+    """Replace each categorical value by its code; values not in the dictionary take the code of ``unknown``.
+
+    The dictionaries travel as one row per factory (a map from column to a map
+    from value to code), joined once; their size is bounded by the distinct
+    category values per factory, not by the number of rows scored.
+    """
+    per_column = dictionary.groupBy("factory_id", "column_name").agg(
+        F.map_from_entries(F.collect_list(F.struct("value", "code"))).alias("_codes")
+    )
+    per_factory = per_column.groupBy("factory_id").agg(
+        F.map_from_entries(F.collect_list(F.struct("column_name", "_codes"))).alias("_dict")
+    )
+    out = features.join(F.broadcast(per_factory), "factory_id", "left")
     for c in columns:
-        d = dictionary.filter(F.col("column_name") == c).select(
-            "factory_id", F.col("value").alias(c), F.col("code").alias(f"{c}_code")
-        )
-        unk = dictionary.filter((F.col("column_name") == c) & (F.col("value") == UNKNOWN)).select(
-            "factory_id", F.col("code").alias(f"_{c}_unknown")
+        codes = F.element_at(F.col("_dict"), F.lit(c))
+        out = out.withColumn(
+            f"{c}_code",
+            F.coalesce(F.element_at(codes, F.col(c)), F.element_at(codes, F.lit(UNKNOWN))).cast("double"),
         )
-        out = out.join(d, ["factory_id", c], "left").join(unk, "factory_id", "left")
-        out = out.withColumn(f"{c}_code", F.coalesce(f"{c}_code", f"_{c}_unknown").cast("double")).drop(f"_{c}_unknown")
-    return out
+    return out.drop("_dict")
 
 
 def stratified_split(features: DataFrame, seed: int = 42) -> DataFrame:

@@ -17,7 +17,7 @@ from pyspark.sql import functions as F
 
 from shopfloor.operators.ml import anomaly, classifier, clusters, evaluation, features
 from shopfloor.plans.sqlparts import LIVE_DEFECTS, rhu
-from shopfloor.session import path_exists, run_dir, shared_dir
+from shopfloor.session import materialise, path_exists, run_dir, shared_dir
 from shopfloor.sources.tables import Tables
 from shopfloor.sources.writers import write_table
 
@@ -119,10 +119,11 @@ def _current_dictionary(spark: SparkSession, registry: DataFrame) -> DataFrame:
 def score_defect_risk_job(spark: SparkSession, root: str, out: str | None = None) -> DataFrame:
     """Score all live defects with their factory's current model and log each prediction."""
     reg = ensure_models(spark, root)
-    feats = defect_features_job(spark, root)
     dictionary = _current_dictionary(spark, reg)
     current = reg.filter("is_current")
-    feats = feats.join(current.select("factory_id"), "factory_id", "left_semi")
+    # Written once: each factory's scoring branch then reads its rows instead of recomputing the joins.
+    feats = materialise(defect_features_job(spark, root).join(current.select("factory_id"), "factory_id",
+                                                              "left_semi"), "score_features")
     dictionary = dictionary.join(current.select("factory_id"), "factory_id", "left_semi")
     scored = classifier.score(spark, feats, dictionary, current)
     p = F.round(F.col("probability"), 4)
