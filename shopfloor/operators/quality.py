@@ -571,3 +571,25 @@ def _monthly_pareto(defects: DataFrame, codes: DataFrame, n: int = 10) -> DataFr
     agg = agg.join(c, "defect_code_id", "inner")
     w = Window.partitionBy("factory_id", "month_start").orderBy(F.desc("total_defective"), "defect_code_id")
     return agg.withColumn("rank", F.row_number().over(w)).filter(F.col("rank") <= n)
+
+
+def shift_oee(runs: DataFrame, defects: DataFrame, start=None, end=None) -> DataFrame:
+    """OEE per factory and production shift, from live runs and the live defects linked to them.
+
+    Same ratios as ``oee`` (each rounded to 4 dp before multiplying), grouped
+    by the run's shift; runs without a shift form their own group.
+    """
+    rd = runs_with_defects(runs, defects).filter(in_range("production_date", start, end))
+    s = rd.groupBy("factory_id", "shift").agg(
+        F.count(F.lit(1)).alias("run_count"),
+        _sum0("actual_time_minutes").alias("T"), _sum0("downtime_minutes").alias("D"),
+        _sum0("planned_quantity").alias("P"), _sum0("actual_quantity").alias("A"),
+        _sum0("run_defective").alias("X"),
+    )
+    s = s.select(
+        "factory_id", "shift", "run_count",
+        ratio_half_up(F.col("T") - F.col("D"), "T", 4, positive_only=False).alias("availability"),
+        ratio_half_up("A", "P", 4, positive_only=False).alias("performance"),
+        ratio_half_up(F.col("A") - F.col("X"), "A", 4, positive_only=False).alias("quality"),
+    )
+    return s.withColumn("oee", half_up(F.col("availability") * F.col("performance") * F.col("quality"), 4))

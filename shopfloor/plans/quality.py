@@ -364,3 +364,28 @@ SELECT factory_id, month_start, total_defective, total_produced,
        worst_shift
 FROM j
 """
+
+
+def shift_oee_job(spark: SparkSession, root: str, start=None, end=None) -> DataFrame:
+    t = Tables(spark, root)
+    return q.shift_oee(t.production_records, t.defect_records, start, end)
+
+
+SHIFT_OEE_SQL = f"""
+WITH x AS (SELECT production_record_id, sum(quantity_defective) AS xd
+           FROM {LIVE_DEFECTS_ANY} WHERE production_record_id IS NOT NULL GROUP BY production_record_id),
+r AS (SELECT p.*, coalesce(x.xd, 0) AS run_def FROM production_records p
+      LEFT JOIN x ON x.production_record_id = p.id
+      WHERE p.deleted_at IS NULL AND p.factory_id IS NOT NULL),
+s AS (SELECT factory_id, shift, count(*)::BIGINT AS run_count,
+             coalesce(sum(actual_time_minutes), 0) AS T, coalesce(sum(downtime_minutes), 0) AS D,
+             coalesce(sum(planned_quantity), 0) AS P, coalesce(sum(actual_quantity), 0) AS A,
+             coalesce(sum(run_def), 0) AS X
+      FROM r GROUP BY factory_id, shift),
+o AS (SELECT factory_id, shift, run_count,
+             {rhu('T - D', 'T', 4, positive_only=False)} AS availability,
+             {rhu('A', 'P', 4, positive_only=False)} AS performance,
+             {rhu('A - X', 'A', 4, positive_only=False)} AS quality
+      FROM s)
+SELECT *, round(availability * performance * quality, 4) AS oee FROM o
+"""

@@ -20,6 +20,7 @@ CASES = [
     (p.machine_daily_oee_job, p.MACHINE_DAILY_OEE_SQL),
     (p.dashboard_kpis_job, p.DASHBOARD_KPIS_SQL),
     (p.monthly_report_job, p.MONTHLY_REPORT_SQL),
+    (p.shift_oee_job, p.SHIFT_OEE_SQL),
 ]
 
 
