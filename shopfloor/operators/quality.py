@@ -593,3 +593,34 @@ def shift_oee(runs: DataFrame, defects: DataFrame, start=None, end=None) -> Data
         ratio_half_up(F.col("A") - F.col("X"), "A", 4, positive_only=False).alias("quality"),
     )
     return s.withColumn("oee", half_up(F.col("availability") * F.col("performance") * F.col("quality"), 4))
+
+
+OPEN_STATUSES = ["open", "in_progress"]
+# Backlog age buckets in days since the defect date: (label, lowest age, highest age or None).
+AGE_BUCKETS = [("0_7", 0, 7), ("8_30", 8, 30), ("over_30", 31, None)]
+
+
+def defect_backlog(defects: DataFrame, as_of="2024-03-31") -> DataFrame:
+    """Open defect reports per factory and severity with their age in days at ``as_of``.
+
+    Open means live with status ``open`` or ``in_progress`` (a null status counts
+    as open) and dated on or before ``as_of``.
+    """
+    d = live_defects(defects).filter(
+        F.coalesce(F.col("status"), F.lit("open")).isin(OPEN_STATUSES) & (F.col("defect_date") <= F.lit(as_of).cast("date"))
+    ).withColumn("_age", F.datediff(F.lit(as_of).cast("date"), F.col("defect_date")))
+    buckets = []
+    for label, lo, hi in AGE_BUCKETS:
+        cond = F.col("_age") >= lo
+        if hi is not None:
+            cond = cond & (F.col("_age") <= hi)
+        buckets.append(F.count_if(cond).alias(f"age_{label}"))
+    agg = d.groupBy("factory_id", F.coalesce(F.col("severity"), F.lit("unknown")).alias("severity")).agg(
+        F.count(F.lit(1)).alias("open_count"), F.sum(F.col("quantity_defective").cast("long")).alias("open_defective"),
+        F.sum("_age").alias("_age_sum"), F.max("_age").cast("int").alias("oldest_days"), *buckets,
+    )
+    return agg.select(
+        "factory_id", "severity", "open_count", "open_defective",
+        ratio_half_up("_age_sum", "open_count", 2).alias("mean_age_days"), "oldest_days",
+        *[f"age_{label}" for label, _, _ in AGE_BUCKETS],
+    )

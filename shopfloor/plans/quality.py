@@ -389,3 +389,19 @@ o AS (SELECT factory_id, shift, run_count,
       FROM s)
 SELECT *, round(availability * performance * quality, 4) AS oee FROM o
 """
+
+
+def defect_backlog_job(spark: SparkSession, root: str, as_of="2024-03-31") -> DataFrame:
+    return q.defect_backlog(Tables(spark, root).defect_records, as_of)
+
+
+DEFECT_BACKLOG_SQL = f"""
+WITH d AS (SELECT *, DATE '2024-03-31' - defect_date AS age FROM {LIVE_DEFECTS}
+           WHERE coalesce(status, 'open') IN ('open', 'in_progress') AND defect_date <= DATE '2024-03-31')
+SELECT factory_id, coalesce(severity, 'unknown') AS severity, count(*)::BIGINT AS open_count,
+       sum(quantity_defective)::BIGINT AS open_defective, {rhu('sum(age)', 'count(*)', 2)} AS mean_age_days,
+       max(age)::INTEGER AS oldest_days, count(*) FILTER (WHERE age BETWEEN 0 AND 7)::BIGINT AS age_0_7,
+       count(*) FILTER (WHERE age BETWEEN 8 AND 30)::BIGINT AS age_8_30,
+       count(*) FILTER (WHERE age >= 31)::BIGINT AS age_over_30
+FROM d GROUP BY ALL
+"""

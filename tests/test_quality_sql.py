@@ -21,6 +21,7 @@ CASES = [
     (p.dashboard_kpis_job, p.DASHBOARD_KPIS_SQL),
     (p.monthly_report_job, p.MONTHLY_REPORT_SQL),
     (p.shift_oee_job, p.SHIFT_OEE_SQL),
+    (p.defect_backlog_job, p.DEFECT_BACKLOG_SQL),
 ]
 
 
