@@ -8,7 +8,6 @@ like the tables; the tests compare the two.
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 
 from shopfloor.operators import quality as q
 from shopfloor.plans.sqlparts import LIVE_DEFECTS, LIVE_DEFECTS_ANY, MACHINE_FACTORIES, rhu
