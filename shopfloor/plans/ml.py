@@ -11,6 +11,7 @@ from __future__ import annotations
 
 import datetime as dt
 import hashlib
+import logging
 
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
@@ -21,6 +22,8 @@ from shopfloor.session import materialise, path_exists, run_dir, shared_dir
 from shopfloor.sources.tables import Tables
 from shopfloor.sources.writers import write_table
 
+LOG = logging.getLogger(__name__)
+
 
 def training_set_job(spark: SparkSession, root: str) -> DataFrame:
     t = Tables(spark, root)
@@ -73,9 +76,9 @@ def train_defect_models_job(spark: SparkSession, root: str, threads: int = 4,
     results = classifier.train_models(spark, feats, dictionary, split, t.machines, base, threads,
                                       trained_at=stamp)
     results = results.withColumn("dictionary_path", F.lit(f"{base}/{version}/dictionary"))
-    for row in results.filter("status = 'failed'").select("factory_id", "error").collect():
-        spark.sparkContext.setJobDescription(f"model training failed for factory {row['factory_id']}")
     write_table(results, f"{base}/registry", mode="append")
+    for row in results.filter("status = 'failed'").select("factory_id", "error").collect():
+        LOG.warning("model training failed for factory %s: %s", row["factory_id"], row["error"])
     return results.select("factory_id", "status", "n_train", "n_test", "n_positive", "n_negative", "accuracy",
                           "precision", "recall", "f1", "roc_auc", "version", "trained_at")
 
