@@ -624,3 +624,24 @@ def defect_backlog(defects: DataFrame, as_of="2024-03-31") -> DataFrame:
         ratio_half_up("_age_sum", "open_count", 2).alias("mean_age_days"), "oldest_days",
         *[f"age_{label}" for label, _, _ in AGE_BUCKETS],
     )
+
+
+DAILY_SUMMARY_METRICS = ["run_count", "planned", "actual", "downtime", "machine_count", "total_defective",
+                         "total_produced", "record_count", "ppm", "defect_rate"]
+
+
+def daily_long_form(runs: DataFrame, defects: DataFrame, codes: DataFrame) -> DataFrame:
+    """The daily report as ``(factory_id, period, section, metric, value)`` rows, period being the ISO date.
+
+    Sections: ``summary`` (production and quality totals) and ``top_defects``
+    (the day's five top codes by defective quantity).
+    """
+    d = daily_report(runs, defects, codes).withColumn("period", F.date_format("report_date", "yyyy-MM-dd"))
+    summary = d.select("factory_id", "period", *[F.col(c).cast("double").alias(c) for c in DAILY_SUMMARY_METRICS])
+    summary = summary.unpivot(["factory_id", "period"], DAILY_SUMMARY_METRICS, "metric", "value").withColumn(
+        "section", F.lit("summary"))
+    top = d.select("factory_id", "period", F.explode("top_defects").alias("t")).select(
+        "factory_id", "period", F.lit("top_defects").alias("section"), F.col("t.code").alias("metric"),
+        F.col("t.total_defective").cast("double").alias("value"))
+    cols = ["factory_id", "period", "section", "metric", "value"]
+    return summary.select(*cols).unionByName(top.select(*cols))

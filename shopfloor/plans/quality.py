@@ -116,10 +116,14 @@ def metrics_bundle_job(spark: SparkSession, root: str, start="2024-03-02", end="
 
 
 def export_report_job(spark: SparkSession, root: str, months=("2024-01", "2024-02", "2024-03"),
-                      fmt: str = "parquet", out: str | None = None) -> DataFrame:
-    """Write the monthly report in long form, partitioned by factory and period; returns the rows."""
+                      fmt: str = "parquet", out: str | None = None, report_type: str = "monthly") -> DataFrame:
+    """Write the monthly (or, with ``report_type="daily"``, the daily) report in long form,
+    partitioned by factory and period, as CSV, JSON or Parquet; returns the rows written."""
     t = Tables(spark, root)
-    rows = q.monthly_long_form(t.defect_records, t.production_records, t.machines, t.defect_codes, months)
+    if report_type == "daily":
+        rows = q.daily_long_form(t.production_records, t.defect_records, t.defect_codes)
+    else:
+        rows = q.monthly_long_form(t.defect_records, t.production_records, t.machines, t.defect_codes, months)
     path = out or f"{run_dir(spark, 'export_report')}/report"
     return write_table(rows, path, partition_by=["factory_id", "period"], fmt=fmt)
 

@@ -45,3 +45,13 @@ def test_batch_status_counts_add_up(spark, root):
     links = records.batch_link_counts_job(spark, root, k=10**6).toPandas()
     per_factory = links.groupby("factory_id").size().to_dict()
     assert {r.factory_id: r.total for r in rows} == per_factory
+
+
+def test_daily_export_round_trip(spark, root, tmp_path):
+    out = os.path.join(str(tmp_path), "daily")
+    got = plans.export_report_job(spark, root, fmt="json", out=out, report_type="daily").toPandas()
+    t = Tables(spark, root)
+    want = quality.daily_long_form(t.production_records, t.defect_records, t.defect_codes).toPandas()
+    cols = ["factory_id", "period", "section", "metric", "value"]
+    assert len(want) > 0 and rows_of(got, cols) == rows_of(want, cols)
+    assert set(want.section) == {"summary", "top_defects"}
