@@ -96,3 +96,14 @@ def test_risk_events_equal_batch_scoring(spark):
     cols = ["factory_id", "defect_id", "probability", "risk_level"]
     assert rows_of(events, cols) == rows_of(want, cols)
     assert events.defect_id.is_unique
+
+
+def test_latest_reading_per_metric_is_the_newest_of_each_metric(spark, root):
+    t = Tables(spark, root)
+    got = sensors.latest_reading(t.sensor_data, t.iot_devices, t.machines, hours=48, per_metric=True).toPandas()
+    readings = t.sensor_data.toPandas()
+    assert len(got) > 0 and not got.duplicated(["device_id", "metric_name"]).any()
+    for r in got.itertuples():
+        same = readings[(readings.device_id == r.device_id) & (readings.metric_name == r.metric_name)
+                        & (readings.factory_id == r.factory_id)]
+        assert r.recorded_at == same.recorded_at.max()
