@@ -32,10 +32,10 @@ from shopfloor.session import materialise
 
 BANDS = 30
 ROWS = 5
-SAMPLE_BITS = 10  # 1024 one-permutation samples
-SKETCH_BITS = 11  # folded into 2048 parity bits
-# Similarity that a pair's odd sketch may fall short of the threshold by; over four standard deviations.
-SKETCH_SLACK = 0.05
+SAMPLE_BITS = 13  # 8192 one-permutation samples
+SKETCH_BITS = 12  # folded into 4096 parity bits
+# Standard deviations that a sketch's estimate may fall short of the threshold by.
+SKETCH_SLACK = 4.0
 
 _rng = np.random.default_rng(20240229)
 _MULTIPLIERS = _rng.integers(1, 2**63, BANDS * ROWS, dtype=np.uint64) * np.uint64(2) + np.uint64(1)
@@ -73,7 +73,7 @@ def band_keys(shingles: np.ndarray) -> np.ndarray:
 
 
 def odd_sketch(shingles: np.ndarray) -> tuple[np.ndarray, int]:
-    """Parity bitmap of the smallest hash in each of 1024 ranges, and the number of ranges in use."""
+    """Parity bitmap of the smallest hash in each of 8192 ranges, and the number of ranges in use."""
     ranges = shingles >> np.uint64(64 - SAMPLE_BITS)
     first = np.ones(len(shingles), bool)
     first[1:] = ranges[1:] != ranges[:-1]
@@ -108,15 +108,17 @@ def sketches_allow(a: str, b: str, percent: int) -> Column:
     The population count of the XOR estimates how many samples differ; the
     samples shared by two sets at the threshold follow from the set sizes.
     """
-    bits = float(1 << SKETCH_BITS)
-    floor = percent / 100 - SKETCH_SLACK
+    bits, ranges, similarity = float(1 << SKETCH_BITS), float(1 << SAMPLE_BITS), percent / 100
     odd = F.aggregate(F.zip_with(f"{a}.bitmap", f"{b}.bitmap", lambda x, y: F.bit_count(x.bitwiseXOR(y))), F.lit(0), lambda s, x: s + x)
     differ = -bits / 2 * F.log(F.greatest(1 - 2 * odd / bits, F.lit(1 / bits)))
-    shared = (F.col(f"{a}.used") + F.col(f"{b}.used") - differ) / 2
-    ranges = float(1 << SAMPLE_BITS)
-    union = (F.col(f"{a}.n_shingles") + F.col(f"{b}.n_shingles")) / (1 + floor)
-    expected = floor * ranges * (1 - F.exp(-union / ranges))
-    return shared >= expected - 4
+    used, sizes = F.col(f"{a}.used") + F.col(f"{b}.used"), F.col(f"{a}.n_shingles") + F.col(f"{b}.n_shingles")
+    in_use = lambda n: ranges * (1 - F.exp(-n / ranges))
+    union = sizes / (1 + similarity)
+    expected = similarity * in_use(union) * used / (in_use(F.col(f"{a}.n_shingles")) + in_use(F.col(f"{b}.n_shingles")))
+    # Sampling of the union without replacement, pairs of bits that cancel out, and a little for small sets.
+    sampling = similarity * (1 - similarity) * in_use(union) * (1 - in_use(union) / union)
+    variance = sampling + (bits / 4 * (F.exp(4 * differ / bits) - 1) - differ) / 4 + 0.1
+    return (used - differ) / 2 >= expected - SKETCH_SLACK * F.sqrt(variance)
 
 
 def similar_sizes(a: str, b: str, percent: int) -> Column:
@@ -177,7 +179,7 @@ def near_duplicates(docs: DataFrame, words_per_shingle: int = 5, percent: int =
     centres = shared.join(score, "set_key").groupBy("band").agg(F.max(F.struct("score", "set_key"))["set_key"].alias("centre"))
     shared = materialise(shared.join(centres, "band"), "near-duplicates")
 
-    sketch = classes.select("set_key", "n_shingles", F.struct("n_shingles", "used", "bitmap").alias("sketch"))
+    sketch = classes.select("set_key", "n_shingles", F.struct("n_shingles", "used", "bitmap", "bands").alias("sketch"))
     spokes = shared.filter("set_key != centre").select(F.col("set_key").alias("a"), F.col("centre").alias("b")).distinct()
     spokes = (spokes.join(sketch.select(F.col("set_key").alias("a"), F.col("sketch").alias("x")), "a")
               .join(sketch.select(F.col("set_key").alias("b"), F.col("sketch").alias("y")), "b")
@@ -196,7 +198,9 @@ def near_duplicates(docs: DataFrame, words_per_shingle: int = 5, percent: int =
     stray = placed.filter("component != main").select("band", F.col("set_key").alias("a"), F.col("component").alias("ca"), F.col("sketch").alias("x"))
     other = placed.select("band", F.col("set_key").alias("b"), F.col("component").alias("cb"), F.col("main"), F.col("sketch").alias("y"))
     across = stray.join(other, (stray["band"] == other["band"]) & (F.col("ca") != F.col("cb")) & ((F.col("cb") == F.col("main")) | (F.col("a") < F.col("b")))
-                        & similar_sizes("x", "y", percent) & sketches_allow("x", "y", percent)).select("a", "b").distinct()
+                        & similar_sizes("x", "y", percent) & sketches_allow("x", "y", percent)
+                        # A pair that meets in several bands counts in one of them.
+                        & (F.array_min(F.array_intersect("x.bands", "y.bands")) == stray["band"])).select("a", "b").distinct()
     across = materialise(across, "near-duplicates")
     if not across.isEmpty():
         more = confirm(across, docs, classes, words_per_shingle, percent)
