@@ -41,23 +41,24 @@ def remove_widespread_lines(docs: DataFrame, min_sites: int = MIN_SITES, most: f
     share ``most`` of its characters is a copy of another document rather than
     one with boilerplate; it stays whole, for document deduplication to judge.
     Null and empty texts stay as they are; blank lines are never removed; a null
-    site is no site. Two columns are added: ``removed_lines`` and
-    ``removed_chars``.
+    site is no site. Two columns are added, or replaced if they exist:
+    ``removed_lines`` and ``removed_chars``.
     """
     text = F.col(text_column)
     lines = docs.select(F.col(id_column).alias("id"), F.col(site_column).alias("site"), F.explode(F.split(text, "\n")).alias("line"))
     keyed = lines.filter(F.col("line").rlike(r"\S")).select("id", F.xxhash64("site").alias("site"), F.col("site").isNull().alias("no_site"), line_key(F.col("line")).alias("line"))
     common = materialise(widespread_lines(keyed.filter(~F.col("no_site")).select("site", "line"), min_sites), "line-dedup")
-    found = keyed.join(common, "line").groupBy("id").agg(F.collect_set("line").alias("_common"))
-    found = materialise(found, "line-dedup").withColumnRenamed("id", "_id")
-
-    split = F.split(text, "\n")
-    kept = F.filter(split, lambda x: ~(F.array_contains("_common", line_key(x)) & x.rlike(r"\S")))
-    marked = docs.join(found, docs[id_column].eqNullSafe(found["_id"]), "left")
-    marked = marked.withColumn("_kept", F.when(F.col("_common").isNotNull(), kept))
-    shorter = F.array_join("_kept", "\n")
-    lost = F.char_length(text) - F.char_length(shorter)
-    cut = F.coalesce(lost <= most * F.char_length(text), F.lit(False))
-    columns = [F.when(cut, shorter).otherwise(text).alias(c) if c == text_column else marked[c] for c in docs.columns]
-    return marked.select(*columns, F.when(cut, F.size(split) - F.size("_kept")).otherwise(0).cast("long").alias("removed_lines"),
+    found = materialise(keyed.join(common, "line").groupBy(F.col("id").alias("of")).agg(F.collect_set("line").alias("common")), "line-dedup")
+
+    # The other columns travel as one, so that their names clash with none of those used here.
+    columns = [c for c in docs.columns if c not in ("removed_lines", "removed_chars")]
+    rows = docs.select(F.col(id_column).alias("id"), text.alias("text"), F.struct(*(c for c in columns if c != text_column)).alias("row"))
+    split = F.split("text", "\n")
+    kept = F.filter(split, lambda x: ~(F.array_contains("common", line_key(x)) & x.rlike(r"\S")))
+    marked = rows.join(found, rows["id"].eqNullSafe(found["of"]), "left").withColumn("kept", F.when(F.col("common").isNotNull(), kept))
+    shorter = F.array_join("kept", "\n")
+    lost = F.char_length("text") - F.char_length(shorter)
+    cut = F.coalesce(lost <= most * F.char_length("text"), F.lit(False))
+    return marked.select(*(F.when(cut, shorter).otherwise(F.col("text")).alias(c) if c == text_column else F.col("row")[c].alias(c) for c in columns),
+                         F.when(cut, F.size(split) - F.size("kept")).otherwise(0).cast("long").alias("removed_lines"),
                          F.when(cut, lost).otherwise(0).cast("long").alias("removed_chars"))

@@ -79,7 +79,7 @@ def encode_documents(docs: DataFrame, vocabulary: Vocabulary, end_id: int, id_co
             for rows in (batch[at : at + 500] for at in range(0, len(batch), 500)):
                 out = []
                 for key, text, source in zip(rows["doc_id"], rows["text"], rows["source"]):
-                    ids = np.array(encoder([text or ""])[0] + [end_id], "<u4")
+                    ids = np.append(np.asarray(encoder([text or ""])[0], "<u4"), np.uint32(end_id))
                     out.append((key, source, part, seen.get(source, 0), len(ids), ids.tobytes()))
                     seen[source] = seen.get(source, 0) + len(ids)
                 yield pd.DataFrame(out, columns=["doc_id", "source", "part", "at", "n", "ids"]).astype({"doc_id": "Int64"})

@@ -142,7 +142,8 @@ def train_quality_model(docs: DataFrame, labels: DataFrame, sample: int = TRAINI
     """Fit a model on at most ``sample`` labelled documents that are not held out."""
     rows = labels.filter(F.col("quality").isNotNull() & F.col(id_column).isNotNull() & ~held_out(id_column)).select(F.col(id_column).alias("_id"), F.col("quality").alias("_quality"))
     rows = rows.orderBy(F.xxhash64("_id"), "_id", "_quality").limit(sample)
-    found = docs.join(F.broadcast(rows), docs[id_column] == rows["_id"]).select("_id", "_quality", F.col(text_column).alias("_text")).toPandas()
+    texts = docs.select(F.col(id_column).alias("_of"), F.col(text_column).alias("_text"))
+    found = texts.join(F.broadcast(rows), F.col("_of") == F.col("_id")).select("_id", "_quality", "_text").toPandas()
     found = found.sort_values(["_id", "_quality", "_text"], kind="stable")
     return fit(found["_text"].tolist(), found["_quality"].to_numpy())
 

@@ -92,12 +92,17 @@ def mixed_documents(docs: DataFrame, weights: Column | None = None, seed: int =
     most.
     """
     plan = mix_sources(docs, weights, seed, id_column, text_column, source_column)
-    plan = plan.filter("taken > 0").groupBy(F.col(id_column).alias("_id")).agg(*[F.max(c).alias(f"_{c}") for c in ("taken", "finish")], F.max(F.col("source_size") / F.col("target")).alias("_lap"), F.max("size").alias("_size"))
-    plan = materialise(plan, "source-mix")
-    chosen = docs.join(plan, docs[id_column].eqNullSafe(plan["_id"])).withColumn("_copy", F.explode(F.sequence(F.lit(0), F.floor((F.col("_taken") - 1) / F.col("_size")))))
-    words = F.least(F.col("_taken") - F.col("_copy") * F.col("_size"), F.col("_size")).cast("int")
+    plan = plan.filter("taken > 0").groupBy(F.col(id_column).alias("key")).agg(
+        *[F.max(c).alias(c) for c in ("taken", "finish", "size")], F.max(F.col("source_size") / F.col("target")).alias("lap"))
+    plan = materialise(plan, "source-mix").withColumnRenamed("key", "of")
+    # The other columns travel as one, so that their names clash with none of the plan's.
+    rest = [c for c in docs.columns if c != text_column]
+    rows = docs.select(F.col(id_column).alias("key"), F.col(text_column).alias("text"), F.struct(*rest).alias("row"))
+    copies = rows.join(plan, rows["key"].eqNullSafe(plan["of"])).withColumn("copy", F.explode(F.sequence(F.lit(0), F.floor((F.col("taken") - 1) / F.col("size")))))
+    words = F.least(F.col("taken") - F.col("copy") * F.col("size"), F.col("size")).cast("int")
     # Split where a word ends, so that each part is a word with the white space before it.
-    parts = F.split(text_column, r"(?<=[^\x20\x09-\x0D])(?=[\x20\x09-\x0D])")
-    text = F.when(words < F.col("_size"), F.array_join(F.slice(parts, F.lit(1), words), "")).otherwise(F.col(text_column))
-    placed = chosen.select(*[text.alias(c) if c == text_column else chosen[c] for c in docs.columns], (F.col("_finish") + F.col("_copy") * F.col("_lap")).alias("_at"))
-    return placed.repartitionByRange("_at", id_column).sortWithinPartitions("_at", id_column).drop("_at")
+    parts = F.split("text", r"(?<=[^\x20\x09-\x0D])(?=[\x20\x09-\x0D])")
+    text = F.when(words < F.col("size"), F.array_join(F.slice(parts, F.lit(1), words), "")).otherwise(F.col("text"))
+    placed = copies.select("row", "key", text.alias("text"), (F.col("finish") + F.col("copy") * F.col("lap")).alias("at"))
+    placed = placed.repartitionByRange("at", "key").sortWithinPartitions("at", "key")
+    return placed.select(*(F.col("text").alias(c) if c == text_column else F.col("row")[c].alias(c) for c in docs.columns))

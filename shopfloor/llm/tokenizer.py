@@ -14,10 +14,10 @@ from __future__ import annotations
 import hashlib
 import json
 import os
-from collections.abc import Callable
+from collections.abc import Callable, Sequence
 
-# Split pattern of byte-level BPE with use_regex.
-BYTE_LEVEL_PATTERN = r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"""
+# Split pattern of byte-level BPE with use_regex, written so that no branch is tried twice.
+BYTE_LEVEL_PATTERN = r"""'(?:[sdmt]|ll|ve|re)| ?\p{L}++| ?\p{N}++| ?[^\s\p{L}\p{N}]++|\s++$|\s+(?!\S)|\s"""
 
 
 def byte_of_symbol() -> dict[str, int]:
@@ -36,8 +36,8 @@ class Vocabulary:
         self.kind = os.path.splitext(path)[1]
         self.digest = hashlib.sha256(self.content).hexdigest()
 
-    def encoder(self) -> Callable[[list[str]], list[list[int]]]:
-        """A function from texts to lists of ids, without added begin, end or padding."""
+    def encoder(self) -> Callable[[list[str]], list[Sequence[int]]]:
+        """A function from texts to their ids, without added begin, end or padding."""
         if self.kind == ".model":
             import sentencepiece
 
@@ -53,7 +53,7 @@ class Vocabulary:
         coder.no_padding()
         return lambda texts: [coder.encode(t, add_special_tokens=False).ids for t in texts]
 
-    def _byte_level_encoder(self) -> Callable[[list[str]], list[list[int]]] | None:
+    def _byte_level_encoder(self) -> Callable[[list[str]], list[Sequence[int]]] | None:
         """The tiktoken form of a plain byte-level BPE file, or None where it would not give the same ids."""
         spec = json.loads(self.content)
         model, split = spec["model"], spec["pre_tokenizer"] or {}
@@ -71,4 +71,4 @@ class Vocabulary:
         symbols = byte_of_symbol()
         ranks = {bytes(symbols[c] for c in token): k for token, k in vocab.items() if token not in added}
         coder = tiktoken.Encoding("byte-level", pat_str=BYTE_LEVEL_PATTERN, mergeable_ranks=ranks, special_tokens=added)
-        return lambda texts: [coder.encode(t, allowed_special="all") for t in texts]
+        return lambda texts: [coder.encode_to_numpy(t, allowed_special="all") for t in texts]
