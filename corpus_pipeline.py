@@ -16,32 +16,38 @@ from shopfloor.llm.queries import read, vocabulary
 from shopfloor.session import materialise
 
 
-def with_length(docs: DataFrame, columns: list[str]) -> DataFrame:
-    """``columns`` of ``docs``, with ``n_chars`` following the text."""
-    return docs.select(*(F.char_length("text").cast("long").alias(c) if c == "n_chars" else docs[c] for c in columns))
+def carried(docs: DataFrame) -> DataFrame:
+    """Id, text and source, and the other columns as one, whose names then clash with no operator's."""
+    return docs.select("doc_id", "text", "source", F.struct(*(c for c in docs.columns if c != "text")).alias("row"))
+
+
+def restored(rows: DataFrame, columns: list[str]) -> DataFrame:
+    """The columns that ``carried`` took up; ``n_chars`` follows the text."""
+    now = {"text": F.col("text"), "n_chars": F.char_length("text").cast("long")}
+    return rows.select(*(now.get(c, F.col("row")[c]).alias(c) for c in columns))
 
 
 def keep_good_quality(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Documents that the quality model accepts."""
     model = quality_model.train_quality_model(docs, read(spark, sf_dir, "labels"))
-    return quality_model.score_quality(docs, model).filter("predicted = 1").select(*docs.columns)
+    return restored(quality_model.score_quality(carried(docs), model).filter("predicted = 1"), docs.columns)
 
 
 def remove_boilerplate(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """All documents, without the lines that recur across sites."""
-    return with_length(line_dedup.remove_widespread_lines(docs), docs.columns)
+    return restored(line_dedup.remove_widespread_lines(carried(docs)), docs.columns)
 
 
 def keep_one_of_near_duplicates(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """One document of each group that shares 80% of its five-word shingles. Rows that repeat are one document."""
-    kept = near_duplicates.near_duplicates(docs).filter("kept").select(F.col("doc_id").alias("_id")).distinct()
-    chosen = docs.join(materialise(kept, "pipeline"), F.col("doc_id").eqNullSafe(F.col("_id")), "left_semi")
-    return chosen.withColumn("_text", F.xxhash64("text")).dropDuplicates(["doc_id", "_text"]).select(*docs.columns)
+    kept = near_duplicates.near_duplicates(docs).filter("kept").select(F.col("doc_id").alias("kept_id")).distinct()
+    chosen = carried(docs).join(materialise(kept, "pipeline"), F.col("doc_id").eqNullSafe(F.col("kept_id")), "left_semi")
+    return restored(chosen.withColumn("digest", F.xxhash64("text")).dropDuplicates(["doc_id", "digest"]), docs.columns)
 
 
 def mix_sources(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """The documents in the mix of all sources at target weights, repeated as often as taken."""
-    return with_length(source_mix.mixed_documents(docs), docs.columns)
+    return restored(source_mix.mixed_documents(carried(docs)), docs.columns)
 
 
 def pack_sequences(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
