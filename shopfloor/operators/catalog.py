@@ -63,7 +63,7 @@ def action_catalog(actions: DataFrame) -> DataFrame:
 def defect_details(defects: DataFrame, machines: DataFrame, codes: DataFrame, actions: DataFrame, start=None,
                    end=None, machine_id=None, status=None, limit: int = 50, offset: int = 0) -> DataFrame:
     """One page of live defects per factory, newest first, with dimension details and the total."""
-    d = live_defects(defects).filter(in_range("defect_date", start, end))
+    d = live_defects(defects, start, end)
     if machine_id is not None:
         d = d.filter(F.col("machine_id") == F.lit(machine_id))
     if status is not None:
@@ -123,37 +123,3 @@ def batch_link_counts(runs: DataFrame, defects: DataFrame, k: int = 100) -> Data
     w = Window.partitionBy("factory_id").orderBy(F.desc("last_date"), "material_batch")
     agg = agg.withColumn("rank", F.row_number().over(w).cast("int")).filter(F.col("rank") <= k)
     return agg.select("factory_id", "rank", "material_batch", "run_count", "last_date", "link_count")
-
-
-def batch_status_counts(runs: DataFrame, defects: DataFrame, as_of="2024-03-31", open_days: int = 7,
-                        quarantine_rate: float = 5.0) -> DataFrame:
-    """Batches per factory by derived status.
-
-    A batch is a normalised ``material_batch`` of live runs. It is
-    ``in_production`` while it ran within ``open_days`` of ``as_of``; otherwise
-    ``quarantine`` when the defect rate of its linked live defects exceeds
-    ``quarantine_rate`` percent, else ``released``.
-    """
-    r = live(runs).filter(F.col("factory_id").isNotNull() & F.col("material_batch").isNotNull()).select(
-        F.col("id").alias("production_record_id"), "factory_id", norm_batch().alias("material_batch"),
-        "production_date",
-    )
-    d = live(defects).filter(F.col("production_record_id").isNotNull()).dropDuplicates(["id"])
-    per_run = d.groupBy("production_record_id").agg(
-        F.sum(F.col("quantity_defective").cast("long")).alias("_d"),
-        F.sum(F.col("quantity_produced").cast("long")).alias("_p"),
-    )
-    b = r.join(per_run, "production_record_id", "left").groupBy("factory_id", "material_batch").agg(
-        F.max("production_date").alias("_last"), F.coalesce(F.sum("_d"), F.lit(0)).alias("_d"),
-        F.coalesce(F.sum("_p"), F.lit(0)).alias("_p"),
-    )
-    recent = F.col("_last") >= F.date_sub(F.lit(as_of).cast("date"), open_days)
-    bad = (F.col("_p") > 0) & (F.col("_d") * 100.0 > F.col("_p") * quarantine_rate)
-    status = F.when(recent, "in_production").when(bad, "quarantine").otherwise("released")
-    b = b.withColumn("status", status)
-    return b.groupBy("factory_id").agg(
-        F.count(F.lit(1)).alias("total"),
-        F.count_if(F.col("status") == "in_production").alias("in_production"),
-        F.count_if(F.col("status") == "quarantine").alias("in_quarantine"),
-        F.count_if(F.col("status") == "released").alias("released"),
-    )

@@ -11,7 +11,7 @@ from __future__ import annotations
 
 import ast
 import json
-from decimal import ROUND_HALF_UP, Decimal
+from decimal import Context, Decimal, ROUND_HALF_UP
 
 import pandas as pd
 from pyspark.sql import Column, DataFrame, Window
@@ -160,14 +160,10 @@ _ALLOWED = (ast.Expression, ast.BinOp, ast.UnaryOp, ast.Add, ast.Sub, ast.Mult,
             ast.Name, ast.Load, ast.Constant)
 
 
-def evaluate_formula(formula: str, values: dict) -> float | None:
-    """Evaluate arithmetic over field keys in double precision; ``None`` when it fails.
-
-    Only keys, numbers, ``+ - * /`` and parentheses are allowed. A key must hold
-    a JSON number (booleans and text do not count); division by zero fails.
-    """
+def parse_formula(formula: str) -> ast.Expression | None:
+    """Arithmetic of field keys, numbers, ``+ - * /`` and parentheses; ``None`` for anything else."""
     try:
-        tree = ast.parse(formula, mode="eval")
+        tree = ast.parse(formula.strip(), mode="eval")
     except (SyntaxError, ValueError):
         return None
     for node in ast.walk(tree):
@@ -175,6 +171,18 @@ def evaluate_formula(formula: str, values: dict) -> float | None:
             return None
         if isinstance(node, ast.Constant) and (isinstance(node.value, bool) or not isinstance(node.value, (int, float))):
             return None
+    return tree
+
+
+def evaluate_formula(formula: str | ast.Expression | None, values: dict) -> float | None:
+    """Evaluate a formula, as text or parsed, in double precision; ``None`` when it fails.
+
+    A key must hold a JSON number (booleans and text do not count); division by
+    zero fails.
+    """
+    tree = parse_formula(formula) if isinstance(formula, str) else formula
+    if tree is None:
+        return None
 
     def ev(node):
         if isinstance(node, ast.Expression):
@@ -207,7 +215,7 @@ def evaluate_formula(formula: str, values: dict) -> float | None:
 def _round4(x: float) -> float:
     if x == 0:
         return 0.0
-    return float(Decimal(repr(x)).quantize(Decimal("0.0001"), rounding=ROUND_HALF_UP))
+    return float(Decimal(repr(x)).quantize(Decimal("0.0001"), rounding=ROUND_HALF_UP, context=Context(prec=400)))
 
 
 CALC_SCHEMA = StructType([
@@ -217,6 +225,7 @@ CALC_SCHEMA = StructType([
 
 
 def _calculate_batches(batches):
+    parsed = {}  # each distinct formula is parsed once per task
     for pdf in batches:
         out = {"response_id": [], "field_key": [], "computed": [], "value": []}
         for rid, data, keys, formulas in zip(pdf["response_id"], pdf["data"], pdf["keys"], pdf["formulas"]):
@@ -227,7 +236,9 @@ def _calculate_batches(batches):
             if not isinstance(values, dict):
                 values = {}
             for key, formula in zip(keys, formulas):
-                result = evaluate_formula(formula, values)
+                if formula not in parsed:
+                    parsed[formula] = parse_formula(formula)
+                result = evaluate_formula(parsed[formula], values)
                 if result is not None and result == result and abs(result) != float("inf"):
                     value = _round4(result)
                     values[key] = value

@@ -49,7 +49,7 @@ SEVERITY_BANDS = [(-0.6, "critical"), (-0.4, "high")]
 
 def anomaly_input(defects: DataFrame, runs: DataFrame, as_of="2024-03-31", days: int = 30) -> DataFrame:
     """Live defects of the window with their run's temperature and humidity; nulls 0."""
-    d = live_defects(defects).filter(F.col("defect_date") >= F.lit(days_before(as_of, days)))
+    d = live_defects(defects, days_before(as_of, days))
     r = runs.select(F.col("id").alias("production_record_id"), F.col("temperature").cast("double").alias("_t"),
                     F.col("humidity").cast("double").alias("_h"))
     d = d.join(r, "production_record_id", "left")
@@ -110,8 +110,8 @@ def format_alerts(flagged: DataFrame, machines: DataFrame) -> DataFrame:
     a = flagged.filter(F.col("is_anomaly")).join(
         m, (flagged["machine_id"] == m["machine_id"]) & (flagged["factory_id"] == m["_mf"]), "inner"
     ).drop(m["machine_id"]).drop("_mf")
-    desc = F.format_string("Unusual production pattern on machine %s: defect rate %.2f%%", F.col("machine_code"),
-                           F.col("defect_rate") * 100)
+    desc = F.format_string("%s: %.2f%% of units defective, anomaly score %.2f", F.col("machine_code"),
+                           F.col("defect_rate") * 100, F.col("score"))
     return a.select(
         F.col("id").alias("defect_id"), "factory_id", "machine_id", "machine_code", half_up("score", 4).alias("score"),
         severity(F.col("score")).alias("severity"), F.lit("production_anomaly").alias("alert_type"),

@@ -24,7 +24,6 @@ K = 3
 STARTS = 10
 SEED = 42
 MIN_ROWS = 10
-MAX_ITER = 100
 
 
 def clustering_input(window: DataFrame) -> DataFrame:
@@ -113,8 +112,11 @@ def cluster_defects(window: DataFrame, k: int = K) -> DataFrame:
     points = materialise(clustering_input(window).repartition(parts), "kmeans_points").select(
         "id", "factory_id", *[f"z_{c}" for c in FEATURES])
     centres = _collect(_initial_centres(points, k))
-    previous = None
-    for _ in range(MAX_ITER):
+    previous, seen = None, set()
+    while True:
+        if centres != previous and tuple(centres) in seen:
+            raise RuntimeError("the cluster centres alternate between states and do not settle")
+        seen.add(tuple(centres))
         cur = _centre_map(centres, k)
         prev = _centre_map(previous, k) if previous is not None else None
         part = points.mapInPandas(_iteration(cur, prev, k), PARTIAL_SCHEMA)

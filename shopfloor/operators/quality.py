@@ -47,14 +47,15 @@ def defect_totals(defects: DataFrame, machines: DataFrame, start=None, end=None)
     One row per factory in ``machines`` or among the live defects; the date
     range restricts the sums, not the factory list.
     """
-    d = live_defects(defects)
-    cond = in_range("defect_date", start, end)
-    agg = d.groupBy("factory_id").agg(
-        F.coalesce(F.sum(F.when(cond, F.col("quantity_defective").cast("long"))), F.lit(0)).alias("total_defective"),
-        F.coalesce(F.sum(F.when(cond, F.col("quantity_produced").cast("long"))), F.lit(0)).alias("total_produced"),
-        F.count(F.when(cond, F.lit(1))).alias("record_count"),
+    agg = live_defects(defects, start, end).groupBy("factory_id").agg(
+        _sum0("quantity_defective").alias("total_defective"), _sum0("quantity_produced").alias("total_produced"),
+        F.count(F.lit(1)).alias("record_count"),
     )
-    out = _factories(machines).join(agg, "factory_id", "full")
+    # The factory list needs one column of the whole table, the sums only the range.
+    factories = _factories(machines)
+    if start is not None or end is not None:
+        factories = factories.union(_factories(live(defects))).distinct()
+    out = factories.join(agg, "factory_id", "full")
     return out.select(
         "factory_id",
         F.coalesce("total_defective", F.lit(0)).cast("long").alias("total_defective"),
@@ -143,6 +144,32 @@ def oee(runs: DataFrame, defects: DataFrame, machines: DataFrame, start=None, en
     )
 
 
+def machine_quality(machines: DataFrame, defects: DataFrame, runs: DataFrame, start=None, end=None) -> DataFrame:
+    """PPM, defect rate and OEE of every machine over an optional date range.
+
+    Defects count for the machine they name; in the OEE they count for the
+    machine of their run. Machines without defects or runs have zeros.
+    """
+    key = ["factory_id", "machine_id"]
+    m = machines.filter(F.col("factory_id").isNotNull()).select("factory_id", F.col("id").alias("machine_id"), F.col("code").alias("machine_code"))
+    totals = live_defects(defects, start, end).filter(F.col("machine_id").isNotNull()).groupBy(*key).agg(
+        _sum0("quantity_defective").alias("total_defective"), _sum0("quantity_produced").alias("total_produced"))
+    ran = runs.filter(in_range("production_date", start, end) & F.col("machine_id").isNotNull())
+    sums = runs_with_defects(ran, defects).groupBy(*key).agg(
+        _sum0("actual_time_minutes").alias("T"), _sum0("downtime_minutes").alias("D"), _sum0("planned_quantity").alias("P"),
+        _sum0("actual_quantity").alias("A"), _sum0("run_defective").alias("X"))
+    j = m.join(totals, key, "left").join(sums, key, "left").fillna(0, ["total_defective", "total_produced", *"TDPAX"])
+    j = j.select(
+        *key, "machine_code", "total_defective", "total_produced",
+        ratio_half_up("total_defective", "total_produced", 2, 1_000_000).alias("ppm"),
+        ratio_half_up("total_defective", "total_produced", 4, 100).alias("defect_rate_pct"),
+        ratio_half_up(F.col("T") - F.col("D"), "T", 4, positive_only=False).alias("availability"),
+        ratio_half_up("A", "P", 4, positive_only=False).alias("performance"),
+        ratio_half_up(F.col("A") - F.col("X"), "A", 4, positive_only=False).alias("quality"))
+    j = j.withColumn("oee", half_up(F.col("availability") * F.col("performance") * F.col("quality"), 4))
+    return j.withColumn("oee_pct", half_up(F.col("oee") * 100, 2))
+
+
 def oee_record_pct(availability_pct, performance_pct, quality_pct) -> F.Column:
     """Stored OEE percent: ``availability * performance * quality / 10000`` (2 dp), in exact decimals."""
     prod = (
@@ -187,12 +214,9 @@ def quality_trend(defects: DataFrame, period: str = "daily", days: int = 30, as_
     With ``start``/``end`` given the window is that range instead. Gaps are
     not filled.
     """
-    d = live_defects(defects)
     if start is None and end is None:
-        as_of_d = F.lit(as_of).cast("date")
-        d = d.filter((F.col("defect_date") >= F.date_sub(as_of_d, days)) & (F.col("defect_date") <= as_of_d))
-    else:
-        d = d.filter(in_range("defect_date", start, end))
+        start, end = days_before(as_of, days), as_of
+    d = live_defects(defects, start, end)
     agg = d.groupBy("factory_id", _period_start(period).alias("period_start")).agg(
         _sum0("quantity_defective").alias("total_defective"),
         _sum0("quantity_produced").alias("total_produced"),
@@ -223,7 +247,7 @@ def defect_pareto(defects: DataFrame, codes: DataFrame, n: int = 10, start=None,
 
     With ``by_date`` the ranking is per factory and ``defect_date``.
     """
-    d = live_defects(defects).filter(in_range("defect_date", start, end) & F.col("defect_code_id").isNotNull())
+    d = live_defects(defects, start, end).filter(F.col("defect_code_id").isNotNull())
     keys = ["factory_id"] + (["defect_date"] if by_date else [])
     agg = d.groupBy(*keys, "defect_code_id").agg(
         _sum0("quantity_defective").alias("total_defective"), F.count(F.lit(1)).alias("record_count")
@@ -241,7 +265,7 @@ def defect_pareto(defects: DataFrame, codes: DataFrame, n: int = 10, start=None,
 
 def machine_shift_heatmap(defects: DataFrame, machines: DataFrame, start=None, end=None) -> DataFrame:
     """Defective quantity and PPM per machine and normalised shift."""
-    d = live_defects(defects).filter(in_range("defect_date", start, end) & F.col("machine_id").isNotNull())
+    d = live_defects(defects, start, end).filter(F.col("machine_id").isNotNull())
     agg = d.groupBy("factory_id", "machine_id", norm_shift().alias("shift")).agg(
         _sum0("quantity_defective").alias("total_defective"),
         _sum0("quantity_produced").alias("total_produced"),
@@ -273,7 +297,7 @@ def heatmap_matrix(heatmap: DataFrame) -> DataFrame:
 
 def shift_comparison(defects: DataFrame, start=None, end=None, by_month: bool = False) -> DataFrame:
     """Defect totals and PPM per normalised shift per factory, worst first."""
-    d = live_defects(defects).filter(in_range("defect_date", start, end))
+    d = live_defects(defects, start, end)
     keys = ["factory_id"] + (["month_start"] if by_month else [])
     if by_month:
         d = d.withColumn("month_start", F.trunc("defect_date", "month"))
@@ -289,7 +313,7 @@ def shift_comparison(defects: DataFrame, start=None, end=None, by_month: bool =
 
 def supplier_quality(defects: DataFrame, runs: DataFrame, start=None, end=None) -> DataFrame:
     """Incidents, totals, rate and rating per normalised material batch, per factory."""
-    d = live_defects(defects).filter(in_range("defect_date", start, end) & F.col("production_record_id").isNotNull())
+    d = live_defects(defects, start, end).filter(F.col("production_record_id").isNotNull())
     per_run = d.groupBy("factory_id", "production_record_id").agg(
         F.count(F.lit(1)).alias("incidents"),
         _sum0("quantity_defective").alias("d"),
@@ -313,9 +337,7 @@ def supplier_quality(defects: DataFrame, runs: DataFrame, start=None, end=None)
 
 def operator_performance(defects: DataFrame, days: int = 30, as_of="2024-03-31", k: int = 20) -> DataFrame:
     """The ``k`` operators per factory with the lowest defect rate over a trailing window."""
-    d = live_defects(defects).filter(
-        F.col("operator_id").isNotNull() & (F.col("defect_date") >= F.date_sub(F.lit(as_of).cast("date"), days))
-    )
+    d = live_defects(defects, days_before(as_of, days)).filter(F.col("operator_id").isNotNull())
     agg = d.groupBy("factory_id", "operator_id").agg(
         _sum0("quantity_produced").alias("total_produced"),
         _sum0("quantity_defective").alias("total_defective"),

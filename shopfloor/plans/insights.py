@@ -15,7 +15,7 @@ from shopfloor.plans import sensors, streams
 from shopfloor.plans.sqlparts import LIVE_DEFECTS, MACHINE_FACTORIES, rhu
 from shopfloor.session import run_dir
 from shopfloor.sources.tables import Tables
-from shopfloor.sources.writers import write_table
+from shopfloor.sources.writers import append_new
 
 
 def tag_intents_job(spark: SparkSession, root: str) -> DataFrame:
@@ -193,4 +193,4 @@ def answer_questions(spark: SparkSession, root: str, questions: DataFrame, as_of
                      out: str | None = None) -> DataFrame:
     """Attach to each question its factory's summary for its intent, appending the answers to the question log."""
     answers = ins.answer_questions(questions, summaries_job(spark, root, as_of))
-    return write_table(answers, out or f"{run_dir(spark, 'question_answers')}/answers", mode="append")
+    return append_new(answers, out or f"{run_dir(spark, 'question_answers')}/answers", "question_id")

@@ -16,7 +16,7 @@ from shopfloor.plans.sqlparts import LIVE_DEFECTS
 from shopfloor.session import run_dir
 from shopfloor.sources import ingest
 from shopfloor.sources.tables import Tables
-from shopfloor.sources.writers import write_table
+from shopfloor.sources.writers import append_new, write_table
 
 
 def _out(spark: SparkSession, out: str | None, job: str) -> str:
@@ -58,11 +58,6 @@ def batch_link_counts_job(spark: SparkSession, root: str, k: int = 100) -> DataF
     return catalog.batch_link_counts(t.production_records, t.defect_records, k)
 
 
-def batch_status_counts_job(spark: SparkSession, root: str, as_of="2024-03-31") -> DataFrame:
-    t = Tables(spark, root)
-    return catalog.batch_status_counts(t.production_records, t.defect_records, as_of)
-
-
 def load_defect_records_job(spark: SparkSession, root: str, out: str | None = None) -> DataFrame:
     """Validate defect reports, fill defaults and write the defect table and its quarantine."""
     t = Tables(spark, root)
@@ -100,7 +95,7 @@ def ingest_sensor_messages_job(spark: SparkSession, root: str, out: str | None =
         f"{base}/parsed",
     ).withColumn("_readings", F.transform("_readings", lambda e: F.parse_json(e)))
     write_table(ingest.rejected_messages(parsed), f"{base}/quarantine")
-    readings = write_table(ingest.readings_of(parsed), f"{base}/readings", mode="append")
+    readings = append_new(ingest.readings_of(parsed), f"{base}/readings", "message_id")
     write_table(ingest.ingest_counts(readings), f"{base}/counts")
     return readings
 
@@ -115,8 +110,8 @@ def apply_defect_edits_job(spark: SparkSession, root: str, out: str | None = Non
 def defect_edit_history_job(spark: SparkSession, root: str, out: str | None = None) -> DataFrame:
     """Append the audit rows of applied edits to the change log; returns them."""
     t = Tables(spark, root)
-    return write_table(records.defect_edit_history(t.defect_records, t.defect_edits),
-                       _out(spark, out, "defect_record_history"), mode="append")
+    return append_new(records.defect_edit_history(t.defect_records, t.defect_edits),
+                      _out(spark, out, "defect_record_history"), "edit_id")
 
 
 def flatten_form_fields_job(spark: SparkSession, root: str, out: str | None = None) -> DataFrame:

@@ -14,7 +14,7 @@ from pyspark.sql import functions as F
 
 from shopfloor.operators.ml import classifier, features
 from shopfloor.plans import ml
-from shopfloor.session import run_dir
+from shopfloor.session import path_exists, run_dir
 from shopfloor.sources.tables import Tables
 from shopfloor.streaming import jobs
 
@@ -77,14 +77,27 @@ def stream_risk_events_job(spark: SparkSession, root: str, out: str | None = Non
 
 
 def daily_anomaly_scan_job(spark: SparkSession, root: str, out: str | None = None, as_of="2024-03-31",
-                           days: int = 7) -> DataFrame:
-    """Land newly arrived defects, then scan each of the last ``days`` run dates up to ``as_of``."""
+                           days: int | None = None) -> DataFrame:
+    """Land newly arrived defects and scan every run date up to ``as_of`` whose window they fall into.
+
+    A defect lies in the windows of its own date and the next. With ``days``,
+    only the last so many run dates are scanned.
+    """
     t = Tables(spark, root)
     base = _folder(spark, out, "anomaly_scan")
+    landed = f"{base}/landing"
+    before = [r["batch_id"] for r in spark.read.parquet(landed).select("batch_id").distinct().collect()] if path_exists(spark, landed) else []
     jobs.land_defects(spark, root, base, f"{base}/_checkpoint")
-    landing = spark.read.parquet(f"{base}/landing").drop("batch_id")
+    rows = spark.read.parquet(landed)
+    landing = rows.drop("batch_id")
     end = dt.date.fromisoformat(str(as_of)[:10])
-    run_dates = [end - dt.timedelta(days=i) for i in range(days)]
+    if days is None:
+        arrived = [r["defect_date"] for r in rows.filter(~F.col("batch_id").isin(before)).select("defect_date").distinct().collect()]
+        run_dates = sorted({d + dt.timedelta(days=i) for d in arrived for i in (0, 1) if d + dt.timedelta(days=i) <= end})
+        if not run_dates:
+            run_dates = [end]
+    else:
+        run_dates = [end - dt.timedelta(days=i) for i in range(days)]
     alerts = jobs.scan_days(spark, landing, t.production_records, t.machines, run_dates, f"{base}/alerts")
     return alerts.select("defect_id", "factory_id", "machine_id", "score", "severity", "created_at", "acknowledged")
 

@@ -7,6 +7,7 @@ scan instead of producing silently different types downstream.
 from __future__ import annotations
 
 from pyspark.sql.types import (
+    ArrayType,
     BooleanType,
     DateType,
     DecimalType,
@@ -87,6 +88,21 @@ FORM_RESPONSES = _schema(
 
 CONVERSATIONS = _schema(("conv_id", L), ("turn", L), ("role", S), ("text", S))
 
+ROLES = _schema(
+    ("id", L), ("factory_id", L), ("name", S), ("description", S), ("is_system_role", B),
+    ("permissions", ArrayType(_schema(("name", S), ("module", S), ("action", S)))),
+)
+
+USERS = _schema(("id", L), ("factory_id", L), ("name", S), ("role_id", L), ("is_active", B), ("created_at", TS))
+
+REGISTRY_ITEMS = _schema(
+    ("id", L), ("kind", S), ("factory_id", L), ("name", S), ("status", S), ("deleted_at", TS), ("machine_id", L),
+    ("model_type", S), ("parameters", S), ("last_sync_at", TS), ("description", S), ("is_active", B), ("created_at", TS),
+    ("material_supplier", S), ("material_type", S), ("production_date", D), ("quantity", I),
+)
+
+QUESTIONS = _schema(("id", L), ("factory_id", L), ("user_id", L), ("question", S), ("asked_at", TS))
+
 SCHEMAS: dict[str, StructType] = {
     "machines": MACHINES,
     "defect_codes": DEFECT_CODES,
@@ -101,4 +117,8 @@ SCHEMAS: dict[str, StructType] = {
     "maintenance_events": MAINTENANCE_EVENTS,
     "form_responses": FORM_RESPONSES,
     "conversations": CONVERSATIONS,
+    "roles": ROLES,
+    "users": USERS,
+    "registry_items": REGISTRY_ITEMS,
+    "questions": QUESTIONS,
 }

@@ -47,9 +47,16 @@ def once_per_id(df: DataFrame, key: str = "id") -> DataFrame:
     return df.dropDuplicates([key])
 
 
-def live_defects(defects: DataFrame) -> DataFrame:
-    """Live defect reports with a tenant, one row per id."""
-    return once_per_id(live(defects).filter(F.col("factory_id").isNotNull()))
+def live_defects(defects: DataFrame, start=None, end=None) -> DataFrame:
+    """Live defect reports with a tenant in an optional date range, one row per id.
+
+    Rows of one id are copies, so the range can be cut before they are removed;
+    it then reaches the scan.
+    """
+    d = live(defects).filter(F.col("factory_id").isNotNull())
+    if start is not None or end is not None:
+        d = d.filter(in_range("defect_date", start, end))
+    return once_per_id(d)
 
 
 def in_range(column: str, start=None, end=None) -> Column:

@@ -9,6 +9,8 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame
 
+from shopfloor.session import path_exists
+
 FORMATS = ("parquet", "csv", "json")
 
 
@@ -44,3 +46,11 @@ def read_written(spark, path: str, like: DataFrame, fmt: str = "parquet",
             if field.name in partition_by:
                 out = out.withColumn(field.name, out[field.name].cast(field.dataType))
     return out.select(*like.columns)
+
+
+def append_new(df: DataFrame, path: str, key: str) -> DataFrame:
+    """Append the rows whose ``key`` the table at ``path`` does not hold yet, so that a repeated run adds nothing."""
+    if path_exists(df.sparkSession, path):
+        stored = df.sparkSession.read.parquet(path).select(key).distinct()
+        df = df.join(stored, key, "left_anti").select(*df.columns)
+    return write_table(df, path, mode="append")

@@ -22,8 +22,6 @@ from shopfloor.sources import ingest
 from shopfloor.session import is_directory, materialise, path_exists
 from shopfloor.sources.schemas import SCHEMAS
 
-DEDUP_DELAY = "7 days"
-
 
 def table_stream(spark: SparkSession, root: str, name: str, files_per_trigger: int | None = None) -> DataFrame:
     """A table folder read as a stream of new files, with the table's schema."""
@@ -66,25 +64,33 @@ def _batch_writer(out: str, partition_by: list[str] | None = None):
 
 
 def stream_ingest_readings(spark: SparkSession, root: str, devices: DataFrame, out: str, checkpoint: str,
-                           files_per_trigger: int | None = None, delay: str = DEDUP_DELAY,
-                           available_now: bool = True):
+                           files_per_trigger: int | None = None, available_now: bool = True):
     """Turn arriving sensor messages into stored readings; each message id yields its rows once.
 
-    Repeated message ids are dropped by streaming state kept for ``delay`` of
-    arrival time; rejected messages go to ``{out}/quarantine``.
+    The ids of handled messages, rejected ones included, are stored by arrival
+    date. Copies of a message carry the same arrival time, so a batch looks up
+    its own dates only, however late it comes. Rejected messages go to
+    ``{out}/quarantine``.
     """
     messages = table_stream(spark, root, "sensor_messages", files_per_trigger)
-    # Watermarks need a zoned timestamp; arrival times are UTC wall-clock values.
-    timed = messages.withColumn("_arrived", F.col("received_at").cast("timestamp"))
-    unique = timed.withWatermark("_arrived", delay).dropDuplicatesWithinWatermark(["message_id"]).drop("_arrived")
+    handled = f"{out}/handled"
 
     def handle(batch: DataFrame, batch_id: int) -> None:
-        parsed = ingest.parse_messages(batch, devices).persist()
+        fresh = batch.dropDuplicates(["message_id"]).withColumn("arrived_on", F.to_date("received_at")).persist()
+        if path_exists(batch.sparkSession, handled):
+            dates = [r["arrived_on"] for r in fresh.select("arrived_on").distinct().collect()]
+            # A replayed batch does not look at its own ids.
+            known = batch.sparkSession.read.schema("message_id long, batch_id long, arrived_on date").parquet(handled)
+            known = known.filter((F.col("batch_id") != batch_id) & F.col("arrived_on").isin(dates))
+            fresh = fresh.join(known.select("message_id"), "message_id", "left_anti")
+        parsed = ingest.parse_messages(fresh.select(*batch.columns), devices).persist()
         ingest.readings_of(parsed).write.mode("overwrite").parquet(f"{out}/readings/batch_id={batch_id}")
         ingest.rejected_messages(parsed).write.mode("overwrite").parquet(f"{out}/quarantine/batch_id={batch_id}")
+        ids = parsed.select("message_id", F.to_date("received_at").alias("arrived_on"))
+        ids.write.mode("overwrite").partitionBy("arrived_on").parquet(f"{handled}/batch_id={batch_id}")
         parsed.unpersist()
 
-    return _run(unique.writeStream.foreachBatch(handle), checkpoint, available_now)
+    return _run(messages.writeStream.foreachBatch(handle), checkpoint, available_now)
 
 
 def stored_readings(spark: SparkSession, out: str) -> DataFrame:

@@ -37,16 +37,6 @@ def test_loaded_defects_split_into_table_and_quarantine(spark, root, odd_root, t
     assert all(len(r) > 0 for r in rejected.reasons)
 
 
-def test_batch_status_counts_add_up(spark, root):
-    rows = records.batch_status_counts_job(spark, root).collect()
-    assert rows
-    for r in rows:
-        assert r.total == r.in_production + r.in_quarantine + r.released
-    links = records.batch_link_counts_job(spark, root, k=10**6).toPandas()
-    per_factory = links.groupby("factory_id").size().to_dict()
-    assert {r.factory_id: r.total for r in rows} == per_factory
-
-
 def test_daily_export_round_trip(spark, root, tmp_path):
     out = os.path.join(str(tmp_path), "daily")
     got = plans.export_report_job(spark, root, fmt="json", out=out, report_type="daily").toPandas()
