@@ -134,24 +134,18 @@ def confirm(pairs: DataFrame, docs: DataFrame, classes: DataFrame, words_per_shi
 
     def sets(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         for batch in batches:
-            found = [shingle_set(t, words_per_shingle) for t in batch["text"]]
-            yield pd.DataFrame({"set_key": [xxhash.xxh3_128_digest(s.tobytes()) for s in found], "shingles": [s.tobytes() for s in found]})
+            for texts in (batch["text"][at : at + 200] for at in range(0, len(batch), 200)):
+                found = [shingle_set(t, words_per_shingle) for t in texts]
+                yield pd.DataFrame({"set_key": [xxhash.xxh3_128_digest(s.tobytes()) for s in found], "shingles": [s.view(np.int64) for s in found]})
 
-    def similar(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
-        for batch in batches:
-            keep = []
-            for x, y in zip(batch["left_set"], batch["right_set"]):
-                x, y = np.frombuffer(x, np.uint64), np.frombuffer(y, np.uint64)
-                both = np.sort(np.concatenate([x, y]))
-                shared = int((both[1:] == both[:-1]).sum())
-                keep.append(100 * shared >= percent * (len(both) - shared))
-            yield batch.loc[np.array(keep, bool), ["a", "b"]]
-
-    texts = docs.join(ids, docs["id"] == ids["id"], "left_semi")
-    full = materialise(texts.mapInPandas(sets, "set_key binary, shingles binary"), "near-duplicates")
+    texts = docs.join(ids, docs["id"] == ids["id"], "left_semi").select("text")
+    full = materialise(texts.mapInPandas(sets, "set_key binary, shingles array<long>"), "near-duplicates")
     left = full.select(F.col("set_key").alias("a"), F.col("shingles").alias("left_set"))
     right = full.select(F.col("set_key").alias("b"), F.col("shingles").alias("right_set"))
-    return pairs.join(left, "a").join(right, "b").select("a", "b", "left_set", "right_set").mapInPandas(similar, "a binary, b binary")
+    # Compared row by row in the JVM: a batch of pairs with both their sets would not fit a Python worker.
+    shared = F.size(F.array_intersect("left_set", "right_set"))
+    similar = (100 + percent) * shared >= percent * (F.size("left_set") + F.size("right_set"))
+    return pairs.join(left, "a").join(right, "b").filter(similar).select("a", "b")
 
 
 def near_duplicates(docs: DataFrame, words_per_shingle: int = 5, percent: int = 80, id_column: str = "doc_id", text_column: str = "text") -> DataFrame:
