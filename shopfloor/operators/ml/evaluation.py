@@ -55,6 +55,31 @@ def classifier_metrics(scored: DataFrame, threshold: float = 0.5) -> DataFrame:
     return out.join(roc_auc(scored), "factory_id", "left")
 
 
+def class_report(scored: DataFrame, threshold: float = 0.5) -> DataFrame:
+    """Precision, recall, F1 and support per factory and class, with their plain and support-weighted means.
+
+    A class has a row if it occurs among the factory's labels or predictions.
+    """
+    predicted, label = F.col("probability") > threshold, F.col("label") == 1
+    counts = scored.groupBy("factory_id").agg(
+        F.count_if(label & predicted).alias("tp"), F.count_if(~label & predicted).alias("fp"),
+        F.count_if(~label & ~predicted).alias("tn"), F.count_if(label & ~predicted).alias("fn"))
+    one = lambda name, hits, wrong, missed: F.struct(F.lit(name).alias("class"), F.col(hits).alias("hits"),
+                                                     (F.col(hits) + F.col(wrong)).alias("named"), (F.col(hits) + F.col(missed)).alias("support"))
+    rows = counts.select("factory_id", F.inline(F.array(one("0", "tn", "fn", "fp"), one("1", "tp", "fp", "fn"))))
+    share = lambda n: F.when(F.col(n) > 0, F.col("hits") / F.col(n)).otherwise(0.0)
+    rows = rows.filter("named + support > 0").withColumns({"p": share("named"), "r": share("support")})
+    rows = rows.withColumn("f", F.when(F.col("p") + F.col("r") > 0, 2 * F.col("p") * F.col("r") / (F.col("p") + F.col("r"))).otherwise(0.0))
+    classes = rows.select("factory_id", "class", _ratio("hits", "named").alias("precision"), _ratio("hits", "support").alias("recall"),
+                          half_up("f", 4).alias("f1"), "support")
+    mean = lambda c: half_up(F.avg(c), 4)
+    weighted = lambda c: half_up(F.sum(F.col(c) * F.col("support")) / F.sum("support"), 4)
+    means = [rows.groupBy("factory_id").agg(F.lit(name).alias("class"), of("p").alias("precision"), of("r").alias("recall"),
+                                            of("f").alias("f1"), F.sum("support").alias("support"))
+             for name, of in (("macro avg", mean), ("weighted avg", weighted))]
+    return classes.unionByName(means[0]).unionByName(means[1])
+
+
 def stand_in_scores(features: DataFrame) -> DataFrame:
     """A fixed score for checking the evaluation: ``min(1, heat_index / 60)``."""
     return features.select("factory_id", "id", "label", F.least(F.lit(1.0), F.col("heat_index") / 60.0).alias("probability"))

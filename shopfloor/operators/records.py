@@ -15,6 +15,8 @@ from pyspark.sql import functions as F
 SEVERITIES = ["low", "medium", "high", "critical"]
 STATUSES = ["open", "in_progress", "resolved", "closed"]
 SHIFTS = ["morning", "afternoon", "night"]
+EVENT_TYPES = ["planned", "unplanned", "emergency", "inspection"]
+DEVICE_TYPES = ["temperature", "vibration", "pressure", "humidity", "speed", "vision", "acoustic", "torque", "custom"]
 QUALITY_FLAGS = ["good", "suspect", "bad", "missing"]
 EDITABLE = ["status", "severity", "notes", "root_cause_id", "corrective_action_id"]
 # Column order of a defect snapshot written after edits.
@@ -213,6 +215,37 @@ def with_defaults(rows: DataFrame, defaults: dict, today_columns: tuple[str, ...
     return out
 
 
+def validate_maintenance(events: DataFrame, machines: DataFrame, users: DataFrame) -> DataFrame:
+    """Maintenance events with defaults applied, ``accepted`` and ``reasons``; one row per id.
+
+    Open events and missing costs are fine. A technician may belong to another factory.
+    """
+    e = with_defaults(events.dropDuplicates(["id"]), LOAD_DEFAULTS["maintenance_events"])
+    e = _known(e, machines, "machine_id", "_machine_ok")
+    people = users.select(F.col("id").alias("_person")).distinct()
+    e = e.join(people, e["technician_id"] == people["_person"], "left")
+    why = reasons(
+        (F.col("factory_id").isNull(), "no_factory"),
+        (F.col("machine_id").isNull(), "no_machine"),
+        (F.col("machine_id").isNotNull() & F.col("_machine_ok").isNull(), "unknown_machine"),
+        (~F.col("event_type").isin(EVENT_TYPES), "bad_type"),
+        (F.col("technician_id").isNotNull() & F.col("_person").isNull(), "unknown_technician"),
+    )
+    return e.withColumn("reasons", why).withColumn("accepted", F.size("reasons") == 0).drop("_machine_ok", "_person")
+
+
+def validate_devices(devices: DataFrame, machines: DataFrame) -> DataFrame:
+    """Device registrations with defaults applied, ``accepted`` and ``reasons``; one row per id."""
+    d = with_defaults(devices.dropDuplicates(["id"]), LOAD_DEFAULTS["iot_devices"])
+    d = _known(d, machines, "machine_id", "_machine_ok")
+    why = reasons(
+        (F.col("factory_id").isNull(), "no_factory"),
+        (~F.col("device_type").isin(DEVICE_TYPES), "bad_type"),
+        (F.col("machine_id").isNotNull() & F.col("_machine_ok").isNull(), "unknown_machine"),
+    )
+    return d.withColumn("reasons", why).withColumn("accepted", F.size("reasons") == 0).drop("_machine_ok")
+
+
 def append_with_defaults(table: DataFrame, rows: DataFrame, defaults: dict, today_columns: tuple[str, ...] = (),
                          today=None) -> DataFrame:
     """New rows with defaults, aligned to the table's columns (missing ones null), after the table's rows."""

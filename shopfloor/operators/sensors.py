@@ -33,13 +33,15 @@ def since(as_of, days: float = 0, hours: float = 0) -> F.Column:
     return F.lit(as_of).cast("timestamp_ntz") - F.make_dt_interval(secs=F.lit(secs))
 
 
-def good_readings(readings: DataFrame, devices: DataFrame, as_of="2024-04-01 00:00:00", days: int = 30) -> DataFrame:
-    """Good-flag readings of devices attached to a machine, within the window.
+def good_readings(readings: DataFrame, devices: DataFrame, as_of="2024-04-01 00:00:00", days: int | None = 30) -> DataFrame:
+    """Good-flag readings of devices attached to a machine, within the window (``days=None``: of all dates).
 
     The device must have the reading's tenant; deleted and inactive devices
     still count. A machine's series for a metric pools all its devices.
     """
-    r = readings.filter((F.col("quality_flag") == "good") & (F.col("recorded_at") >= since(as_of, days=days)))
+    r = readings.filter(F.col("quality_flag") == "good")
+    if days is not None:
+        r = r.filter(F.col("recorded_at") >= since(as_of, days=days))
     r = once_per_id(r)
     dev = devices.filter(F.col("machine_id").isNotNull()).select(
         F.col("id").alias("device_id"), F.col("factory_id").alias("_dev_factory"), "machine_id"

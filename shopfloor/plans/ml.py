@@ -47,6 +47,11 @@ def classifier_metrics_job(spark: SparkSession, root: str) -> DataFrame:
     return evaluation.classifier_metrics(evaluation.stand_in_scores(defect_features_job(spark, root)))
 
 
+def class_report_job(spark: SparkSession, root: str) -> DataFrame:
+    """The same evaluation per class, with averages."""
+    return evaluation.class_report(evaluation.stand_in_scores(defect_features_job(spark, root)))
+
+
 def model_dir(spark: SparkSession, root: str) -> str:
     key = hashlib.sha1(root.rstrip("/").encode()).hexdigest()[:12]
     return f"{shared_dir(spark)}/models/{key}"
@@ -229,6 +234,22 @@ SELECT m.factory_id, n_positive::BIGINT AS n_positive, n_negative::BIGINT AS n_n
 FROM m JOIN a USING (factory_id)
 """
 
+CLASS_REPORT_SQL = f"""
+WITH f AS ({DEFECT_FEATURES_SQL}),
+s AS (SELECT factory_id, label, (least(1.0, heat_index / 60.0) > 0.5)::INTEGER AS guess FROM f),
+c AS (SELECT factory_id, k, count(*) FILTER (WHERE label = k AND guess = k) AS hits, count(*) FILTER (WHERE guess = k) AS named,
+             count(*) FILTER (WHERE label = k) AS support
+      FROM s, (VALUES (0), (1)) v(k) GROUP BY factory_id, k),
+p AS (SELECT *, CASE WHEN named > 0 THEN hits / named ELSE 0 END AS p, CASE WHEN support > 0 THEN hits / support ELSE 0 END AS r
+      FROM c WHERE named + support > 0),
+q AS (SELECT *, CASE WHEN p + r > 0 THEN 2 * p * r / (p + r) ELSE 0 END AS f FROM p)
+SELECT factory_id, k::VARCHAR AS class, {rhu('hits', 'named', 4)} AS precision, {rhu('hits', 'support', 4)} AS recall,
+       round(f, 4) AS f1, support FROM q
+UNION ALL SELECT factory_id, 'macro avg', round(avg(p), 4), round(avg(r), 4), round(avg(f), 4), sum(support)::BIGINT FROM q GROUP BY 1
+UNION ALL SELECT factory_id, 'weighted avg', round(sum(p * support) / sum(support), 4), round(sum(r * support) / sum(support), 4),
+                 round(sum(f * support) / sum(support), 4), sum(support)::BIGINT FROM q GROUP BY 1
+"""
+
 _WINDOW = f"""
 (SELECT d.*, CASE WHEN d.quantity_produced > 0 THEN d.quantity_defective / d.quantity_produced ELSE 0 END AS rate
  FROM {LIVE_DEFECTS} d WHERE d.defect_date >= DATE '2024-03-01')"""

@@ -66,6 +66,29 @@ def load_defect_records_job(spark: SparkSession, root: str, out: str | None = No
     return stored.select("id", "factory_id", "severity", "status", "accepted", "reasons")
 
 
+def _store_checked(checked: DataFrame, base: str, table: str) -> DataFrame:
+    """Add accepted rows to ``table`` and the others to its quarantine, each id once; returns all checked rows."""
+    checked = write_table(checked, f"{run_dir(checked.sparkSession, table)}/checked")
+    append_new(checked.filter("accepted").drop("accepted", "reasons"), f"{base}/{table}", "id")
+    append_new(checked.filter("NOT accepted").drop("accepted"), f"{base}/quarantine", "id")
+    return checked
+
+
+def load_maintenance_events_job(spark: SparkSession, root: str, out: str | None = None) -> DataFrame:
+    """Validate maintenance events, fill defaults and add them to the maintenance table or its quarantine."""
+    t = Tables(spark, root)
+    checked = records.validate_maintenance(t.maintenance_events, t.machines, t.users)
+    stored = _store_checked(checked, _out(spark, out, "maintenance"), "maintenance_events")
+    return stored.select("id", "factory_id", "event_type", "accepted", "reasons")
+
+
+def load_devices_job(spark: SparkSession, root: str, out: str | None = None) -> DataFrame:
+    """Validate device registrations, fill defaults and add them to the device table or its quarantine."""
+    t = Tables(spark, root)
+    stored = _store_checked(records.validate_devices(t.iot_devices, t.machines), _out(spark, out, "devices"), "iot_devices")
+    return stored.select("id", "factory_id", "device_type", "is_active", "accepted", "reasons")
+
+
 def validate_production_records_job(spark: SparkSession, root: str, out: str | None = None) -> DataFrame:
     """Validate production runs and write the accepted runs and the quarantine."""
     t = Tables(spark, root)
@@ -228,6 +251,36 @@ r AS (SELECT id, factory_id, sev AS severity, st AS status,
 SELECT id, factory_id, severity, status, len(reasons) = 0 AS accepted, reasons FROM r
 """
 
+LOAD_MAINTENANCE_EVENTS_SQL = """
+WITH e AS (SELECT v.*, coalesce(event_type, 'planned') AS kind,
+             EXISTS (SELECT 1 FROM machines m WHERE m.id = v.machine_id AND m.factory_id = v.factory_id) AS mk,
+             EXISTS (SELECT 1 FROM users u WHERE u.id = v.technician_id) AS uk
+      FROM maintenance_events v),
+r AS (SELECT id, factory_id, kind AS event_type,
+             list_filter([CASE WHEN factory_id IS NULL THEN 'no_factory' END,
+                          CASE WHEN machine_id IS NULL THEN 'no_machine' END,
+                          CASE WHEN machine_id IS NOT NULL AND NOT mk THEN 'unknown_machine' END,
+                          CASE WHEN kind NOT IN ('planned', 'unplanned', 'emergency', 'inspection') THEN 'bad_type' END,
+                          CASE WHEN technician_id IS NOT NULL AND NOT uk THEN 'unknown_technician' END],
+                         lambda x: x IS NOT NULL) AS reasons
+      FROM e)
+SELECT *, len(reasons) = 0 AS accepted FROM r
+"""
+
+LOAD_DEVICES_SQL = """
+WITH e AS (SELECT v.* REPLACE (coalesce(device_type, 'custom') AS device_type, coalesce(is_active, true) AS is_active),
+             EXISTS (SELECT 1 FROM machines m WHERE m.id = v.machine_id AND m.factory_id = v.factory_id) AS mk
+      FROM iot_devices v),
+r AS (SELECT id, factory_id, device_type, is_active,
+             list_filter([CASE WHEN factory_id IS NULL THEN 'no_factory' END,
+                          CASE WHEN device_type NOT IN ('temperature', 'vibration', 'pressure', 'humidity', 'speed',
+                                                        'vision', 'acoustic', 'torque', 'custom') THEN 'bad_type' END,
+                          CASE WHEN machine_id IS NOT NULL AND NOT mk THEN 'unknown_machine' END],
+                         lambda x: x IS NOT NULL) AS reasons
+      FROM e)
+SELECT *, len(reasons) = 0 AS accepted FROM r
+"""
+
 VALIDATE_PRODUCTION_RECORDS_SQL = """
 WITH e AS (SELECT p.*, EXISTS (SELECT 1 FROM machines m WHERE m.id = p.machine_id AND m.factory_id = p.factory_id)
                     AS mk FROM production_records p),
