@@ -55,7 +55,8 @@ def remove_widespread_lines(docs: DataFrame, min_sites: int = MIN_SITES, most: f
     rows = docs.select(F.col(id_column).alias("id"), text.alias("text"), F.struct(*(c for c in columns if c != text_column)).alias("row"))
     split = F.split("text", "\n")
     kept = F.filter(split, lambda x: ~(F.array_contains("common", line_key(x)) & x.rlike(r"\S")))
-    marked = rows.join(found, rows["id"].eqNullSafe(found["of"]), "left").withColumn("kept", F.when(F.col("common").isNotNull(), kept))
+    # Merged at every size: what was found grows with the documents, so no plan may count on broadcasting it.
+    marked = rows.join(found.hint("merge"), rows["id"].eqNullSafe(found["of"]), "left").withColumn("kept", F.when(F.col("common").isNotNull(), kept))
     shorter = F.array_join("kept", "\n")
     lost = F.char_length("text") - F.char_length(shorter)
     cut = F.coalesce(lost <= most * F.char_length("text"), F.lit(False))
