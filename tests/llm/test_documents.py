@@ -171,9 +171,9 @@ def test_only_lines_on_many_sites_go(spark, docs, empty):
     body = "\n".join(f"own line {k}" for k in range(5))
     rows = [(k, f"{body} {k}\n  menu \n\nrare", f"site{k % 12}") for k in range(36)] + [(99, "menu", "z"), (100, None, "z"), (101, "menu\nx and more text than that", None)]
     rows += [(200 + k, f"seen by nine {k}\nnine", f"site{k % 9}") for k in range(27)]
-    found = {r.doc_id: r.text for r in line_dedup.remove_widespread_lines(spark.createDataFrame(rows, "doc_id long, text string, source string"), most=0.9).collect()}
+    found = {r.doc_id: r.text for r in line_dedup.remove_widespread_lines(spark.createDataFrame(rows, "doc_id long, text string, source string")).collect()}
     assert found[0] == "own line 4 0\n"  # all else stands on twelve sites
-    assert found[99] == "menu" and found[100] is None  # a text that is nothing but a common line stays
+    assert found[99] == "" and found[100] is None  # the row of a text that is nothing but a common line stays
     assert found[101] == "x and more text than that"
     assert found[200] == "seen by nine 0\nnine"
     same = line_dedup.remove_widespread_lines(docs)
@@ -181,6 +181,16 @@ def test_only_lines_on_many_sites_go(spark, docs, empty):
     assert line_dedup.remove_widespread_lines(empty).count() == 0
 
 
+def test_short_pages_lose_boilerplate_and_copies_keep_their_lines(spark):
+    notice = "all rights reserved by the owners of this site and their partners"
+    rows = [(k, f"page {k}\n{notice}", f"site{k}") for k in range(12)]
+    article = "\n".join(" ".join(f"w{line}x{k}" for k in range(20)) for line in range(10))
+    rows += [(100 + k, f"{article}\n{notice}\nreprint {k // 2}", f"site{k}") for k in range(24)]
+    found = {r.doc_id: r for r in line_dedup.remove_widespread_lines(spark.createDataFrame(rows, "doc_id long, text string, source string")).collect()}
+    assert all((found[k].text, found[k].removed_lines, found[k].removed_chars) == (f"page {k}", 1, len(notice) + 1) for k in range(12))
+    assert all(found[100 + k].text == f"{article}\nreprint {k // 2}" for k in range(24))
+
+
 def test_quality_model_learns_a_local_pattern(spark, docs, empty):
     rng = np.random.default_rng(1)
     plain = [" ".join(rng.choice(["stone", "river", "of", "the", "light"], 60)) for _ in range(300)]
