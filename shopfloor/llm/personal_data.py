@@ -25,8 +25,18 @@ IP = re.compile(r"[0-9]+\.[0-9]+\.[0-9]+\.[0-9]+")
 DIGITS = re.compile(r"[0-9]+")
 CARD = re.compile(r"[0-9](?:[\x20-]?[0-9])+")
 PHONE = re.compile(r"\+[0-9][\x20().0-9-]+[0-9]")
-# What follows a cue: an assignment and a value of 8 characters or more, which has to hold a digit.
-ACCOUNT = re.compile(r"""[\x20]?(?:[:=#]|no\.?|number)[\x20]?["']?([A-Za-z0-9][A-Za-z0-9_+/.-]{6,}[A-Za-z0-9])""")
+# What follows any cue: an assignment and a value of 8 characters or more, which has to hold a digit.
+VALUE = re.compile(r"""["']?[\x20]?(?:[:=#]|no\.?|number)[\x20]?["']?([A-Za-z0-9][A-Za-z0-9_+/.-]{6,}[A-Za-z0-9])""")
+# What may stand between a cue and a number whose form is known: a space is enough.
+LEAD = r"""(?![A-Za-z0-9])["']?[\x20]?(?:(?:no\.?|number|is)(?![A-Za-z]))?[\x20]?[:=#]?[\x20]?["']?"""
+IBAN = re.compile(LEAD + r"([A-Za-z]{2}[0-9]{2}(?:[\x20-]?[A-Za-z0-9]{4}){2,7}(?:[\x20-]?[A-Za-z0-9]{1,3})?)(?![A-Za-z0-9])", re.I | re.A)
+NUMBERS = {
+    "account": re.compile(LEAD + r"([0-9](?:[\x20-]?[0-9]){7,})(?![A-Za-z0-9])", re.I | re.A),
+    "passport": re.compile(LEAD + r"((?=[A-Za-z]*[0-9])[A-Za-z0-9]{6,9}|[A-Za-z]{1,2}[\x20][0-9]{6,8})(?![A-Za-z0-9])", re.I | re.A),
+    "ssn": re.compile(LEAD + r"([0-9]{3}([\x20-]?)[0-9]{2}\2[0-9]{4})(?![A-Za-z0-9])", re.I | re.A),
+}
+# A secret in quotes is all that stands between them.
+QUOTED = re.compile(r"""["']?[\x20]?[:=][\x20]?(?:"([^"\n]+)"|'([^'\n]+)')""")
 # User name and password, or a user's own mail address, inside a link.
 USER_INFO = re.compile(r"://([^\s/?#@\"'<>]+@[^\s\"'<>]+)")
 # Words that announce an account, identity number or secret.
@@ -43,7 +53,7 @@ def anchors() -> ahocorasick.Automaton:
         found.add_word(f"+{digit}", ("+", 2))
     for cue in CUES:
         for form in {cue, cue.capitalize(), cue.upper()}:
-            found.add_word(form, ("cue", len(form)))
+            found.add_word(form, (cue, len(form)))
     found.make_automaton()
     return found
 
@@ -54,6 +64,33 @@ def passes_luhn(digits: str) -> bool:
     return (sum(map(int, digits[-1::-2])) + sum(doubled)) % 10 == 0
 
 
+def iban_end(text: str, start: int, end: int) -> int:
+    """Where the longest valid IBAN at ``start`` ends, or 0; words after it may have been taken for groups."""
+    while end - start >= 15:
+        number = text[start:end].replace(" ", "").replace("-", "")
+        if int("".join(str(int(c, 36)) for c in number[4:] + number[:4])) % 97 == 1:
+            return end
+        end = max(text.rfind(" ", start, end), text.rfind("-", start, end))
+    return 0
+
+
+def announced(text: str, cue: str, at: int) -> tuple[int, int] | None:
+    """Start and end of the account, identity number or secret that ``cue``, which ends at ``at``, announces."""
+    spans = []
+    if (m := VALUE.match(text, at)) and any(c.isdigit() for c in m[1]):
+        spans.append(m.span(1))
+    if cue in ("account", "iban") and (m := IBAN.match(text, at)) and (end := iban_end(text, *m.span(1))):
+        return m.start(1), end
+    if cue in NUMBERS:
+        if m := NUMBERS[cue].match(text, at):
+            spans.append(m.span(1))
+    elif cue != "iban" and (m := QUOTED.match(text, at)):
+        # Only a password is one without a digit: the other words also introduce quoted prose.
+        if cue == "password" or any(c.isdigit() for c in m[m.lastindex]):
+            spans.append(m.span(m.lastindex))
+    return max(spans, key=lambda span: span[1], default=None)
+
+
 def personal_spans(text: str, automaton: ahocorasick.Automaton) -> list[tuple[int, int, int]]:
     """``(kind, start, end)`` of all personal data, in code points, by kind and start.
 
@@ -93,9 +130,9 @@ def personal_spans(text: str, automaton: ahocorasick.Automaton) -> list[tuple[in
             if at >= url and (m := USER_INFO.match(text, at)):
                 url = m.end()
                 spans.append((5, m.start(1), url))
-        elif last + 1 > account and (m := ACCOUNT.match(text, last + 1)) and any(c.isdigit() for c in m[1]):
-            account = m.end()
-            spans.append((4, m.start(1), account))
+        elif last + 1 > account and (span := announced(text, what, last + 1)):
+            account = span[1]
+            spans.append((4, *span))
     return sorted(spans)
 
 

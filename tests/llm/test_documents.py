@@ -110,6 +110,18 @@ def test_personal_data_boundaries(spark, docs, empty):
     assert personal_data.find_personal_data(empty).count() == 0
 
 
+# Made up for the test: sample numbers from format descriptions and invented secrets.
+@pytest.mark.parametrize("text, want", [
+    ("IBAN: DE89 3704 0044 0532 0130 00 BIC", "DE89 3704 0044 0532 0130 00"), ("iban ES9121000418450200051332.", "ES9121000418450200051332"),
+    ("IBAN ES91 2100 0418 4502 0005 1332 at the bank", "ES91 2100 0418 4502 0005 1332"), ("IBAN: DE88 3704 0044 0532 0130 00", None),
+    ("SSN 078-05-1120", "078-05-1120"), ("ssn is 078 05 1120,", "078 05 1120"), ("passport AB1234567", "AB1234567"), ("Passport number: C01X00T47", "C01X00T47"),
+    ("account number: 12345678", "12345678"), ('{"password": "not so secret"}', "not so secret"), ('{"api_key": "ab12cd34ef56"}', "ab12cd34ef56"),
+    ("accounting 12345678", None), ("passport control", None), ('the secret: "be kind"', None)])
+def test_numbers_and_secrets_after_cues(text, want):
+    found = [text[a:b] for kind, a, b in personal_data.personal_spans(text, personal_data.anchors()) if kind == 4]
+    assert found == ([want] if want else [])
+
+
 def test_token_counts_use_and_extend_the_cache(spark, docs, empty, vocabulary, library):
     cache = f"{run_dir(spark, 'test')}/cache"
     assert token_counts.count_tokens(empty, vocabulary, cache).count() == 0
