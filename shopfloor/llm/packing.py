@@ -1,11 +1,12 @@
 """Packing documents into fixed token windows at target source proportions.
 
 Every source is a queue of its documents' tokens. Deficit round-robin serves
-the queues: in each round, which is one window long, a queue earns its share of
-the window and serves as many whole quanta as its credit covers; what is left
-is carried into the next round. As credit only depends on the round, the round
-of every quantum has a closed form. Each task can therefore place its documents
-on its own, and the deficits carry over windows and partitions alike.
+the queues: in each round, which is one window long on average, a queue earns
+its share of the window and serves as many whole quanta as its credit covers;
+what is left is carried into the next round. The queues start with different
+credits, so that small sources do not all have their turns at the same time. As
+credit only depends on the round, the round of every quantum has a closed form;
+where a round begins in the stream follows from the sums of the rounds before.
 
 The served tokens form one gapless stream that is cut every ``window`` tokens,
 so only the last window needs padding.
@@ -27,47 +28,22 @@ from shopfloor.session import materialise
 
 WINDOW = 1024
 QUANTUM = 256
-# Sources with queues of their own: the largest. All others share one more queue, so the table of queues stays small.
-QUEUES = 255
-PIECES = "doc_id long, start long, length long, ids_crc32 long, doc_tokens long, sequence_id long, offset long, source string, ids binary"
+# Rounds whose turns one task adds up.
+BLOCK = 1024
 
 
-def credits(totals: np.ndarray, rounds: int) -> np.ndarray:
-    """What each queue earns per round so that it is empty after the last, in 65536ths of a token."""
-    return -(-(totals << 16) // rounds)
-
-
-def served_before(rounds_done: np.ndarray, totals: np.ndarray, credit: np.ndarray, quantum: int) -> np.ndarray:
-    """Tokens of each queue (columns) served in the first rounds (rows): whole quanta, or all of it at the end."""
-    earned = rounds_done[:, None] * credit[None, :] >> 16
-    return np.where(earned >= totals, totals, earned // quantum * quantum)
-
-
-def place(queue: int, at: int, length: int, totals: np.ndarray, credit: np.ndarray, window: int, quantum: int) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
-    """Cut ``length`` tokens that stand at ``at`` in a queue into pieces: start, length and place in the stream.
-
-    Pieces end where the quantum or the window ends, and adjoining pieces in one window are one.
-    """
-    quanta = np.arange(at // quantum, (at + length - 1) // quantum + 1)
-    due = np.minimum((quanta + 1) * quantum, totals[queue])
-    turn = -(-(due << 16) // credit[queue]) - 1
-    before = served_before(turn, totals, credit, quantum)
-    after = served_before(turn + 1, totals, credit, quantum)
-    first = before.sum(axis=1) + (after - before)[:, :queue].sum(axis=1) - before[:, queue]
-    begin = np.maximum(quanta * quantum, at)
-    end = np.minimum((quanta + 1) * quantum, at + length)
-    spot = first + begin
-    cut = (spot // window + 1) * window - spot
-    long = end - begin > cut
-    starts = np.concatenate([begin, (begin + cut)[long]])
-    ends = np.concatenate([np.where(long, begin + cut, end), end[long]])
-    spots = np.concatenate([spot, (spot + cut)[long]])
-    order = np.argsort(starts)
-    starts, ends, spots = starts[order], ends[order], spots[order]
-    new = np.ones(len(starts), bool)
-    new[1:] = (spots[1:] != spots[:-1] + (ends - starts)[:-1]) | (spots[1:] % window == 0)
-    heads = np.flatnonzero(new)
-    return starts[heads] - at, np.append(ends[heads[1:] - 1], ends[-1]) - starts[heads], spots[heads]
+def turns(source: str | None, at: int, length: int, total: int, rounds: int, quantum: int) -> list[tuple[int, int, int]]:
+    """Cut ``length`` tokens that stand at ``at`` in a queue of ``total`` into one piece per round: round, begin and end in the queue."""
+    quanta = -(-total // quantum)
+    credit = zlib.crc32((source or "").encode("utf-8", "surrogatepass")) & 0xFFFF  # at the start, in 65536ths of a quantum
+    pieces = []
+    for k in range(at // quantum, (at + length - 1) // quantum + 1):
+        turn = ((k + 1 << 16) - 1 - credit) * rounds // (quanta << 16)
+        begin, end = max(k * quantum, at), min((k + 1) * quantum, at + length)
+        if pieces and pieces[-1][0] == turn:
+            begin = pieces.pop()[1]
+        pieces.append((turn, begin, end))
+    return pieces
 
 
 def encode_documents(docs: DataFrame, vocabulary: Vocabulary, end_id: int, id_column: str, text_column: str, source_column: str) -> DataFrame:
@@ -100,32 +76,48 @@ def pack(docs: DataFrame, vocabulary: Vocabulary, window: int = WINDOW, quantum:
     empty table gives an empty result.
     """
     encoded = materialise(encode_documents(docs, vocabulary, end_id, id_column, text_column, source_column), "packing")
-    sizes = encoded.groupBy("source").agg(F.sum("n").alias("tokens"))
-    largest = [r["source"] for r in sizes.orderBy(F.desc("tokens"), F.col("source").asc_nulls_last()).limit(QUEUES).collect()]
-    named = F.create_map(*[x for k, s in enumerate(largest) if s is not None for x in (F.lit(s), F.lit(k))]) if any(s is not None for s in largest) else None
-    missing = F.lit(largest.index(None) if None in largest else len(largest))
-    queue = F.when(F.col("source").isNull(), missing).otherwise(F.coalesce(named[F.col("source")], F.lit(len(largest))) if named is not None else F.lit(len(largest)))
-
-    parts = encoded.select(queue.alias("queue"), "source", "part", "n").groupBy("queue", "source", "part").agg(F.sum("n").alias("tokens"))
-    parts = materialise(parts, "packing")
-    totals = np.zeros(len(largest) + 1, np.int64)
-    for row in parts.groupBy("queue").agg(F.sum("tokens").alias("tokens")).collect():
-        totals[row["queue"]] = row["tokens"]
-    credit = credits(totals, max(1, -(-int(totals.sum()) // window)))
-    earlier = Window.partitionBy("queue").orderBy("part", F.col("source").asc_nulls_last()).rowsBetween(Window.unboundedPreceding, -1)
-    offsets = materialise(parts.withColumn("offset", F.coalesce(F.sum("tokens").over(earlier), F.lit(0))).select(
-        "queue", F.col("source").alias("of"), F.col("part").alias("in_part"), "offset"), "packing")
+    parts = materialise(encoded.groupBy("source", "part").agg(F.sum("n").alias("tokens")), "packing")
+    rounds = max(1, -(-(parts.agg(F.sum("tokens")).first()[0] or 0) // window))
+    queue = Window.partitionBy("source")
+    earlier = queue.orderBy("part").rowsBetween(Window.unboundedPreceding, -1)
+    offsets = materialise(parts.select(F.col("source").alias("of"), F.col("part").alias("in_part"), F.sum("tokens").over(queue).alias("total"),
+                                       F.coalesce(F.sum("tokens").over(earlier), F.lit(0)).alias("offset")), "packing")
     placed = encoded.join(offsets, (encoded["part"] == offsets["in_part"]) & encoded["source"].eqNullSafe(offsets["of"]))
-    placed = placed.select("doc_id", "source", "queue", (F.col("offset") + F.col("at")).alias("at"), "n", "ids")
+    placed = placed.withColumn("at", F.col("offset") + F.col("at"))
+
+    def measure(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+        for batch in batches:
+            out = [(source, *piece) for source, at, n, total in batch.itertuples(index=False, name=None) for piece in turns(source, at, n, total, rounds, quantum)]
+            yield pd.DataFrame(out, columns=["of", "in_turn", "begin", "end"])
 
     def cut(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         for batch in batches:
             for rows in (batch[at : at + 500] for at in range(0, len(batch), 500)):
-                out = []
-                for key, source, queue, at, n, ids in rows.itertuples(index=False, name=None):
-                    for start, length, spot in zip(*(x.tolist() for x in place(queue, at, n, totals, credit, window, quantum))):
-                        piece = ids[4 * start : 4 * (start + length)]
-                        out.append((key, start, length, zlib.crc32(piece), n, spot // window, spot % window, source, piece))
-                yield pd.DataFrame(out, columns=[c.split()[0] for c in PIECES.split(", ")]).astype({"doc_id": "Int64"})
-
-    return placed.mapInPandas(cut, PIECES)
+                out = [(key, source, n, turn, begin, begin - at, ids[4 * (begin - at) : 4 * (end - at)])
+                       for key, source, at, n, total, ids in rows.itertuples(index=False, name=None)
+                       for turn, begin, end in turns(source, at, n, total, rounds, quantum)]
+                yield pd.DataFrame(out, columns=["doc_id", "source", "doc_tokens", "turn", "begin", "start", "ids"]).astype({"doc_id": "Int64"})
+
+    # Where each turn of a source begins in the stream: sums within blocks of rounds, and over the blocks before.
+    served = placed.select("source", "at", "n", "total").mapInPandas(measure, "of string, in_turn long, begin long, end long")
+    served = served.groupBy("of", "in_turn").agg(F.min("begin").alias("first"), F.sum(F.col("end") - F.col("begin")).alias("tokens"))
+    served = materialise(served.withColumn("block", F.floor(F.col("in_turn") / BLOCK)), "packing")
+    before = Window.orderBy("block").rowsBetween(Window.unboundedPreceding, -1)
+    blocks = served.groupBy("block").agg(F.sum("tokens").alias("tokens")).select("block", F.coalesce(F.sum("tokens").over(before), F.lit(0)).alias("ahead"))
+    within = Window.partitionBy("block").orderBy("in_turn", F.col("of").asc_nulls_last()).rowsBetween(Window.unboundedPreceding, -1)
+    served = served.withColumn("within", F.coalesce(F.sum("tokens").over(within), F.lit(0))).join(blocks, "block")
+    served = materialise(served.select("of", "in_turn", (F.col("ahead") + F.col("within") - F.col("first")).alias("shift")), "packing")
+
+    pieces = placed.select("doc_id", "source", "at", "n", "total", "ids").mapInPandas(
+        cut, "doc_id long, source string, doc_tokens long, turn long, begin long, start long, ids binary")
+    # Merged at every size: the turns grow with the documents, so no plan may count on broadcasting them.
+    pieces = pieces.join(served.hint("merge"), (F.col("turn") == F.col("in_turn")) & F.col("source").eqNullSafe(F.col("of")))
+    pieces = pieces.withColumn("spot", F.col("begin") + F.col("shift")).withColumn("stop", F.col("spot") + F.floor(F.length("ids") / 4))
+    pieces = pieces.withColumn("sequence_id", F.explode(F.sequence(F.floor(F.col("spot") / window), F.floor((F.col("stop") - 1) / window))))
+    head = F.greatest(F.col("spot"), F.col("sequence_id") * window)
+    length = (F.least(F.col("stop"), (F.col("sequence_id") + 1) * window) - head).cast("long")
+    skipped = head - F.col("spot")
+    pieces = pieces.select("doc_id", (F.col("start") + skipped).alias("start"), length.alias("length"), "doc_tokens", "sequence_id",
+                           (head - F.col("sequence_id") * window).alias("offset"), "source",
+                           F.substring("ids", (4 * skipped + 1).cast("int"), (4 * length).cast("int")).alias("ids"))
+    return pieces.select("doc_id", "start", "length", F.crc32("ids").alias("ids_crc32"), "doc_tokens", "sequence_id", "offset", "source", "ids")

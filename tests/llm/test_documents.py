@@ -161,6 +161,17 @@ def test_packing_is_a_gapless_round_trip(docs, empty, vocabulary, library):
     assert packing.pack(empty, vocabulary).count() == 0
 
 
+def test_every_source_is_packed_at_its_share(spark, vocabulary):
+    """One source with half of the tokens, 300 with several documents each: none comes in a run."""
+    rows = [(k, "one two three four " * 50, "big" if k % 2 else f"site{k // 2 % 300}") for k in range(6000)]
+    pieces = packing.pack(spark.createDataFrame(rows, "doc_id long, text string, source string").coalesce(1), vocabulary).toPandas()
+    place = (pieces.sequence_id * 1024 + pieces.offset) / pieces.length.sum()
+    for source, own in pieces.groupby("source"):
+        middle = (place[own.index] * own.length).sum() / own.length.sum()
+        assert abs(middle - 0.5) < 0.15, source
+        assert place[own.index].max() - place[own.index].min() > 0.7, source
+
+
 def test_mix_meets_targets_and_reruns_agree(spark, docs, empty):
     rows = spark.range(400).selectExpr("id doc_id", "repeat('w ', int(id % 37)) text", "case when id < 250 then 'big' when id < 390 then 'mid' when id < 395 then null else 'tiny' end source")
     found = source_mix.mix_sources(rows)
