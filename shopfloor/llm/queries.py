@@ -11,11 +11,27 @@ import os
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from shopfloor.llm import archives, line_dedup, near_duplicates, packing, personal_data, quality_model, repetition, source_mix, token_counts, vector_search
+from shopfloor.llm import archives, line_dedup, near_duplicates, packing, personal_data, quality_model, repetition, source_mix, token_counts, url_rules, vector_search, whitening
 from shopfloor.llm.tokenizer import Vocabulary
 from shopfloor.session import run_dir
 
 TOKENIZER = "byte_bpe_50k.json"
+# Rules of the crawl: host, path and verdict.
+URL_RULES = [("com", "/", "allow"), ("example.com", "/en/", "block"), ("www.example.com", "/en/", "allow"), ("net", "/es/", "block"), ("net", "/fr/", "block")]
+
+# The longest rule that fits each page's URL, by comparing every URL with every rule.
+URL_VERDICTS_SQL = r"""
+WITH parts AS (
+    SELECT page_id, translate(regexp_extract(coalesce(url, ''), '://([^/?#]*)([^?#]*)', 1), 'ABCDEFGHIJKLMNOPQRSTUVWXYZ', 'abcdefghijklmnopqrstuvwxyz') AS host,
+           regexp_extract(coalesce(url, ''), '://([^/?#]*)([^?#]*)', 2) AS path
+    FROM pages),
+rules(rule_host, rule_path, rule_verdict) AS (
+    VALUES ('com', '/', 'allow'), ('example.com', '/en/', 'block'), ('www.example.com', '/en/', 'allow'), ('net', '/es/', 'block'), ('net', '/fr/', 'block'))
+SELECT page_id, host, path, max_by(rule_host || rule_path, length(rule_host || rule_path)) AS rule,
+       coalesce(max_by(rule_verdict, length(rule_host || rule_path)), 'allow') AS verdict
+FROM parts LEFT JOIN rules ON (host = rule_host OR ends_with(host, '.' || rule_host)) AND starts_with(path, rule_path)
+GROUP BY page_id, host, path
+"""
 
 
 def read(spark: SparkSession, root: str, table: str) -> DataFrame:
@@ -84,3 +100,15 @@ def archived_pages(spark: SparkSession, root: str) -> DataFrame:
 def near_duplicate_documents(spark: SparkSession, root: str) -> DataFrame:
     """Groups of documents that share 80% of their word pairs."""
     return near_duplicates.near_duplicates(read(spark, root, "documents"), words_per_shingle=2, percent=80)
+
+
+def whitened_vectors(spark: SparkSession, root: str) -> DataFrame:
+    """Every vector on the four leading principal components of the distinct ones, at unit variance."""
+    white = whitening.whiten(read(spark, root, "embeddings"), 4)
+    return white.select("vec_id", "component", "n", F.col("deviation").cast("long").alias("deviation"), "whitened", "explained", "identity_error")
+
+
+def url_verdicts(spark: SparkSession, root: str) -> DataFrame:
+    """Whether the crawl rules allow or block each page's URL, and the rule that decides."""
+    rules = spark.createDataFrame(URL_RULES, "host string, path string, verdict string")
+    return url_rules.judge_urls(read(spark, root, "pages").select("page_id", "url"), rules)
