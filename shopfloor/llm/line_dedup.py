@@ -23,7 +23,7 @@ NEAR = 0.13
 
 def line_key(line: Column) -> Column:
     """Hash of a line without outer white space."""
-    return F.xxhash64(F.trim(F.regexp_replace(line, r"^[\t\r]+|[\t\r]+$", "")))
+    return F.xxhash64(F.regexp_replace(line, r"^\s+|\s+$", ""))
 
 
 def widespread_lines(lines: DataFrame, min_sites: int = MIN_SITES) -> DataFrame:

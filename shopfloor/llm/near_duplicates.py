@@ -28,6 +28,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from shopfloor.llm.components import connected_components
+from shopfloor.llm.spread import spread_join
 from shopfloor.session import materialise
 
 BANDS = 30
@@ -84,22 +85,22 @@ def odd_sketch(shingles: np.ndarray) -> tuple[np.ndarray, int]:
 
 
 def sketch_documents(docs: DataFrame, words_per_shingle: int, id_column: str = "doc_id", text_column: str = "text") -> DataFrame:
-    """Id, set size, set digest (null for a text without words), bands and odd sketch of every document."""
+    """Id, digest of the text, set size, set digest (null for a text without words), bands and odd sketch of every document."""
 
     def sketch(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         for batch in batches:
             rows = []
-            for key, text in zip(batch["id"], batch["text"]):
+            for key, text_key, text in zip(batch["id"], batch["text_key"], batch["text"]):
                 s = shingle_set(text, words_per_shingle)
                 if len(s):
                     bitmap, used = odd_sketch(s)
-                    rows.append((key, len(s), xxhash.xxh3_128_digest(s.tobytes()), band_keys(s), bitmap, used))
+                    rows.append((key, text_key, len(s), xxhash.xxh3_128_digest(s.tobytes()), band_keys(s), bitmap, used))
                 else:
-                    rows.append((key, 0, None, None, None, 0))
-            yield pd.DataFrame(rows, columns=["id", "n_shingles", "set_key", "bands", "bitmap", "used"]).astype({"id": "Int64"})
+                    rows.append((key, text_key, 0, None, None, None, 0))
+            yield pd.DataFrame(rows, columns=["id", "text_key", "n_shingles", "set_key", "bands", "bitmap", "used"]).astype({"id": "Int64"})
 
-    rows = docs.select(F.col(id_column).cast("long").alias("id"), F.col(text_column).alias("text"))
-    return rows.mapInPandas(sketch, "id long, n_shingles long, set_key binary, bands array<long>, bitmap array<long>, used long")
+    rows = docs.select(F.col(id_column).cast("long").alias("id"), F.xxhash64(text_column).alias("text_key"), F.col(text_column).alias("text"))
+    return rows.mapInPandas(sketch, "id long, text_key long, n_shingles long, set_key binary, bands array<long>, bitmap array<long>, used long")
 
 
 def sketches_allow(a: str, b: str, percent: int) -> Column:
@@ -130,7 +131,8 @@ def similar_sizes(a: str, b: str, percent: int) -> Column:
 def confirm(pairs: DataFrame, docs: DataFrame, classes: DataFrame, words_per_shingle: int, percent: int) -> DataFrame:
     """The pairs ``(a, b)`` of set digests whose full sets are ``percent`` similar or more."""
     keys = pairs.select(F.col("a").alias("set_key")).union(pairs.select(F.col("b").alias("set_key"))).distinct()
-    ids = materialise(classes.join(keys, "set_key", "left_semi").select("id").distinct(), "near-duplicates")
+    # One text stands for all with its set, also where rows repeat.
+    chosen = materialise(classes.join(keys, "set_key", "left_semi").select(F.col("first.id").alias("of"), F.col("first.text_key").alias("text_key")), "near-duplicates")
 
     def sets(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         for batch in batches:
@@ -138,7 +140,8 @@ def confirm(pairs: DataFrame, docs: DataFrame, classes: DataFrame, words_per_shi
                 found = [shingle_set(t, words_per_shingle) for t in texts]
                 yield pd.DataFrame({"set_key": [xxhash.xxh3_128_digest(s.tobytes()) for s in found], "shingles": [s.view(np.int64) for s in found]})
 
-    texts = docs.join(ids, docs["id"] == ids["id"], "left_semi").select("text")
+    texts = docs.withColumn("key", F.xxhash64("text")).join(chosen, (F.col("key") == F.col("text_key")) & F.col("id").eqNullSafe(F.col("of")), "left_semi")
+    texts = texts.dropDuplicates(["key"]).select("text")
     full = materialise(texts.mapInPandas(sets, "set_key binary, shingles array<long>"), "near-duplicates")
     left = full.select(F.col("set_key").alias("a"), F.col("shingles").alias("left_set"))
     right = full.select(F.col("set_key").alias("b"), F.col("shingles").alias("right_set"))
@@ -152,17 +155,21 @@ def near_duplicates(docs: DataFrame, words_per_shingle: int = 5, percent: int =
     """Group documents whose shingle sets have a Jaccard similarity of ``percent`` or more.
 
     Returns one row per input row: the id, ``n_shingles``, ``component_id`` (the
-    smallest id reachable over links, its own included) and ``kept`` (it is that
-    smallest id). Texts that are null, empty or only white space have no
-    shingles and link with nothing. Rows that repeat an id are grouped by their
-    own text. A row whose id is null takes part in links; alone, it has a null
-    ``component_id`` and is kept. An empty table gives an empty result.
+    smallest id reachable over links, its own included), ``kept`` (it is the row
+    with that smallest id) and ``text_key`` (hash of the text). Texts that are
+    null, empty or only white space have no shingles, link with nothing and are
+    kept. Rows that repeat an id are grouped by their own text; of different
+    texts that share a group's smallest id, or a group without any id, one is
+    kept. Rows that repeat as a whole are all kept or all dropped. An empty table
+    gives an empty result.
     """
     docs = docs.select(F.col(id_column).cast("long").alias("id"), F.col(text_column).alias("text"))
     sketches = materialise(sketch_documents(docs, words_per_shingle, "id", "text"), "near-duplicates")
+    # Rows in order of id, those without one last.
+    whole_row = F.struct(F.col("id").isNull().alias("without_id"), "id", "text_key")
     classes = materialise(
         sketches.filter("set_key is not null").groupBy("set_key").agg(
-            F.min("id").alias("id"), F.first("n_shingles").alias("n_shingles"), F.first("used").alias("used"),
+            F.min(whole_row).alias("first"), F.count(F.lit(1)).alias("members"), F.first("n_shingles").alias("n_shingles"), F.first("used").alias("used"),
             F.first("bands").alias("bands"), F.first("bitmap").alias("bitmap")),
         "near-duplicates")
 
@@ -201,10 +208,12 @@ def near_duplicates(docs: DataFrame, words_per_shingle: int = 5, percent: int =
         links = materialise(links.union(more), "near-duplicates")
         grouped = connected_components(links)
 
-    member = classes.select("set_key", "id").join(grouped.select(F.col("node").alias("set_key"), "component"), "set_key")
-    smallest = member.groupBy("component").agg(F.min("id").alias("component_id"))
-    linked = materialise(member.join(smallest, "component").select("set_key", "component_id"), "near-duplicates")
-    own = classes.select("set_key", F.col("id").alias("class_id"))
-    found = sketches.select("id", "n_shingles", "set_key").join(own.join(linked, "set_key", "left").select("set_key", F.coalesce("component_id", "class_id").alias("found")), "set_key", "left")
-    component = F.coalesce("found", "id")
-    return found.select(F.col("id").alias(id_column), "n_shingles", component.alias("component_id"), F.coalesce(component == F.col("id"), component.isNull()).alias("kept"))
+    member = classes.select("set_key", "first").join(grouped.select(F.col("node").alias("set_key"), "component"), "set_key")
+    smallest = member.groupBy("component").agg(F.min("first").alias("smallest"))
+    linked = member.join(smallest, "component").select("set_key", "smallest")
+    own = classes.select("set_key", "first", "members").join(linked, "set_key", "left").select("set_key", F.coalesce("smallest", "first").alias("kept_row"), "members")
+    rows = sketches.select("id", "n_shingles", "text_key", "set_key")
+    found = spread_join(rows.filter("set_key is not null"), materialise(own, "near-duplicates"), "set_key", "members", "id")
+    alone = rows.filter("set_key is null").withColumn("kept_row", whole_row)
+    found = found.unionByName(alone)
+    return found.select(F.col("id").alias(id_column), "n_shingles", F.col("kept_row.id").alias("component_id"), (whole_row == F.col("kept_row")).alias("kept"), "text_key")

@@ -99,7 +99,8 @@ def archived_pages(spark: SparkSession, root: str) -> DataFrame:
 
 def near_duplicate_documents(spark: SparkSession, root: str) -> DataFrame:
     """Groups of documents that share 80% of their word pairs."""
-    return near_duplicates.near_duplicates(read(spark, root, "documents"), words_per_shingle=2, percent=80)
+    found = near_duplicates.near_duplicates(read(spark, root, "documents"), words_per_shingle=2, percent=80)
+    return found.select("doc_id", "n_shingles", "component_id", "kept")
 
 
 def whitened_vectors(spark: SparkSession, root: str) -> DataFrame:
