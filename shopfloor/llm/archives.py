@@ -168,9 +168,9 @@ def normalise_archives(archives: DataFrame, folder: str) -> DataFrame:
     return materialise(one_per_task(archives, "archive").mapInPandas(rewrite, INDEX), "archives")
 
 
-def one_per_task(rows: DataFrame, key: str) -> DataFrame:
-    """Spread a short list of files over as many tasks as there are files, up to 10,000."""
-    return rows.repartition(max(1, min(rows.count(), 10_000)), key)
+def one_per_task(rows: DataFrame, *keys: str) -> DataFrame:
+    """Spread a short list of files, or parts of files, evenly over as many tasks, up to 10,000."""
+    return rows.repartitionByRange(max(1, min(rows.count(), 10_000)), *keys)
 
 
 def read_archives(index: DataFrame) -> DataFrame:
@@ -197,7 +197,7 @@ def read_archives(index: DataFrame) -> DataFrame:
                     rows.append((number_in(headers["warc-record-id"]), size, digest, headers["warc-type"], number_in(headers.get("warc-refers-to"))))
             yield pd.DataFrame(rows, columns=[c.split()[0] for c in RECORDS.split(", ")]).astype({"page_id": "Int64", "refers_to": "Int64"})
 
-    return one_per_task(materialise(spans.select("archive", "start", "end"), "archives"), "start").mapInPandas(read, RECORDS)
+    return one_per_task(materialise(spans.select("archive", "start", "end"), "archives"), "archive", "start").mapInPandas(read, RECORDS)
 
 
 def number_in(urn: str | None) -> int | None:
@@ -220,7 +220,8 @@ class Part:
 def archive_pages(pages: DataFrame, min_revisit: int = MIN_REVISIT) -> DataFrame:
     """Archive ``pages`` (page_id, url, html), normalise the files and read them back: one row per page.
 
-    The archives stay in the shared folder. An empty table gives an empty result.
+    The archives stay in the shared folder. Rows that repeat are archived as
+    often as they occur; a null page id counts as the smallest one. An empty table gives an empty result.
     """
     folder = run_dir(pages.sparkSession, "archives")
     whole_files = write_archives(pages, f"{folder}/streams", min_revisit)

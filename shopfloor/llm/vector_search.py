@@ -76,7 +76,7 @@ class QueryBlock:
         for at in range(0, len(live), 512):
             rows = live[at : at + 512]
             most = self.rotated[rows] @ leading.T + np.outer(self.rest[rows], rest)
-            open_queries = (most * (1 + 1e-9) + 1e-3 >= self.bound[rows, None]).any(axis=1)
+            open_queries = (most + np.abs(most) * 1e-9 + 1e-3 >= self.bound[rows, None]).any(axis=1)
             rows = rows[open_queries]
             if not len(rows):
                 continue

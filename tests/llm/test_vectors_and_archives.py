@@ -29,6 +29,20 @@ def test_top_k_equals_brute_force(spark):
     assert vector_search.top_k(table.limit(0), table.limit(0)).count() == 0
 
 
+def test_negative_scores_and_queries_from_elsewhere(spark):
+    """Thousands of equal vectors over several batches, all on the far side of the query."""
+    table = spark.range(1, 5001).selectExpr("id vec_id", "array(if(id % 5 = 0, 2d, 1d), 0.5d) embedding").coalesce(1)
+    asked = spark.createDataFrame([(9001, [-1.0, -1.0]), (9002, [1.0, 1.0])], "vec_id long, embedding array<double>")
+    found = sorted(map(tuple, vector_search.top_k(table, asked).collect()))
+    assert found == ([(9001, k, v, -256 * 384) for k, v in enumerate([1, 2, 3, 4, 6], 1)] + [(9002, k, 5 * k, 256 * 640) for k in range(1, 6)])
+
+
+def test_parts_with_equal_starts_go_to_different_tasks(spark):
+    parts = spark.createDataFrame([(f"archive-{k}", 0) for k in range(16)], "archive string, start long")
+    used = archives.one_per_task(parts, "archive", "start").selectExpr("spark_partition_id() task").distinct().count()
+    assert used == 16
+
+
 def test_pages_survive_the_archives(spark):
     long = "<p>é</p>\r\n\r\nWARC/1.1\r\n" * 100
     pages = [(1, "http://a.example/\r\nx", long), (2, "http://b.example", long), (3, None, long), (4, "u", "short"), (5, "u", "short"), (6, "u", None), (7, "u", ""), (8, "u", "x" * 3_000_000)]
