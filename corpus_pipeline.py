@@ -4,6 +4,11 @@ Each stage takes the session, the documents that its predecessor kept and the
 folder of the input tables. What it returns is written to the shared folder and
 read again as the next stage's documents, so a lost executor repeats one stage
 at most.
+
+Every stage takes a null text for an empty one, rows without an id or source,
+repeated rows and other columns of any name. Empty texts are judged like all
+others by the quality model; after it they stay, until the source mix, which has
+no use for documents without words. Without documents, every stage returns none.
 """
 
 from __future__ import annotations
@@ -40,9 +45,10 @@ def remove_boilerplate(spark: SparkSession, docs: DataFrame, sf_dir: str) -> Dat
 
 def keep_one_of_near_duplicates(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """One document of each group that shares 80% of its five-word shingles. Rows that repeat are one document."""
-    kept = near_duplicates.near_duplicates(docs).filter("kept").select(F.col("doc_id").alias("kept_id")).distinct()
-    chosen = carried(docs).join(materialise(kept, "pipeline"), F.col("doc_id").eqNullSafe(F.col("kept_id")), "left_semi")
-    return restored(chosen.withColumn("digest", F.xxhash64("text")).dropDuplicates(["doc_id", "digest"]), docs.columns)
+    kept = near_duplicates.near_duplicates(docs).filter("kept").select(F.col("doc_id").alias("kept_id"), "text_key").distinct()
+    rows = carried(docs).withColumn("digest", F.xxhash64("text"))
+    same = (F.col("digest") == F.col("text_key")) & F.col("doc_id").eqNullSafe(F.col("kept_id"))
+    return restored(rows.join(materialise(kept, "pipeline"), same, "left_semi").dropDuplicates(["doc_id", "digest"]), docs.columns)
 
 
 def mix_sources(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
