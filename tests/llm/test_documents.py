@@ -69,6 +69,27 @@ def test_near_duplicates_equal_brute_force(docs, empty, n):
     assert near_duplicates.near_duplicates(empty, n).count() == 0
 
 
+def test_rows_without_an_id_or_with_a_repeated_one_take_part_in_links(spark):
+    near = [BASE, f"{BASE} end", f"{BASE} stop", "quite another text", "quite another text"]
+    for ids, want in [((None, 7, 8, 1, 1), [7]), ((None, None, None, 1, 1), [None]), ((3, 3, 3, 1, 1), [3])]:
+        rows = near_duplicates.near_duplicates(spark.createDataFrame(list(zip(ids, near)), "doc_id long, text string"), 2).collect()
+        assert [r.component_id for r in rows if r.n_shingles > 2] == want * 3
+        assert [r.doc_id for r in rows if r.n_shingles > 2 and r.kept] == want
+        assert [r.kept for r in rows if r.n_shingles == 2] == [True, True]  # one row that repeats
+
+
+def test_repeated_rows_are_compared_once(spark):
+    rows = spark.range(2000).selectExpr("id % 2 doc_id", f"if(id % 2 = 0, '{BASE}', '{BASE} end') text")
+    docs = rows.selectExpr("doc_id id", "text")
+    sketches = near_duplicates.near_duplicates(rows, 2)
+    assert {(r.doc_id, r.component_id) for r in sketches.collect()} == {(0, 0), (1, 0)} and sketches.count() == 2000
+    keys = {r.text: r.k for r in docs.selectExpr("text", "xxhash64(text) k").distinct().collect()}
+    sets = near_duplicates.sketch_documents(rows, 2).select("set_key", "text_key").distinct().collect()
+    classes = spark.createDataFrame([(r.set_key, (int(r.text_key != keys[BASE]), r.text_key)) for r in sets], "set_key binary, first struct<id: long, text_key: long>")
+    pair = spark.createDataFrame([(sets[0].set_key, sets[1].set_key)], "a binary, b binary")
+    assert near_duplicates.confirm(pair, docs, classes, 2, 80).count() == 1
+
+
 def test_links_between_copies_that_miss_the_centre(spark):
     """Copies with growing numbers of changed words: neighbours link, the ends do not."""
     words = [f"w{k}" for k in range(200)]
@@ -190,6 +211,34 @@ def test_mix_meets_targets_and_reruns_agree(spark, docs, empty):
     assert source_mix.mix_sources(empty).count() == source_mix.mixed_documents(empty).count() == 0
 
 
+def plain_targets(sizes):
+    """Targets of sources ``sizes`` at weights 1, 2, 3: shared out again until no source gives over three times its size."""
+    weights = {s: k % 3 + 1 for k, s in enumerate(sorted(sizes, key=lambda s: (s is None, s or "")))}
+    fixed = {}
+    while True:
+        left, weight = sum(sizes.values()) - sum(fixed.values()), sum(w for s, w in weights.items() if s not in fixed)
+        share = {s: left * w / weight for s, w in weights.items() if s not in fixed}
+        over = {s: 3 * sizes[s] for s, t in share.items() if t > 3 * sizes[s]}
+        if not over:
+            return fixed | share
+        fixed |= over
+
+
+def test_targets_equal_a_plain_loop_and_the_budget_is_spent(spark):
+    counts = {"a": 900, "b": 3, "c": 40, "d": 0, "ä": 700, "e": 5, "f": 1, None: 60}
+    rows = [(k, " ".join(["w"] * (n // 3 + (k % 3 < n % 3))), s) for j, (s, n) in enumerate(counts.items()) for k in range(3 * j, 3 * j + 3)]
+    found = source_mix.mix_sources(spark.createDataFrame([*rows, (90, None, "d")], "doc_id long, text string, source string")).collect()
+    source, want = {k: s for k, _, s in rows} | {90: "d"}, plain_targets(counts)
+    taken = Counter()
+    for r in found:
+        assert r.target == pytest.approx(want[source[r.doc_id]]) and r.source_size == counts[source[r.doc_id]] and r.taken <= 3 * r["size"]
+        assert (r.finish is None) == (r.target == 0)
+        taken[source[r.doc_id]] += r.taken
+    assert all(abs(taken[s] - t) < 1 for s, t in want.items()) and sum(taken.values()) == sum(counts.values())
+    same = source_mix.mixed_documents(spark.createDataFrame([(1, "a b c d", "x")] * 4 + [(1, "e f", "x")], "doc_id long, text string, source string"))
+    assert sum(len(r.text.split()) for r in same.collect()) == 18
+
+
 def test_only_lines_on_many_sites_go(spark, docs, empty):
     body = "\n".join(f"own line {k}" for k in range(5))
     rows = [(k, f"{body} {k}\n  menu \n\nrare", f"site{k % 12}") for k in range(36)] + [(99, "menu", "z"), (100, None, "z"), (101, "menu\nx and more text than that", None)]
@@ -199,6 +248,8 @@ def test_only_lines_on_many_sites_go(spark, docs, empty):
     assert found[99] == "" and found[100] is None  # the row of a text that is nothing but a common line stays
     assert found[101] == "x and more text than that"
     assert found[200] == "seen by nine 0\nnine"
+    outer = spark.createDataFrame([(k, f"own {k}\n{' ' * (k % 3)}\t menu\t \r", f"site{k}") for k in range(12)], "doc_id long, text string, source string")
+    assert {r.text for r in line_dedup.remove_widespread_lines(outer).collect()} == {f"own {k}" for k in range(12)}
     same = line_dedup.remove_widespread_lines(docs)
     assert same.count() == docs.count() and same.columns[: len(docs.columns)] == docs.columns
     assert line_dedup.remove_widespread_lines(empty).count() == 0

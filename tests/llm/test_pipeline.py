@@ -37,3 +37,10 @@ def test_each_stage_takes_effect(spark, folder):
 def test_stages_take_empty_tables(spark, folder):
     docs = spark.read.parquet(f"{folder}/documents.parquet").limit(0)
     assert [stage(spark, docs, folder).count() for _, stage in pipeline.STAGES] == [0] * 5
+
+
+def test_one_of_near_copies_stays_whatever_their_ids(spark, folder):
+    texts = [PLAIN.format("a b c"), PLAIN.format("a b c") + " end", PLAIN.format("a b c") + " stop"]
+    for ids in [(None, None, None), (4, 4, 4), (None, 4, 5)]:
+        docs = spark.createDataFrame([(k, t, "s") for k, t in zip(ids, texts)] * 2, "doc_id long, text string, source string")
+        assert pipeline.keep_one_of_near_duplicates(spark, docs, folder).count() == 1
