@@ -10,6 +10,9 @@ where a round begins in the stream follows from the sums of the rounds before.
 
 The served tokens form one gapless stream that is cut every ``window`` tokens,
 so only the last window needs padding.
+
+Between the stages an id takes two bytes if the vocabulary allows; the pieces
+that are returned hold four-byte ids.
 """
 
 from __future__ import annotations
@@ -46,8 +49,8 @@ def turns(source: str | None, at: int, length: int, total: int, rounds: int, qua
     return pieces
 
 
-def encode_documents(docs: DataFrame, vocabulary: Vocabulary, end_id: int, id_column: str, text_column: str, source_column: str) -> DataFrame:
-    """Ids of every document with its end id, and where they stand among its task's tokens of the same source."""
+def encode_documents(docs: DataFrame, vocabulary: Vocabulary, end_id: int, kind: str, id_column: str, text_column: str, source_column: str) -> DataFrame:
+    """Ids of every document with its end id, as numbers of ``kind``, and where they stand among its task's tokens of the same source."""
 
     def encode(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         encoder, part, seen = vocabulary.encoder(), TaskContext.get().partitionId(), {}
@@ -55,7 +58,7 @@ def encode_documents(docs: DataFrame, vocabulary: Vocabulary, end_id: int, id_co
             for rows in (batch[at : at + 500] for at in range(0, len(batch), 500)):
                 out = []
                 for key, text, source in zip(rows["doc_id"], rows["text"], rows["source"]):
-                    ids = np.append(np.asarray(encoder([text or ""])[0], "<u4"), np.uint32(end_id))
+                    ids = np.append(np.asarray(encoder([text or ""])[0]), end_id).astype(kind)
                     out.append((key, source, part, seen.get(source, 0), len(ids), ids.tobytes()))
                     seen[source] = seen.get(source, 0) + len(ids)
                 yield pd.DataFrame(out, columns=["doc_id", "source", "part", "at", "n", "ids"]).astype({"doc_id": "Int64"})
@@ -75,7 +78,9 @@ def pack(docs: DataFrame, vocabulary: Vocabulary, window: int = WINDOW, quantum:
     source of their own. Rows that repeat are packed as often as they occur. An
     empty table gives an empty result.
     """
-    encoded = materialise(encode_documents(docs, vocabulary, end_id, id_column, text_column, source_column), "packing")
+    kind = "<u2" if max(vocabulary.largest_id(), end_id) < 1 << 16 else "<u4"
+    width = np.dtype(kind).itemsize
+    encoded = materialise(encode_documents(docs, vocabulary, end_id, kind, id_column, text_column, source_column), "packing")
     parts = materialise(encoded.groupBy("source", "part").agg(F.sum("n").alias("tokens")), "packing")
     rounds = max(1, -(-(parts.agg(F.sum("tokens")).first()[0] or 0) // window))
     queue = Window.partitionBy("source")
@@ -93,7 +98,7 @@ def pack(docs: DataFrame, vocabulary: Vocabulary, window: int = WINDOW, quantum:
     def cut(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         for batch in batches:
             for rows in (batch[at : at + 500] for at in range(0, len(batch), 500)):
-                out = [(key, source, n, turn, begin, begin - at, ids[4 * (begin - at) : 4 * (end - at)])
+                out = [(key, source, n, turn, begin, begin - at, ids[width * (begin - at) : width * (end - at)])
                        for key, source, at, n, total, ids in rows.itertuples(index=False, name=None)
                        for turn, begin, end in turns(source, at, n, total, rounds, quantum)]
                 yield pd.DataFrame(out, columns=["doc_id", "source", "doc_tokens", "turn", "begin", "start", "ids"]).astype({"doc_id": "Int64"})
@@ -112,12 +117,18 @@ def pack(docs: DataFrame, vocabulary: Vocabulary, window: int = WINDOW, quantum:
         cut, "doc_id long, source string, doc_tokens long, turn long, begin long, start long, ids binary")
     # Merged at every size: the turns grow with the documents, so no plan may count on broadcasting them.
     pieces = pieces.join(served.hint("merge"), (F.col("turn") == F.col("in_turn")) & F.col("source").eqNullSafe(F.col("of")))
-    pieces = pieces.withColumn("spot", F.col("begin") + F.col("shift")).withColumn("stop", F.col("spot") + F.floor(F.length("ids") / 4))
+    pieces = pieces.withColumn("spot", F.col("begin") + F.col("shift")).withColumn("stop", F.col("spot") + F.floor(F.length("ids") / width))
     pieces = pieces.withColumn("sequence_id", F.explode(F.sequence(F.floor(F.col("spot") / window), F.floor((F.col("stop") - 1) / window))))
     head = F.greatest(F.col("spot"), F.col("sequence_id") * window)
     length = (F.least(F.col("stop"), (F.col("sequence_id") + 1) * window) - head).cast("long")
     skipped = head - F.col("spot")
     pieces = pieces.select("doc_id", (F.col("start") + skipped).alias("start"), length.alias("length"), "doc_tokens", "sequence_id",
                            (head - F.col("sequence_id") * window).alias("offset"), "source",
-                           F.substring("ids", (4 * skipped + 1).cast("int"), (4 * length).cast("int")).alias("ids"))
-    return pieces.select("doc_id", "start", "length", F.crc32("ids").alias("ids_crc32"), "doc_tokens", "sequence_id", "offset", "source", "ids")
+                           F.substring("ids", (width * skipped + 1).cast("int"), (width * length).cast("int")).alias("ids"))
+
+    def widen(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+        for batch in batches:
+            ids = [np.frombuffer(i, kind).astype("<u4").tobytes() for i in batch["ids"]]
+            yield batch.assign(ids=ids, ids_crc32=[zlib.crc32(i) for i in ids]).astype({"doc_id": "Int64"})
+
+    return pieces.mapInPandas(widen, "doc_id long, start long, length long, ids_crc32 long, doc_tokens long, sequence_id long, offset long, source string, ids binary")

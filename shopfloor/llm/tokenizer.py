@@ -36,6 +36,16 @@ class Vocabulary:
         self.kind = os.path.splitext(path)[1]
         self.digest = hashlib.sha256(self.content).hexdigest()
 
+    def largest_id(self) -> int:
+        """The largest id that the encoder can give."""
+        if self.kind == ".model":
+            import sentencepiece
+
+            return sentencepiece.SentencePieceProcessor(model_proto=self.content).get_piece_size() - 1
+        from tokenizers import Tokenizer
+
+        return max(Tokenizer.from_str(self.content.decode()).get_vocab(with_added_tokens=True).values())
+
     def encoder(self) -> Callable[[list[str]], list[Sequence[int]]]:
         """A function from texts to their ids, without added begin, end or padding."""
         if self.kind == ".model":
