@@ -19,14 +19,6 @@ import numpy as np
 import pandas as pd
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
-from pyspark.sql.types import (
-    ArrayType,
-    DoubleType,
-    IntegerType,
-    LongType,
-    StructField,
-    StructType,
-)
 
 from shopfloor.functions.numeric import half_up
 from shopfloor.functions.ranking import first_k_per_group
@@ -131,94 +123,80 @@ def average_path(n: float) -> float:
     return 2.0 * (math.log(n - 1) + 0.5772156649015329) - 2.0 * (n - 1) / n
 
 
-TREE_SCHEMA = StructType([
-    StructField("factory_id", LongType()), StructField("tree", IntegerType()), StructField("psi", IntegerType()),
-    StructField("feature", ArrayType(IntegerType())), StructField("threshold", ArrayType(DoubleType())),
-    StructField("left", ArrayType(IntegerType())), StructField("right", ArrayType(IntegerType())),
-    StructField("size", ArrayType(IntegerType())),
-])
-
-
-def _grow(x: np.ndarray, rng: np.random.Generator, limit: int):
-    feature, threshold, left, right, size = [], [], [], [], []
-
-    def node(idx: np.ndarray, depth: int) -> int:
-        me = len(feature)
-        feature.append(-1)
-        threshold.append(0.0)
-        left.append(-1)
-        right.append(-1)
-        size.append(int(len(idx)))
-        if depth >= limit or len(idx) <= 1:
-            return me
-        sub = x[idx]
-        lo, hi = sub.min(axis=0), sub.max(axis=0)
-        usable = np.flatnonzero(hi > lo)
-        if len(usable) == 0:
-            return me
-        f = int(rng.choice(usable))
-        t = float(rng.uniform(lo[f], hi[f]))
-        mask = sub[:, f] < t
-        feature[me], threshold[me] = f, t
-        left[me] = node(idx[mask], depth + 1)
-        right[me] = node(idx[~mask], depth + 1)
-        return me
-
-    node(np.arange(len(x)), 0)
-    return feature, threshold, left, right, size
+# All trees of a factory in one table of nodes; node t is the root of tree t. ``left`` is the first of two
+# neighbouring children, ``length`` the path length of a row that ends in a leaf.
+FOREST_SCHEMA = """factory_id long, trees int, psi int, feature array<int>, threshold array<double>, left array<int>,
+                   length array<double>"""
+
+
+def grow_forest(x: np.ndarray, tree: np.ndarray, trees: int, limit: int, rng: np.random.Generator):
+    """Grow all trees of a forest together, level by level; row ``x[i]`` belongs to the sample of ``tree[i]``.
+
+    Every level draws a feature and a threshold for each node that still holds different rows, and moves
+    all rows to its children at once.
+    """
+    feature, threshold, left, length = ([] for _ in range(4))
+    first, count, node = 0, trees, np.asarray(tree)
+    for depth in range(limit + 1):
+        sizes = np.bincount(node - first, minlength=count)
+        order = np.argsort(node, kind="stable")
+        full = np.flatnonzero(sizes)
+        starts = np.concatenate([[0], np.cumsum(sizes[full])[:-1]]).astype(int)
+        low, high = np.zeros((count, x.shape[1])), np.zeros((count, x.shape[1]))
+        if len(full):
+            low[full], high[full] = np.minimum.reduceat(x[order], starts, axis=0), np.maximum.reduceat(x[order], starts, axis=0)
+        chosen = np.where(high > low, rng.random(low.shape), -1.0)
+        splits = (chosen.max(axis=1) >= 0) & (depth < limit)
+        by = np.where(splits, chosen.argmax(axis=1), 0)
+        at, rows = np.arange(count), node - first
+        cut = low[at, by] + rng.random(count) * (high[at, by] - low[at, by])
+        children = first + count + 2 * (np.cumsum(splits) - 1)
+        feature.append(np.where(splits, by, -1))
+        threshold.append(cut)
+        left.append(np.where(splits, children, -1))
+        length.append(depth + np.array([average_path(n) for n in range(sizes.max(initial=0) + 1)])[sizes])
+        going = splits[rows]
+        x, rows = x[going], rows[going]
+        node = children[rows] + (x[np.arange(len(x)), by[rows]] >= cut[rows])
+        first, count = first + count, 2 * int(splits.sum())
+        if not count:
+            break
+    return tuple(np.concatenate(c) for c in (feature, threshold, left, length))
+
+
+def path_lengths(x: np.ndarray, trees: int, feature: np.ndarray, threshold: np.ndarray, left: np.ndarray, length: np.ndarray) -> np.ndarray:
+    """Mean path length of every row over all trees."""
+    node = np.tile(np.arange(trees), (len(x), 1))
+    while True:
+        by = feature[node]
+        inner = by >= 0
+        if not inner.any():
+            return length[node].mean(axis=1)
+        right = np.take_along_axis(x, np.maximum(by, 0), axis=1) >= threshold[node]
+        node = np.where(inner, left[node] + right, node)
 
 
 def _grow_trees(key: tuple, pdf: pd.DataFrame) -> pd.DataFrame:
     """Grow every tree of one factory from its hash-drawn samples (about 1.5 * SAMPLE rows per tree)."""
-    factory_id = int(key[0])
-    cols = [f"z_{c}" for c in FEATURES]
-    out = []
-    for tree, rows in pdf.groupby("tree", sort=True):
-        rows = rows.sort_values(["_h", "id"]).head(SAMPLE)
-        x = rows[cols].to_numpy(dtype=float)
-        psi = len(x)
-        rng = np.random.default_rng([SEED, factory_id & 0x7FFFFFFF, int(tree)])
-        limit = int(math.ceil(math.log2(max(psi, 2))))
-        f, t, lft, rgt, size = _grow(x, rng, limit)
-        out.append({"factory_id": factory_id, "tree": int(tree), "psi": psi, "feature": f, "threshold": t,
-                    "left": lft, "right": rgt, "size": size})
-    return pd.DataFrame(out, columns=[f.name for f in TREE_SCHEMA.fields])
-
-
-def _path_lengths(x: np.ndarray, tree) -> np.ndarray:
-    feature, threshold, left, right, size = (np.asarray(t) for t in tree)
-    adjust = np.array([average_path(n) for n in size])
-    out = np.zeros(len(x))
-    node = np.zeros(len(x), dtype=int)
-    depth = np.zeros(len(x))
-    active = np.ones(len(x), dtype=bool)
-    while active.any():
-        f = feature[node]
-        leaf = f < 0
-        done = active & leaf
-        out[done] = depth[done] + adjust[node[done]]
-        active &= ~leaf
-        if not active.any():
-            break
-        go_left = x[np.arange(len(x)), np.where(active, f, 0)] < threshold[node]
-        node = np.where(active, np.where(go_left, left[node], right[node]), node)
-        depth = np.where(active, depth + 1, depth)
-    return out
+    rows = pdf.sort_values(["tree", "_h", "id"])
+    rows = rows[rows.groupby("tree").cumcount() < SAMPLE]
+    tree = pd.factorize(rows["tree"])[0]
+    trees, psi = int(tree.max()) + 1, int(np.bincount(tree).max())
+    limit = math.ceil(math.log2(max(psi, 2)))
+    rng = np.random.default_rng([SEED, int(key[0]) & 0x7FFFFFFF])
+    nodes = grow_forest(rows[[f"z_{c}" for c in FEATURES]].to_numpy(float), tree, trees, limit, rng)
+    return pd.DataFrame([(int(key[0]), trees, psi, *nodes)], columns=["factory_id", "trees", "psi", "feature", "threshold", "left", "length"])
 
 
-def _score_group(key: tuple, rows: pd.DataFrame, trees: pd.DataFrame) -> pd.DataFrame:
-    if rows.empty:
-        return pd.DataFrame({"id": pd.Series(dtype="int64"), "factory_id": pd.Series(dtype="int64"),
-                             "score": pd.Series(dtype="float64")})
+def _score_group(key: tuple, rows: pd.DataFrame, forest: pd.DataFrame) -> pd.DataFrame:
     x = rows[[f"z_{c}" for c in FEATURES]].to_numpy(dtype=float)
-    total = np.zeros(len(x))
-    psi = int(trees["psi"].iloc[0]) if len(trees) else SAMPLE
-    for tree in zip(trees["feature"], trees["threshold"], trees["left"], trees["right"], trees["size"]):
-        total += _path_lengths(x, tree)
-    mean = total / max(len(trees), 1)
-    score = -np.power(2.0, -mean / max(average_path(psi), 1e-12))
-    return pd.DataFrame({"id": rows["id"].astype("int64").to_numpy(),
-                         "factory_id": np.full(len(rows), int(key[0]), dtype="int64"), "score": score})
+    mean = np.empty(len(x))
+    if len(x):
+        f = forest.iloc[0]
+        for at in range(0, len(x), 2048):
+            mean[at : at + 2048] = path_lengths(x[at : at + 2048], int(f["trees"]), f["feature"], f["threshold"], f["left"], f["length"])
+        mean /= max(average_path(int(f["psi"])), 1e-12)
+    return pd.DataFrame({"id": rows["id"].astype("int64"), "factory_id": np.full(len(rows), int(key[0]), dtype="int64"), "score": -np.power(2.0, -mean)})
 
 
 def isolation_scores(window: DataFrame, trees: int = TREES, seed: int = SEED) -> DataFrame:
@@ -237,7 +215,7 @@ def isolation_scores(window: DataFrame, trees: int = TREES, seed: int = SEED) ->
     # Python stages get an explicit partition count: adaptive execution would otherwise merge the small
     # shuffle ahead of them into one or two tasks and run every factory's trees serially.
     parts = max(2 * window.sparkSession.sparkContext.defaultParallelism, 2)
-    forest = sample.repartition(parts, "factory_id").groupBy("factory_id").applyInPandas(_grow_trees, TREE_SCHEMA)
+    forest = sample.repartition(parts, "factory_id").groupBy("factory_id").applyInPandas(_grow_trees, FOREST_SCHEMA)
     salts = F.greatest(F.lit(1), F.ceil(F.col("_n") / ROWS_PER_TASK)).cast("int")
     rows = z.withColumn("_salt", F.pmod(F.xxhash64(F.col("id")), salts.cast("long")).cast("int"))
     per_factory = z.select("factory_id", salts.alias("_salts")).distinct()

@@ -667,3 +667,42 @@ def daily_long_form(runs: DataFrame, defects: DataFrame, codes: DataFrame) -> Da
         F.col("t.total_defective").cast("double").alias("value"))
     cols = ["factory_id", "period", "section", "metric", "value"]
     return summary.select(*cols).unionByName(top.select(*cols))
+
+
+# Days of defects, besides the day itself, behind a day's totals and behind its machine risk.
+HISTORY_DAYS = 30
+HISTORY_RISK_DAYS = 7
+NO_MACHINE_RISK = 0.15
+
+
+def kpi_history(defects: DataFrame, machines: DataFrame, start, end, unit_cost: float = 50.0) -> DataFrame:
+    """One KPI row per factory of ``machines`` and day from ``start`` to ``end``, over the defects up to that day.
+
+    ``defects`` hold each live defect once. They are added up once, by machine
+    and day; the sliding sums run over these and a full calendar, so days
+    without defects have a row too.
+    """
+    d = defects.filter(in_range("defect_date", days_before(start, max(HISTORY_DAYS, HISTORY_RISK_DAYS)), end) & F.col("factory_id").isNotNull())
+    daily = d.groupBy("factory_id", "machine_id", F.col("defect_date").alias("day")).agg(
+        _sum0("quantity_defective").alias("defective"), _sum0("quantity_produced").alias("produced"), F.count(F.lit(1)).alias("records"))
+    days = F.explode(F.sequence(F.lit(start).cast("date"), F.lit(end).cast("date"))).alias("day")
+
+    def sliding(rows: DataFrame, calendar: DataFrame, key: list[str], back: int) -> DataFrame:
+        """Sums over each calendar day and the ``back`` days before it."""
+        window = Window.partitionBy(*key).orderBy(F.unix_date("day")).rangeBetween(-back, 0)
+        sums = ["defective", "produced", "records"]
+        both = calendar.select(*key, "day", *(F.lit(0).cast("long").alias(c) for c in sums), F.lit(True).alias("wanted"))
+        both = both.unionByName(rows.groupBy(*key, "day").agg(*(F.sum(c).alias(c) for c in sums)).withColumn("wanted", F.lit(False)))
+        return both.select(*key, "day", "wanted", *(F.sum(c).over(window).alias(c) for c in sums)).filter("wanted").drop("wanted")
+
+    totals = sliding(daily, _factories(machines).select("factory_id", days), ["factory_id"], HISTORY_DAYS)
+    active = live(machines).filter(F.col("factory_id").isNotNull()).select("factory_id", F.col("id").alias("machine_id"))
+    risky = daily.join(active, ["factory_id", "machine_id"], "left_semi")
+    risk = sliding(risky, active.select("*", days), ["factory_id", "machine_id"], HISTORY_RISK_DAYS)
+    rate = F.when(F.col("produced") > 0, F.col("defective") / F.col("produced")).otherwise(0.0)
+    risk = risk.groupBy("factory_id", "day").agg(F.avg(F.least(F.lit(0.99), 5 * rate + 0.02 * F.col("records"))).alias("risk"))
+    good = ratio_half_up(F.col("produced") - F.col("defective"), "produced", 2, 100, 100.0)
+    return totals.join(risk, ["factory_id", "day"], "left").select(
+        "factory_id", F.col("day").alias("kpi_date"), F.col("defective").alias("total_defective"), F.col("produced").alias("total_produced"),
+        ratio_half_up("defective", "produced", 2, 1_000_000).alias("ppm"), F.greatest(F.lit(0.0), good).alias("first_pass_yield"),
+        half_up(F.lit(unit_cost) * F.col("defective"), 2).alias("copq"), F.coalesce("risk", F.lit(NO_MACHINE_RISK)).alias("risk_index"))

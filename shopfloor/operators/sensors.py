@@ -120,3 +120,35 @@ def sensor_series(readings: DataFrame, as_of="2024-04-01 00:00:00", hours: float
         "factory_id", "device_id", "metric_name", (F.col("_rn") - 1).cast("int").alias("position"), "id",
         "recorded_at", "metric_value", "quality_flag",
     )
+
+
+HOUR_KEY = ["factory_id", "device_id", "metric_name", "hour"]
+
+
+def hourly_parts(readings: DataFrame) -> DataFrame:
+    """Sums per device, metric and hour that can be added to those of other readings, however they are divided.
+
+    The sum is a decimal, so the mean does not depend on the order of adding.
+    ``readings`` hold each id once.
+    """
+    r = readings.filter(F.col("factory_id").isNotNull() & F.col("device_id").isNotNull())
+    return r.groupBy("factory_id", "device_id", "metric_name", F.date_trunc("hour", "recorded_at").cast("timestamp_ntz").alias("hour")).agg(
+        F.count(F.lit(1)).alias("readings"), F.count_if(F.col("quality_flag").eqNullSafe("good")).alias("good"),
+        F.sum(F.col("metric_value").cast("decimal(38,6)")).alias("total"), F.min("metric_value").alias("min_value"),
+        F.max("metric_value").alias("max_value"), F.max(F.struct("recorded_at", "id", "metric_value")).alias("last"),
+    )
+
+
+def merge_hours(parts: DataFrame) -> DataFrame:
+    """The hourly history from parts of any number of batches."""
+    sums = parts.groupBy(*HOUR_KEY).agg(
+        F.sum("readings").alias("readings"), F.sum("good").alias("good"), F.sum("total").alias("total"),
+        F.min("min_value").alias("min_value"), F.max("max_value").alias("max_value"), F.max("last")["metric_value"].alias("last_value"),
+    )
+    mean = F.col("total").cast("double") / F.col("readings")
+    return sums.select(*HOUR_KEY, "readings", "good", mean.alias("mean_value"), "min_value", "max_value", "last_value")
+
+
+def hourly_history(readings: DataFrame) -> DataFrame:
+    """Readings, good ones, mean, bounds and last value per device, metric and hour; every id counts once."""
+    return merge_hours(hourly_parts(once_per_id(readings)))

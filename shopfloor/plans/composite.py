@@ -44,10 +44,10 @@ def composite_kpis_job(spark: SparkSession, root: str, as_of="2024-03-31", days:
     risk = rel.machine_risk_scores(t.defect_records, t.machines, as_of).groupBy("factory_id").agg(
         F.avg("probability").alias("_risk")
     )
-    # Alerts created in the window come from run dates back to one day before it; de-duplicating the
-    # earliest of those needs the run date before it as well.
-    alerts = streams.daily_anomaly_scan_job(spark, root, as_of=as_of, days=days + 2)
-    since = F.lit(dt.datetime(end.year, end.month, end.day) - dt.timedelta(days=days - 1)).cast("timestamp_ntz")
+    # An alert is created on the day after its run date. A defect may have been alerted one run date
+    # before the first that counts, so that one is scanned as well.
+    alerts = streams.daily_anomaly_scan_job(spark, root, as_of=as_of, days=days + 3)
+    since = F.lit(dt.datetime(end.year, end.month, end.day) - dt.timedelta(days=days)).cast("timestamp_ntz")
     alert_count = alerts.filter(F.col("created_at") >= since).groupBy("factory_id").agg(
         F.count(F.lit(1)).alias("alert_count")
     )

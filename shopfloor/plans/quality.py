@@ -10,10 +10,11 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 
 from shopfloor.operators import quality as q
+from shopfloor.operators import records
 from shopfloor.plans.sqlparts import LIVE_DEFECTS, LIVE_DEFECTS_ANY, MACHINE_FACTORIES, rhu
 from shopfloor.session import run_dir
-from shopfloor.sources.tables import Tables
-from shopfloor.sources.writers import write_table
+from shopfloor.sources.tables import Tables, in_range, live
+from shopfloor.sources.writers import append_new, replace_partitions, write_table
 
 
 def ppm_job(spark: SparkSession, root: str, start=None, end=None) -> DataFrame:
@@ -141,6 +142,25 @@ SELECT f.factory_id, coalesce(d.td, 0)::BIGINT AS total_defective, coalesce(d.tp
 FROM f LEFT JOIN d USING (factory_id)
 """
 
+def quality_kpi_history_job(spark: SparkSession, root: str, out: str | None = None, start="2024-01-01", end="2024-03-31") -> DataFrame:
+    """Bring the KPI table of all factories up to date for the days from ``start`` to ``end`` and return it.
+
+    Edit requests are applied to the defects first. Those that then break a rule
+    go to ``{out}/quarantine`` with their reasons, each once; the others make up
+    the snapshots in ``{out}/kpis``. Days that the table has already are replaced,
+    and all other days stay.
+    """
+    t = Tables(spark, root)
+    base = out or run_dir(spark, "kpi_history")
+    recent = t.defect_records.filter(in_range("defect_date", q.days_before(start, q.HISTORY_DAYS), end))
+    checked = records.validate_defects(records.apply_defect_edits(recent, t.defect_edits), t.machines, t.defect_codes)
+    checked = write_table(checked, f"{run_dir(spark, 'kpi_history')}/checked", partition_by=["accepted"])
+    append_new(checked.filter("NOT accepted").drop("accepted"), f"{base}/quarantine", "id")
+    replace_partitions(q.kpi_history(live(checked.filter("accepted")), t.machines, start, end), f"{base}/kpis", "kpi_date")
+    columns = ["factory_id", "kpi_date", "total_defective", "total_produced", "ppm", "first_pass_yield", "copq", "risk_index"]
+    return spark.read.parquet(f"{base}/kpis").select(*columns)
+
+
 PPM_SQL = f"""
 SELECT factory_id, total_defective, total_produced,
        {rhu('total_defective', 'total_produced', 2, 1000000)} AS ppm
@@ -408,3 +428,22 @@ SELECT factory_id, coalesce(severity, 'unknown') AS severity, count(*)::BIGINT A
        count(*) FILTER (WHERE age >= 31)::BIGINT AS age_over_30
 FROM d GROUP BY ALL
 """
+
+# The KPI rows of all days, each from a range join of its own; kept_defects holds the accepted live defects after all edits.
+KPI_HISTORY_SQL = f"""
+WITH days AS (SELECT d::DATE AS kpi_date FROM generate_series(DATE '2024-01-01', DATE '2024-03-31', INTERVAL 1 DAY) g(d)),
+t AS (SELECT f.factory_id, y.kpi_date, coalesce(sum(k.quantity_defective), 0)::BIGINT AS total_defective,
+             coalesce(sum(k.quantity_produced), 0)::BIGINT AS total_produced
+      FROM {MACHINE_FACTORIES} f CROSS JOIN days y LEFT JOIN kept_defects k
+        ON k.factory_id = f.factory_id AND k.defect_date BETWEEN y.kpi_date - 30 AND y.kpi_date GROUP BY ALL),
+m AS (SELECT m.factory_id, m.id, y.kpi_date, coalesce(sum(k.quantity_defective), 0)::DOUBLE AS d,
+             coalesce(sum(k.quantity_produced), 0)::DOUBLE AS p, count(k.id) AS r
+      FROM machines m CROSS JOIN days y LEFT JOIN kept_defects k
+        ON k.factory_id = m.factory_id AND k.machine_id = m.id AND k.defect_date BETWEEN y.kpi_date - 7 AND y.kpi_date
+      WHERE m.deleted_at IS NULL AND m.factory_id IS NOT NULL GROUP BY ALL),
+r AS (SELECT factory_id, kpi_date, avg(least(0.99, CASE WHEN p > 0 THEN 5 * d / p ELSE 0 END + 0.02 * r)) AS risk FROM m GROUP BY ALL)
+SELECT t.*, {rhu('total_defective', 'total_produced', 2, 1000000)} AS ppm,
+       greatest(0, {rhu('total_produced - total_defective', 'total_produced', 2, 100, '100.0')}) AS first_pass_yield,
+       round(50.0 * total_defective, 2)::DOUBLE AS copq, coalesce(risk, 0.15) AS risk_index
+FROM t LEFT JOIN r USING (factory_id, kpi_date)
+"""

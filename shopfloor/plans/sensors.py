@@ -370,3 +370,11 @@ SELECT e.factory_id, e.rank::INTEGER AS rank, e.id AS event_id, e.machine_id, m.
        m.name AS machine_name, e.event_type, e.started_at, e.ended_at, e.duration_hours, e.technician_id, e.cost
 FROM e LEFT JOIN machines m ON m.id = e.machine_id WHERE e.rank <= 50
 """
+
+HOURLY_HISTORY_SQL = """
+SELECT factory_id, device_id, metric_name, date_trunc('hour', recorded_at)::TIMESTAMP AS hour, count(*) AS readings,
+       count(*) FILTER (WHERE quality_flag = 'good') AS good, sum(metric_value)::DOUBLE / count(*) AS mean_value,
+       min(metric_value) AS min_value, max(metric_value) AS max_value,
+       arg_max(metric_value, (recorded_at, id)) AS last_value
+FROM (SELECT DISTINCT * FROM sensor_data) WHERE factory_id IS NOT NULL AND device_id IS NOT NULL GROUP BY ALL
+"""

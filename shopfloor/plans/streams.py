@@ -42,6 +42,13 @@ def stream_sensor_status_job(spark: SparkSession, root: str, out: str | None = N
     return spark.read.parquet(f"{base}/status")
 
 
+def stream_sensor_rollup_job(spark: SparkSession, root: str, out: str | None = None, files_per_trigger: int | None = None) -> DataFrame:
+    """Bring the hourly history of all sensors up to date with what has arrived and return it."""
+    base = _folder(spark, out, "sensor_rollup")
+    jobs.stream_sensor_rollup(spark, root, base, f"{base}/_checkpoint", files_per_trigger)
+    return spark.read.parquet(f"{base}/hourly").drop("day")
+
+
 def risk_scorer(spark: SparkSession, root: str):
     """A function scoring a batch of defect rows with each factory's current model."""
     t = Tables(spark, root)

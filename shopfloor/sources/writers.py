@@ -8,6 +8,7 @@ instead of recomputing the whole plan.
 from __future__ import annotations
 
 from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
 
 from shopfloor.session import path_exists
 
@@ -54,3 +55,8 @@ def append_new(df: DataFrame, path: str, key: str) -> DataFrame:
         stored = df.sparkSession.read.parquet(path).select(key).distinct()
         df = df.join(stored, key, "left_anti").select(*df.columns)
     return write_table(df, path, mode="append")
+
+
+def replace_partitions(df: DataFrame, path: str, by: str) -> None:
+    """Write ``df`` to the table at ``path``; only the partitions of ``by`` that ``df`` holds are replaced."""
+    df.repartition(F.col(by)).write.mode("overwrite").option("partitionOverwriteMode", "dynamic").partitionBy(by).parquet(path)

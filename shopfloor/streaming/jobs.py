@@ -19,8 +19,9 @@ from pyspark.sql import functions as F
 from shopfloor.operators import sensors
 from shopfloor.operators.ml import anomaly
 from shopfloor.sources import ingest
-from shopfloor.session import is_directory, materialise, path_exists
+from shopfloor.session import is_directory, path_exists
 from shopfloor.sources.schemas import SCHEMAS
+from shopfloor.sources.writers import append_new, replace_partitions
 
 
 def table_stream(spark: SparkSession, root: str, name: str, files_per_trigger: int | None = None) -> DataFrame:
@@ -125,6 +126,44 @@ def stream_sensor_status(spark: SparkSession, root: str, devices: DataFrame, mac
     return _run(newest.writeStream.outputMode("complete").foreachBatch(publish), checkpoint, available_now)
 
 
+# --------------------------------------------------------------------------- hourly history
+
+
+def stream_sensor_rollup(spark: SparkSession, root: str, out: str, checkpoint: str, files_per_trigger: int | None = None,
+                         available_now: bool = True):
+    """Keep the hourly history of all sensors in ``{out}/hourly``, partitioned by day.
+
+    Every batch stores the ids that it saw first and their hourly sums in
+    folders of its own, by day. Copies of a reading carry the same time, so ids
+    are looked up among those of the same days only. The batch then merges the
+    sums of the days that it touched and replaces these days in the history; a
+    late reading rewrites no other day. A batch that runs again replaces its own
+    ids and sums, so nothing counts twice.
+    """
+    readings = table_stream(spark, root, "sensor_data", files_per_trigger)
+    ids, sums, hourly = f"{out}/ids", f"{out}/sums", f"{out}/hourly"
+
+    def handle(batch: DataFrame, batch_id: int) -> None:
+        session = batch.sparkSession
+        usable = batch.filter(F.col("factory_id").isNotNull() & F.col("device_id").isNotNull())
+        fresh = sensors.once_per_id(usable).withColumn("day", F.to_date("recorded_at"))
+        days = [r["day"] for r in usable.select(F.to_date("recorded_at").alias("day")).distinct().collect()]
+        if path_exists(session, ids):
+            known = session.read.schema("id long, batch_id long, day date").parquet(ids)
+            known = known.filter((F.col("batch_id") != batch_id) & F.col("day").isin(days)).select("id", "day")
+            fresh = fresh.join(known, ["id", "day"], "left_anti")
+        fresh = fresh.persist()
+        fresh.select("id", "day").write.mode("overwrite").partitionBy("day").parquet(f"{ids}/batch_id={batch_id}")
+        parts = sensors.hourly_parts(fresh).withColumn("day", F.to_date("hour"))
+        parts.repartition("day").write.mode("overwrite").partitionBy("day").parquet(f"{sums}/batch_id={batch_id}")
+        if days:
+            touched = session.read.schema(parts.schema).parquet(sums).filter(F.col("day").isin(days))
+            replace_partitions(sensors.merge_hours(touched).withColumn("day", F.to_date("hour")), hourly, "day")
+        fresh.unpersist()
+
+    return _run(readings.writeStream.foreachBatch(handle), checkpoint, available_now)
+
+
 # --------------------------------------------------------------------------- risk events
 
 
@@ -167,9 +206,9 @@ def scan_days(spark: SparkSession, landing: DataFrame, runs: DataFrame, machines
 
     All run dates are scored in one pass: each (factory, run date) window is
     its own group, keyed ``factory_id * SCAN_KEY_STRIDE + day number``. A defect
-    flagged on several run dates is alerted on the first. Each run date's
-    alerts are written to their own folder with overwrite, so rerunning a day
-    stores the same rows again instead of adding to them.
+    flagged on several run dates is alerted on the first. Stored alerts stay as
+    they are: a scan only adds alerts for defects that have none, so rerunning a
+    day, or scanning it again after late rows, neither repeats nor loses any.
     """
     days = sorted({d if isinstance(d, dt.date) else dt.date.fromisoformat(str(d)) for d in run_dates})
     epoch = dt.date(1970, 1, 1)
@@ -193,12 +232,4 @@ def scan_days(spark: SparkSession, landing: DataFrame, runs: DataFrame, machines
         F.to_timestamp(F.date_add("a.run_date", 1)).cast("timestamp_ntz").alias("created_at"),
         F.lit(False).alias("acknowledged"), F.col("a.run_date").alias("run_date"),
     )
-    if path_exists(spark, alerts_path):
-        earlier = spark.read.parquet(alerts_path).filter(~F.col("run_date").isin(days))
-        new = new.join(earlier.select("defect_id"), "defect_id", "left_anti")
-    staged = materialise(new, "anomaly_scan")
-    for day in days:
-        staged.filter(F.col("run_date") == F.lit(day)).drop("run_date").write.mode("overwrite").parquet(
-            f"{alerts_path}/run_date={day.isoformat()}"
-        )
-    return spark.read.parquet(alerts_path)
+    return append_new(new, alerts_path, "defect_id")

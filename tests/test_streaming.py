@@ -107,3 +107,80 @@ def test_latest_reading_per_metric_is_the_newest_of_each_metric(spark, root):
         same = readings[(readings.device_id == r.device_id) & (readings.metric_name == r.metric_name)
                         & (readings.factory_id == r.factory_id)]
         assert r.recorded_at == same.recorded_at.max()
+
+
+def test_hourly_history_equals_batch_for_any_order_and_cut(spark, root, stream_root):
+    from shopfloor.plans import streams
+    from shopfloor.plans.sensors import HOURLY_HISTORY_SQL
+    from tests.compare import assert_same
+
+    assert assert_same(sensors.hourly_history(Tables(spark, root).sensor_data), root, HOURLY_HISTORY_SQL) > 0
+    # Readings arrive in order of their value, so every hour is touched by many batches, and one file comes twice.
+    staged = _split_copy(root, "sensor_data", stream_root, 4, [("metric_value", "ascending")])
+    twice = os.path.join(stream_root, "again.parquet.staged")
+    pq.write_table(pq.read_table(staged[1][0]), twice)
+    out = os.path.join(stream_root, "out")
+    _arrive(staged[:3])
+    streams.stream_sensor_rollup_job(spark, stream_root, out, files_per_trigger=1)
+    _arrive([*staged[3:], (twice, os.path.join(stream_root, "sensor_data.parquet", "again.parquet"))])
+    got = streams.stream_sensor_rollup_job(spark, stream_root, out, files_per_trigger=2)
+    assert_same(got, root, HOURLY_HISTORY_SQL)
+
+
+def test_a_late_reading_rewrites_its_day_only_and_a_repeated_batch_adds_nothing(spark, stream_root):
+    import datetime as dt
+    from decimal import Decimal as D
+
+    from shopfloor.plans import streams
+
+    schema = "id long, factory_id long, device_id long, metric_name string, metric_value decimal(18,6), unit string, quality_flag string, recorded_at timestamp_ntz"
+    at = lambda day, minute: dt.datetime(2024, 1, day, 5, minute)
+    first = [(1, 1, 1, "t", D(2), "", "good", at(1, 0)), (2, 1, 1, "t", D(4), "", None, at(2, 0)), (3, None, 1, "t", D(4), "", "good", at(2, 0))]
+    late = [(4, 1, 1, "t", D(9), "", "Good", at(1, 1)), (1, 1, 1, "t", D(2), "", "good", at(1, 0))]
+    folder, out = f"{stream_root}/sensor_data.parquet", f"{stream_root}/out"
+    read = lambda: {(r.hour.day, r.readings, r.good, r.mean_value, int(r.last_value)) for r in streams.stream_sensor_rollup_job(spark, stream_root, out).collect()}
+    spark.createDataFrame(first, schema).coalesce(1).write.parquet(folder)
+    assert read() == {(1, 1, 1, 2.0, 2), (2, 1, 0, 4.0, 4)}
+    before = {f: os.path.getmtime(f"{out}/hourly/day=2024-01-02/{f}") for f in os.listdir(f"{out}/hourly/day=2024-01-02")}
+    spark.createDataFrame(late, schema).coalesce(1).write.mode("append").parquet(folder)
+    want = {(1, 2, 1, 5.5, 9), (2, 1, 0, 4.0, 4)}
+    assert read() == want
+    assert before == {f: os.path.getmtime(f"{out}/hourly/day=2024-01-02/{f}") for f in before}
+    # As after a crash between writing and committing: the last batch runs again.
+    for name in ("1", ".1.crc"):
+        os.replace(f"{out}/_checkpoint/commits/{name}", f"{stream_root}/{name}")
+    assert read() == want
+
+
+def test_a_later_scan_of_the_same_day_keeps_stored_alerts(spark, root, stream_root):
+    import datetime as dt
+
+    from pyspark.sql import functions as F
+
+    t, alerts, day = Tables(spark, root), f"{stream_root}/alerts", dt.date(2024, 3, 30)
+
+    def scan(part):
+        flag = lambda windows: windows.select("id", "factory_id", F.lit(-0.5).alias("score"), (F.col("id") % 2 == part).alias("is_anomaly"))
+        rows = jobs.scan_days(spark, t.defect_records, t.production_records, t.machines, [day], alerts, flag).collect()
+        return {r.defect_id: r for r in rows if len(rows) == len({x.defect_id for x in rows})}
+
+    first = scan(0)
+    assert first and all(k % 2 == 0 for k in first)
+    second = scan(1)  # as if the model had changed its mind after a late row
+    assert first.items() <= second.items() and any(k % 2 for k in second)
+    assert scan(0) == second
+
+
+def test_alerts_count_from_the_first_day_of_the_window(spark, root, monkeypatch):
+    """One made-up alert at each end of the window."""
+    import datetime as dt
+
+    from shopfloor.plans import composite
+
+    at = [dt.datetime(2024, 3, 1), dt.datetime(2024, 2, 29, 23, 59), dt.datetime(2024, 4, 1)]
+    alerts = spark.createDataFrame([(k, 1, t) for k, t in enumerate(at)], "defect_id long, factory_id long, created_at timestamp_ntz")
+    asked = {}
+    monkeypatch.setattr(composite.streams, "daily_anomaly_scan_job", lambda *a, **k: asked.update(k) or alerts)
+    monkeypatch.setattr(composite.ml, "ensure_models", lambda *a: spark.createDataFrame([], "factory_id long, accuracy double, is_current boolean"))
+    counts = {r.factory_id: r.alert_count for r in composite.composite_kpis_job(spark, root).collect()}
+    assert counts[1] == 2 and sum(counts.values()) == 2 and asked["days"] == 33
