@@ -22,6 +22,7 @@ from pyspark.sql import functions as F
 
 from shopfloor.functions.numeric import half_up
 from shopfloor.functions.ranking import first_k_per_group
+from shopfloor.operators.ml.trees import mean_over_trees
 from shopfloor.operators.quality import days_before
 from shopfloor.session import materialise
 from shopfloor.sources.tables import live_defects
@@ -123,8 +124,7 @@ def average_path(n: float) -> float:
     return 2.0 * (math.log(n - 1) + 0.5772156649015329) - 2.0 * (n - 1) / n
 
 
-# All trees of a factory in one table of nodes; node t is the root of tree t. ``left`` is the first of two
-# neighbouring children, ``length`` the path length of a row that ends in a leaf.
+# A forest as in ``trees``; ``length`` is the path length of a row that ends in a leaf.
 FOREST_SCHEMA = """factory_id long, trees int, psi int, feature array<int>, threshold array<double>, left array<int>,
                    length array<double>"""
 
@@ -164,18 +164,6 @@ def grow_forest(x: np.ndarray, tree: np.ndarray, trees: int, limit: int, rng: np
     return tuple(np.concatenate(c) for c in (feature, threshold, left, length))
 
 
-def path_lengths(x: np.ndarray, trees: int, feature: np.ndarray, threshold: np.ndarray, left: np.ndarray, length: np.ndarray) -> np.ndarray:
-    """Mean path length of every row over all trees."""
-    node = np.tile(np.arange(trees), (len(x), 1))
-    while True:
-        by = feature[node]
-        inner = by >= 0
-        if not inner.any():
-            return length[node].mean(axis=1)
-        right = np.take_along_axis(x, np.maximum(by, 0), axis=1) >= threshold[node]
-        node = np.where(inner, left[node] + right, node)
-
-
 def _grow_trees(key: tuple, pdf: pd.DataFrame) -> pd.DataFrame:
     """Grow every tree of one factory from its hash-drawn samples (about 1.5 * SAMPLE rows per tree)."""
     rows = pdf.sort_values(["tree", "_h", "id"])
@@ -193,9 +181,7 @@ def _score_group(key: tuple, rows: pd.DataFrame, forest: pd.DataFrame) -> pd.Dat
     mean = np.empty(len(x))
     if len(x):
         f = forest.iloc[0]
-        for at in range(0, len(x), 2048):
-            mean[at : at + 2048] = path_lengths(x[at : at + 2048], int(f["trees"]), f["feature"], f["threshold"], f["left"], f["length"])
-        mean /= max(average_path(int(f["psi"])), 1e-12)
+        mean = mean_over_trees(x, int(f["trees"]), f["feature"], f["threshold"], f["left"], f["length"]) / max(average_path(int(f["psi"])), 1e-12)
     return pd.DataFrame({"id": rows["id"].astype("int64"), "factory_id": np.full(len(rows), int(key[0]), dtype="int64"), "score": -np.power(2.0, -mean)})
 
 

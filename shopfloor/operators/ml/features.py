@@ -83,8 +83,7 @@ def encode(features: DataFrame, dictionary: DataFrame, columns=CATEGORICAL) -> D
     """Replace each categorical value by its code; values not in the dictionary take the code of ``unknown``.
 
     The dictionaries travel as one row per factory (a map from column to a map
-    from value to code), joined once; their size is bounded by the distinct
-    category values per factory, not by the number of rows scored.
+    from value to code), joined once. Spark broadcasts them if they are small.
     """
     per_column = dictionary.groupBy("factory_id", "column_name").agg(
         F.map_from_entries(F.collect_list(F.struct("value", "code"))).alias("_codes")
@@ -92,7 +91,7 @@ def encode(features: DataFrame, dictionary: DataFrame, columns=CATEGORICAL) -> D
     per_factory = per_column.groupBy("factory_id").agg(
         F.map_from_entries(F.collect_list(F.struct("column_name", "_codes"))).alias("_dict")
     )
-    out = features.join(F.broadcast(per_factory), "factory_id", "left")
+    out = features.join(per_factory, "factory_id", "left")
     for c in columns:
         codes = F.element_at(F.col("_dict"), F.lit(c))
         out = out.withColumn(

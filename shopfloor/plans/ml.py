@@ -3,8 +3,8 @@ anomaly detection and clustering, over a folder of factory tables.
 
 Trained models live under ``{shared}/models/{key}``, where ``key`` names the
 input folder: a registry table (one appended row per trained model; the
-newest per factory is current), the fold forests and isotonic maps, and the
-category dictionaries each model was fitted with.
+newest per factory is current), and per run the forests and isotonic maps of
+all factories and the category dictionaries that they were fitted with.
 """
 
 from __future__ import annotations
@@ -65,8 +65,7 @@ def _registry(spark: SparkSession, root: str) -> DataFrame:
     return current
 
 
-def train_defect_models_job(spark: SparkSession, root: str, threads: int = 4,
-                            trained_at: dt.datetime | None = None) -> DataFrame:
+def train_defect_models_job(spark: SparkSession, root: str, trained_at: dt.datetime | None = None) -> DataFrame:
     """Train, calibrate, evaluate and register one classifier per factory; one status row per factory."""
     t = Tables(spark, root)
     base = model_dir(spark, root)
@@ -78,8 +77,7 @@ def train_defect_models_job(spark: SparkSession, root: str, threads: int = 4,
     dictionary = write_table(features.encode_categories(feats), f"{base}/{version}/dictionary",
                              partition_by=["factory_id"])
     split = features.stratified_split(feats)
-    results = classifier.train_models(spark, feats, dictionary, split, t.machines, base, threads,
-                                      trained_at=stamp)
+    results = classifier.train_models(spark, feats, dictionary, split, t.machines, base, trained_at=stamp)
     results = results.withColumn("dictionary_path", F.lit(f"{base}/{version}/dictionary"))
     write_table(results, f"{base}/registry", mode="append")
     for row in results.filter("status = 'failed'").select("factory_id", "error").collect():
@@ -107,9 +105,7 @@ def model_versions_job(spark: SparkSession, root: str) -> DataFrame:
 
 def feature_importance_job(spark: SparkSession, root: str) -> DataFrame:
     """Ranked importances of each factory's current model and its top factor."""
-    rows = classifier.feature_importance(ensure_models(spark, root))
-    schema = "factory_id bigint, feature string, importance double"
-    imp = spark.createDataFrame(rows, schema)
+    imp = classifier.feature_importance(ensure_models(spark, root))
     w = Window.partitionBy("factory_id").orderBy(F.desc("importance"), "feature")
     imp = imp.withColumn("rank", F.row_number().over(w).cast("int"))
     return imp.withColumn("is_top", F.col("rank") == 1)
@@ -129,7 +125,6 @@ def score_defect_risk_job(spark: SparkSession, root: str, out: str | None = None
     reg = ensure_models(spark, root)
     dictionary = _current_dictionary(spark, reg)
     current = reg.filter("is_current")
-    # Written once: each factory's scoring branch then reads its rows instead of recomputing the joins.
     feats = materialise(defect_features_job(spark, root).join(current.select("factory_id"), "factory_id",
                                                               "left_semi"), "score_features")
     dictionary = dictionary.join(current.select("factory_id"), "factory_id", "left_semi")

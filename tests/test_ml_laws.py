@@ -98,7 +98,7 @@ def test_classifier_learns_planted_signal_and_reloads(spark, tmp_path):
     dictionary = features.encode_categories(f)
     split = features.stratified_split(f)
     machines = spark.createDataFrame([(1, 1)], "id long, factory_id long")
-    res = classifier.train_models(spark, f, dictionary, split, machines, str(tmp_path), threads=1).collect()[0]
+    res = classifier.train_models(spark, f, dictionary, split, machines, str(tmp_path)).collect()[0]
     assert res.status == "trained" and res.roc_auc > 0.8
     registry = spark.createDataFrame([(1, res.model_path, res.version, res.feature_columns, True)],
                                      "factory_id long, model_path string, version string, feature_columns string, "
@@ -106,5 +106,5 @@ def test_classifier_learns_planted_signal_and_reloads(spark, tmp_path):
     first = {r.id: r.probability for r in classifier.score(spark, f, dictionary, registry).collect()}
     again = {r.id: r.probability for r in classifier.score(spark, f, dictionary, registry).collect()}
     assert first == again and all(0 <= p <= 1 for p in first.values())
-    imp = classifier.feature_importance(registry)
+    imp = classifier.feature_importance(registry).collect()
     assert abs(sum(r["importance"] for r in imp) - 1) < 1e-6 and all(r["importance"] >= 0 for r in imp)
