@@ -706,3 +706,22 @@ def kpi_history(defects: DataFrame, machines: DataFrame, start, end, unit_cost:
         "factory_id", F.col("day").alias("kpi_date"), F.col("defective").alias("total_defective"), F.col("produced").alias("total_produced"),
         ratio_half_up("defective", "produced", 2, 1_000_000).alias("ppm"), F.greatest(F.lit(0.0), good).alias("first_pass_yield"),
         half_up(F.lit(unit_cost) * F.col("defective"), 2).alias("copq"), F.coalesce("risk", F.lit(NO_MACHINE_RISK)).alias("risk_index"))
+
+
+LEVELS = ["factory_id", "machine_id", "shift", "defect_code"]
+
+
+def quality_totals(defects: DataFrame, codes: DataFrame) -> DataFrame:
+    """Defects, quantities and PPM for every combination of factory, machine, shift and defect code, and all totals.
+
+    ``level`` names the dimensions of a row, so a missing value is told apart from a total. Defects are added up by
+    all dimensions first; only these sums are expanded into the 16 levels.
+    """
+    d = live_defects(defects).withColumn("shift", norm_shift()).groupBy("factory_id", "machine_id", "shift", "defect_code_id").agg(
+        F.count(F.lit(1)).alias("defects"), _sum0("quantity_defective").alias("total_defective"), _sum0("quantity_produced").alias("total_produced"))
+    c = codes.select(F.col("id").alias("defect_code_id"), F.col("code").alias("defect_code"))
+    sums = [F.sum(c).alias(c) for c in ("defects", "total_defective", "total_produced")]
+    level = F.array_compact(F.array(*(F.when(F.grouping(name) == 0, F.lit(name)) for name in LEVELS)))
+    cube = d.join(c, "defect_code_id", "left").cube(*LEVELS).agg(level.alias("level"), *sums).filter(F.col("defects") > 0)
+    return cube.select("level", *LEVELS, "defects", "total_defective", "total_produced",
+                       ratio_half_up("total_defective", "total_produced", 2, 1_000_000).alias("ppm"))

@@ -264,3 +264,63 @@ def soft_delete(table: DataFrame, tombstones: DataFrame, keep_earlier: bool = Fa
     stamp = F.coalesce(F.col("deleted_at"), F.col("_stamp")) if keep_earlier else F.coalesce(
         F.col("_stamp"), F.col("deleted_at"))
     return j.withColumn("deleted_at", stamp).select(*table.columns)
+
+
+# --------------------------------------------------------------------------- snapshots
+
+def row_digest(columns: list[str]) -> Column:
+    """Hash of a row. The hash of values skips nulls, so where they stand is hashed as well."""
+    return F.xxhash64(*columns, *(F.col(c).isNull() for c in columns))
+
+
+def snapshot_changes(old: DataFrame, new: DataFrame, key: str = "id") -> DataFrame:
+    """Rows that differ between two snapshots: ``key``, ``change``, ``changed_columns`` and the new row as ``row``.
+
+    Snapshots have the same columns and each key once. Digests find the rows that differ, and only these are compared
+    by column.
+    """
+    columns = [c for c in new.columns if c != key]
+    a = old.select(key, row_digest(columns).alias("_old"))
+    b = new.select(key, row_digest(columns).alias("_new"))
+    differ = a.join(b, key, "full").filter(~F.col("_old").eqNullSafe(F.col("_new"))).select(key)
+    before = old.join(differ, key, "left_semi").select(key, F.struct(*columns).alias("_before"))
+    after = new.join(differ, key, "left_semi").select(key, F.struct(*columns).alias("row"))
+    both = before.join(after, key, "full")
+    change = F.when(F.col("_before").isNull(), "added").when(F.col("row").isNull(), "removed").otherwise("changed")
+    names = F.array_compact(F.array(*(F.when(~F.col(f"_before.{c}").eqNullSafe(F.col(f"row.{c}")), F.lit(c)) for c in columns)))
+    none = F.array().cast("array<string>")
+    return both.select(key, change.alias("change"), F.when(change == "changed", names).otherwise(none).alias("changed_columns"), "row")
+
+
+def apply_changes(old: DataFrame, changes: DataFrame, key: str = "id") -> DataFrame:
+    """The snapshot after ``changes``."""
+    new = changes.filter("change != 'removed'").select(key, "row.*").select(*old.columns)
+    return old.join(changes.select(key), key, "left_anti").select(*old.columns).unionByName(new)
+
+
+BATCH_STATUSES = ["planned", "in_production", "completed", "quarantine", "rejected", "released"]
+ASSET_STATUSES = ["active", "inactive", "updating", "error"]
+
+
+def validate_registry_items(items: DataFrame, machines: DataFrame, load_date) -> DataFrame:
+    """Material batches and digital assets with defaults applied, ``accepted`` and ``reasons``.
+
+    Of accepted batches with one number in a factory, that with the smallest id counts; the others are duplicates.
+    """
+    i = items.filter(F.col("kind").isin("batch", "asset"))
+    batch = F.col("kind") == "batch"
+    fill = {"status": F.when(batch, "in_production").otherwise("active"), "production_date": F.when(batch, F.lit(load_date).cast("date")),
+            "model_type": F.when(~batch, "simulation"), "parameters": F.when(~batch, "{}")}
+    for name, value in fill.items():
+        i = i.withColumn(name, F.coalesce(F.col(name), value))
+    i = _known(i, machines, "machine_id", "_machine_ok")
+    why = reasons(
+        (F.col("factory_id").isNull(), "no_factory"),
+        (~F.when(batch, F.col("status").isin(BATCH_STATUSES)).otherwise(F.col("status").isin(ASSET_STATUSES)), "bad_status"),
+        (~batch & F.col("machine_id").isNotNull() & F.col("_machine_ok").isNull(), "unknown_machine"),
+    )
+    i = i.withColumn("reasons", why)
+    first = i.filter(batch & (F.size("reasons") == 0)).groupBy("factory_id", "name").agg(F.min("id").alias("_first")).withColumn("kind", F.lit("batch"))
+    i = i.join(first, ["kind", "factory_id", "name"], "left")
+    i = i.withColumn("reasons", F.when(F.col("_first") < F.col("id"), F.array_append("reasons", F.lit("duplicate_number"))).otherwise(F.col("reasons")))
+    return i.withColumn("accepted", F.size("reasons") == 0).select(*items.columns, "accepted", "reasons")

@@ -152,3 +152,36 @@ def merge_hours(parts: DataFrame) -> DataFrame:
 def hourly_history(readings: DataFrame) -> DataFrame:
     """Readings, good ones, mean, bounds and last value per device, metric and hour; every id counts once."""
     return merge_hours(hourly_parts(once_per_id(readings)))
+
+
+DEVICE = ["factory_id", "device_id"]
+
+
+def presence(readings: DataFrame, hours: int) -> DataFrame:
+    """Spans in which devices sent readings: the first and last reading of each slot of ``hours``."""
+    r = readings.filter(F.col("factory_id").isNotNull() & F.col("device_id").isNotNull())
+    slot = F.floor(F.unix_timestamp(F.col("recorded_at").cast("timestamp")) / (hours * 3600)).alias("slot")
+    return r.groupBy(*DEVICE, slot).agg(F.min("recorded_at").alias("seen_from"), F.max("recorded_at").alias("seen_to")).drop("slot")
+
+
+def merge_presence(spans: DataFrame, hours: int) -> DataFrame:
+    """Join spans of a device that lie at most ``hours`` apart.
+
+    Merging again, or merging a span twice, changes nothing, so spans can be kept up to date in any order.
+    """
+    order = Window.partitionBy(*DEVICE).orderBy("seen_from", "seen_to")
+    before = F.max("seen_to").over(order.rowsBetween(Window.unboundedPreceding, -1))
+    apart = F.coalesce(F.col("seen_from") > before + F.make_dt_interval(hours=F.lit(hours)), F.lit(True))
+    numbered = spans.withColumn("apart", apart.cast("int")).withColumn("number", F.sum("apart").over(order.rowsBetween(Window.unboundedPreceding, 0)))
+    return numbered.groupBy(*DEVICE, "number").agg(F.min("seen_from").alias("seen_from"), F.max("seen_to").alias("seen_to")).drop("number")
+
+
+def outages(spans: DataFrame, devices: DataFrame, hours: int, as_of) -> DataFrame:
+    """The silences between merged spans, and those that last at ``as_of`` (``silent_to`` null)."""
+    end = F.lit(as_of).cast("timestamp_ntz")
+    s = spans.select(*DEVICE, F.col("seen_to").alias("silent_from"), F.lead("seen_from").over(Window.partitionBy(*DEVICE).orderBy("seen_from")).alias("silent_to"))
+    s = s.filter(F.col("silent_to").isNotNull() | (end > F.col("silent_from") + F.make_dt_interval(hours=F.lit(hours))))
+    micros = lambda c: F.unix_micros(c.cast("timestamp"))
+    length = (micros(F.coalesce("silent_to", end)) - micros(F.col("silent_from"))) / 3_600_000_000
+    d = devices.select(F.col("id").alias("device_id"), "factory_id", "machine_id")
+    return s.join(d, DEVICE, "left").select(*DEVICE, "machine_id", "silent_from", "silent_to", length.alias("hours"))

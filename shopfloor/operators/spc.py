@@ -261,3 +261,30 @@ def stability_score(subgroups: DataFrame, machines: DataFrame) -> DataFrame:
     o = F.coalesce("out_of_control", F.lit(0)).cast("long")
     score = F.greatest(F.lit(0.0), ratio_half_up(F.lit(100) * (t - F.lit(10) * o), t, 2, default=100.0))
     return out.select("factory_id", t.alias("total_subgroups"), o.alias("out_of_control"), score.alias("score"))
+
+
+# Size of a quantile sketch: its ranks err by about 0.0004 of all readings; smaller days are kept exactly.
+SKETCH_SIZE = 8192
+LOW_SHARE, HIGH_SHARE = 0.00135, 0.99865
+
+
+def daily_distributions(good: DataFrame) -> DataFrame:
+    """A quantile sketch of every series and day."""
+    return good.groupBy(*SERIES, F.to_date("recorded_at").alias("day")).agg(
+        F.kll_sketch_agg_double(F.col("metric_value").cast("double"), F.lit(SKETCH_SIZE)).alias("sketch"), F.count(F.lit(1)).alias("readings"))
+
+
+def percentile_capability(distributions: DataFrame, start, end, usl: float = DEFAULT_USL, lsl: float = DEFAULT_LSL) -> DataFrame:
+    """Process capability of the period from percentiles, for measures that follow no normal distribution.
+
+    The percentiles that hold 99.73% of the readings take the place of six standard deviations. Only the daily
+    sketches are read.
+    """
+    d = distributions.filter(F.col("day").between(F.lit(start).cast("date"), F.lit(end).cast("date")))
+    d = d.groupBy(*SERIES).agg(F.sum("readings").alias("readings"), F.kll_merge_agg_double("sketch", F.lit(SKETCH_SIZE)).alias("sketch"))
+    quantile = lambda share: F.kll_sketch_get_quantile_double("sketch", F.lit(share))
+    d = d.select(*SERIES, "readings", quantile(LOW_SHARE).alias("p_low"), quantile(0.5).alias("median"), quantile(HIGH_SHARE).alias("p_high"))
+    low, middle, high = F.col("p_low"), F.col("median"), F.col("p_high")
+    upper, lower = F.try_divide(usl - middle, high - middle), F.try_divide(middle - lsl, middle - low)
+    ppk = F.when(upper.isNotNull() & lower.isNotNull(), F.least(upper, lower))
+    return d.select("*", F.try_divide(F.lit(usl - lsl), high - low).alias("pp"), ppk.alias("ppk"))

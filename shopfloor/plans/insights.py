@@ -41,9 +41,14 @@ def quality_forecast_job(spark: SparkSession, root: str, as_of="2024-03-31", day
     return ins.quality_forecast(Tables(spark, root).defect_records, as_of, days_ahead=days_ahead)
 
 
-def root_cause_ranking_job(spark: SparkSession, root: str) -> DataFrame:
+def root_cause_ranking_job(spark: SparkSession, root: str, machine_id: int | None = None, shift: str | None = None) -> DataFrame:
     t = Tables(spark, root)
-    return ins.root_cause_ranking(t.defect_records, t.defect_codes)
+    return ins.root_cause_ranking(t.defect_records, t.defect_codes, machine_id=machine_id, shift=shift)
+
+
+def root_cause_patterns_job(spark: SparkSession, root: str, least: int = 10) -> DataFrame:
+    t = Tables(spark, root)
+    return ins.root_cause_patterns(t.defect_records, t.production_records, least)
 
 
 def recommend_actions_job(spark: SparkSession, root: str) -> DataFrame:
@@ -194,3 +199,19 @@ def answer_questions(spark: SparkSession, root: str, questions: DataFrame, as_of
     """Attach to each question its factory's summary for its intent, appending the answers to the question log."""
     answers = ins.answer_questions(questions, summaries_job(spark, root, as_of))
     return append_new(answers, out or f"{run_dir(spark, 'question_answers')}/answers", "question_id")
+
+
+# Every pattern compared with every combination of circumstances that occurs.
+ROOT_CAUSE_PATTERNS_SQL = f"""
+WITH d AS (SELECT d.factory_id, d.root_cause_id, d.defect_code_id, d.machine_id, nullif(lower(trim(d.shift)), '') AS shift,
+                  nullif(upper(trim(r.material_batch)), '') AS material_batch
+           FROM {LIVE_DEFECTS} d LEFT JOIN production_records r ON r.id = d.production_record_id WHERE d.root_cause_id IS NOT NULL),
+p AS (SELECT factory_id, CASE WHEN (m & 1) > 0 THEN defect_code_id END AS defect_code_id, CASE WHEN (m & 2) > 0 THEN machine_id END AS machine_id,
+             CASE WHEN (m & 4) > 0 THEN shift END AS shift, CASE WHEN (m & 8) > 0 THEN material_batch END AS material_batch, root_cause_id, count(*) AS occurrences
+      FROM d, range(1, 16) t(m)
+      WHERE ((m & 1) = 0 OR defect_code_id IS NOT NULL) AND ((m & 2) = 0 OR machine_id IS NOT NULL) AND ((m & 4) = 0 OR shift IS NOT NULL)
+        AND ((m & 8) = 0 OR material_batch IS NOT NULL) GROUP BY ALL),
+q AS (SELECT *, occurrences / sum(occurrences) OVER (PARTITION BY factory_id, defect_code_id, machine_id, shift, material_batch) AS confidence FROM p),
+c AS (SELECT factory_id, root_cause_id, count(*) / sum(count(*)) OVER (PARTITION BY factory_id) AS share FROM d GROUP BY factory_id, root_cause_id)
+SELECT q.*, confidence / share AS lift FROM q JOIN c USING (factory_id, root_cause_id) WHERE occurrences >= 10
+"""

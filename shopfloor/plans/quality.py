@@ -142,6 +142,11 @@ SELECT f.factory_id, coalesce(d.td, 0)::BIGINT AS total_defective, coalesce(d.tp
 FROM f LEFT JOIN d USING (factory_id)
 """
 
+def quality_totals_job(spark: SparkSession, root: str) -> DataFrame:
+    t = Tables(spark, root)
+    return q.quality_totals(t.defect_records, t.defect_codes)
+
+
 def quality_kpi_history_job(spark: SparkSession, root: str, out: str | None = None, start="2024-01-01", end="2024-03-31") -> DataFrame:
     """Bring the KPI table of all factories up to date for the days from ``start`` to ``end`` and return it.
 
@@ -447,3 +452,15 @@ SELECT t.*, {rhu('total_defective', 'total_produced', 2, 1000000)} AS ppm,
        round(50.0 * total_defective, 2)::DOUBLE AS copq, coalesce(risk, 0.15) AS risk_index
 FROM t LEFT JOIN r USING (factory_id, kpi_date)
 """
+
+
+QUALITY_TOTALS_SQL = f"""
+WITH d AS (SELECT d.factory_id, d.machine_id, lower(trim(d.shift)) AS shift, c.code AS defect_code, d.quantity_defective, d.quantity_produced
+           FROM {LIVE_DEFECTS} d LEFT JOIN defect_codes c ON c.id = d.defect_code_id),
+g AS (SELECT list_filter([CASE WHEN grouping(factory_id) = 0 THEN 'factory_id' END, CASE WHEN grouping(machine_id) = 0 THEN 'machine_id' END,
+                          CASE WHEN grouping(shift) = 0 THEN 'shift' END, CASE WHEN grouping(defect_code) = 0 THEN 'defect_code' END], lambda x: x IS NOT NULL) AS level,
+             factory_id, machine_id, shift, defect_code, count(*) AS defects, coalesce(sum(quantity_defective), 0)::BIGINT AS total_defective,
+             coalesce(sum(quantity_produced), 0)::BIGINT AS total_produced
+      FROM d GROUP BY CUBE (factory_id, machine_id, shift, defect_code))
+SELECT *, {rhu('total_defective', 'total_produced', 2, 1000000)} AS ppm FROM g WHERE defects > 0
+"""

@@ -15,7 +15,7 @@ from shopfloor.operators import catalog, forms, records
 from shopfloor.plans.sqlparts import LIVE_DEFECTS
 from shopfloor.session import run_dir
 from shopfloor.sources import ingest
-from shopfloor.sources.tables import Tables
+from shopfloor.sources.tables import Tables, live
 from shopfloor.sources.writers import append_new, write_table
 
 
@@ -89,6 +89,32 @@ def load_devices_job(spark: SparkSession, root: str, out: str | None = None) ->
     return stored.select("id", "factory_id", "device_type", "is_active", "accepted", "reasons")
 
 
+def load_registry_items_job(spark: SparkSession, root: str, out: str | None = None, load_date="2024-04-01") -> DataFrame:
+    """Validate material batches and digital assets, fill defaults and add them to their tables or the quarantine."""
+    t = Tables(spark, root)
+    base = _out(spark, out, "registry")
+    checked = write_table(records.validate_registry_items(t.registry_items, t.machines, load_date), f"{run_dir(spark, 'registry')}/checked")
+    for kind, table in (("batch", "production_batches"), ("asset", "digital_assets")):
+        append_new(checked.filter(F.col("accepted") & (F.col("kind") == kind)).drop("accepted", "reasons"), f"{base}/{table}", "id")
+    append_new(checked.filter("NOT accepted").drop("accepted"), f"{base}/quarantine", "id")
+    return checked.select("id", "kind", "factory_id", "status", "production_date", "model_type", "parameters", "accepted", "reasons")
+
+
+def defect_snapshot_changes_job(spark: SparkSession, root: str, out: str | None = None, before="2024-03-01") -> DataFrame:
+    """Write what turns the defects created before ``before`` into the live ones after all edits, and check it.
+
+    ``{out}/changes`` holds the new values as well. A snapshot that the changes don't lead to is an error.
+    """
+    t = Tables(spark, root)
+    known = F.col("created_at").isNull() | (F.col("created_at") < F.lit(before).cast("timestamp_ntz"))
+    old = t.defect_records.filter(known).dropDuplicates(["id"]).select(*records.SNAPSHOT_COLUMNS)
+    new = write_table(live(records.apply_defect_edits(t.defect_records, t.defect_edits)), f"{run_dir(spark, 'snapshots')}/new")
+    changes = write_table(records.snapshot_changes(old, new), f"{_out(spark, out, 'snapshots')}/changes")
+    if not records.snapshot_changes(records.apply_changes(old, changes), new).isEmpty():
+        raise RuntimeError("the changes do not lead to the new snapshot")
+    return changes.select(F.col("id").alias("defect_id"), "change", "changed_columns")
+
+
 def validate_production_records_job(spark: SparkSession, root: str, out: str | None = None) -> DataFrame:
     """Validate production runs and write the accepted runs and the quarantine."""
     t = Tables(spark, root)
@@ -372,3 +398,21 @@ SELECT w.message_id, w.position::INTEGER AS position, w.factory_id, w.device_id,
 FROM w JOIN ok USING (message_id)
 WHERE EXISTS (SELECT 1 FROM iot_devices d WHERE d.id = w.device_id AND d.factory_id = w.factory_id)
 """
+
+LOAD_REGISTRY_ITEMS_SQL = """
+WITH i AS (SELECT id, kind, factory_id, name, machine_id, coalesce(status, CASE kind WHEN 'batch' THEN 'in_production' ELSE 'active' END) AS status,
+                  CASE kind WHEN 'batch' THEN coalesce(production_date, DATE '2024-04-01') ELSE production_date END AS production_date,
+                  CASE kind WHEN 'asset' THEN coalesce(model_type, 'simulation') ELSE model_type END AS model_type,
+                  CASE kind WHEN 'asset' THEN coalesce(parameters, '{}') ELSE parameters END AS parameters
+           FROM registry_items WHERE kind IN ('batch', 'asset')),
+r AS (SELECT i.*, list_filter([
+          CASE WHEN i.factory_id IS NULL THEN 'no_factory' END,
+          CASE WHEN (kind = 'batch' AND status NOT IN ('planned', 'in_production', 'completed', 'quarantine', 'rejected', 'released'))
+                 OR (kind = 'asset' AND status NOT IN ('active', 'inactive', 'updating', 'error')) THEN 'bad_status' END,
+          CASE WHEN kind = 'asset' AND machine_id IS NOT NULL AND NOT EXISTS (
+              SELECT 1 FROM machines m WHERE m.id = i.machine_id AND m.factory_id = i.factory_id) THEN 'unknown_machine' END], lambda x: x IS NOT NULL) AS found
+      FROM i),
+s AS (SELECT r.*, CASE WHEN kind = 'batch' AND EXISTS (SELECT 1 FROM r o WHERE o.kind = 'batch' AND o.factory_id = r.factory_id AND o.name = r.name
+                                                         AND o.id < r.id AND len(o.found) = 0) THEN list_append(found, 'duplicate_number') ELSE found END AS reasons FROM r)
+SELECT id, kind, factory_id, status, production_date, model_type, parameters, len(reasons) = 0 AS accepted, reasons FROM s
+"""

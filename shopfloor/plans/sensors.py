@@ -10,10 +10,11 @@ from pyspark.sql import DataFrame, SparkSession
 from shopfloor.operators import reliability as rel
 from shopfloor.operators import sensors as sen
 from shopfloor.operators import spc
+from shopfloor.operators.quality import days_before
 from shopfloor.plans.sqlparts import LIVE_DEFECTS, MACHINE_FACTORIES, rhu
-from shopfloor.session import run_dir
-from shopfloor.sources.tables import Tables
-from shopfloor.sources.writers import write_table
+from shopfloor.session import path_exists, run_dir
+from shopfloor.sources.tables import Tables, in_range
+from shopfloor.sources.writers import replace_partitions, write_table
 
 AS_OF_TS = "2024-04-01 00:00:00"
 
@@ -125,6 +126,32 @@ def maintenance_log_job(spark: SparkSession, root: str, k: int = 50) -> DataFram
     return rel.maintenance_log(t.maintenance_events, t.machines, k)
 
 
+def downtime_reconciliation_job(spark: SparkSession, root: str, as_of=AS_OF_TS) -> DataFrame:
+    t = Tables(spark, root)
+    return rel.downtime_reconciliation(t.maintenance_events, t.production_records, as_of)
+
+
+def store_distributions(spark: SparkSession, root: str, path: str, first=None, last=None) -> None:
+    """Summarise the readings of the days from ``first`` to ``last`` (all by default) and replace these days at ``path``."""
+    t = Tables(spark, root)
+    readings = t.sensor_data.filter(in_range("recorded_at", first, None if last is None else days_before(last, -1)))
+    days = spc.daily_distributions(sen.good_readings(readings, t.iot_devices, days=None))
+    replace_partitions(days.filter(in_range("day", first, last)), path, "day")
+
+
+def percentile_capability_job(spark: SparkSession, root: str, out: str | None = None, start="2024-03-02", end="2024-03-31",
+                              changed: tuple | None = None) -> DataFrame:
+    """Process capability from ``start`` to ``end``, from the daily summaries in ``{out}/distributions``.
+
+    The first run summarises all days; later ones only the days from ``changed[0]`` to ``changed[1]``, where readings
+    have come in.
+    """
+    path = f"{out or run_dir(spark, 'percentile_capability')}/distributions"
+    if changed or not path_exists(spark, path):
+        store_distributions(spark, root, path, *(changed or ()))
+    return spc.percentile_capability(spark.read.parquet(path), start, end)
+
+
 # ---------------------------------------------------------------------------
 # Result SQL
 # ---------------------------------------------------------------------------
@@ -378,3 +405,26 @@ SELECT factory_id, device_id, metric_name, date_trunc('hour', recorded_at)::TIME
        arg_max(metric_value, (recorded_at, id)) AS last_value
 FROM (SELECT DISTINCT * FROM sensor_data) WHERE factory_id IS NOT NULL AND device_id IS NOT NULL GROUP BY ALL
 """
+
+# Maintenance is the sum of all stretches between neighbouring starts, ends and midnights that an event covers.
+DOWNTIME_RECONCILIATION_SQL = """
+WITH e AS (SELECT DISTINCT factory_id, machine_id, started_at, coalesce(ended_at, TIMESTAMP '2024-04-01 00:00:00') AS ended_at
+           FROM maintenance_events WHERE factory_id IS NOT NULL AND machine_id IS NOT NULL),
+b AS (SELECT factory_id, machine_id, started_at AS t FROM e UNION SELECT factory_id, machine_id, ended_at FROM e
+      UNION SELECT factory_id, machine_id, unnest(generate_series(date_trunc('day', started_at), ended_at, INTERVAL 1 DAY)) FROM e),
+s AS (SELECT *, lead(t) OVER (PARTITION BY factory_id, machine_id ORDER BY t) AS n FROM b),
+c AS (SELECT factory_id, machine_id, t::DATE AS day, sum(epoch(n - t)) / 60 AS maintenance_minutes FROM s
+      WHERE EXISTS (SELECT 1 FROM e WHERE e.factory_id = s.factory_id AND e.machine_id = s.machine_id AND e.started_at <= t AND e.ended_at >= n) GROUP BY ALL),
+r AS (SELECT factory_id, machine_id, production_date AS day, count(*) AS run_count, coalesce(sum(downtime_minutes), 0)::BIGINT AS reported_minutes
+      FROM production_records WHERE deleted_at IS NULL AND factory_id IS NOT NULL AND machine_id IS NOT NULL GROUP BY ALL)
+SELECT factory_id, machine_id, day, coalesce(maintenance_minutes, 0) AS maintenance_minutes, coalesce(run_count, 0) AS run_count,
+       coalesce(reported_minutes, 0) AS reported_minutes, greatest(0, coalesce(reported_minutes, 0) - coalesce(maintenance_minutes, 0)) AS unexplained_minutes
+FROM c FULL JOIN r USING (factory_id, machine_id, day)
+"""
+
+SENSOR_OUTAGES_SQL = """
+WITH r AS (SELECT DISTINCT factory_id, device_id, recorded_at FROM sensor_data WHERE factory_id IS NOT NULL AND device_id IS NOT NULL),
+s AS (SELECT factory_id, device_id, recorded_at AS silent_from, lead(recorded_at) OVER (PARTITION BY factory_id, device_id ORDER BY recorded_at) AS silent_to FROM r),
+t AS (SELECT *, epoch(coalesce(silent_to, TIMESTAMP '2024-04-01 00:00:00') - silent_from) / 3600 AS hours FROM s)
+SELECT t.*, d.machine_id FROM t LEFT JOIN iot_devices d ON d.id = t.device_id AND d.factory_id = t.factory_id WHERE hours > 24
+"""

@@ -49,6 +49,14 @@ def stream_sensor_rollup_job(spark: SparkSession, root: str, out: str | None = N
     return spark.read.parquet(f"{base}/hourly").drop("day")
 
 
+def sensor_outages_job(spark: SparkSession, root: str, out: str | None = None, hours: int = 24, as_of=AS_OF_TS,
+                       files_per_trigger: int | None = None) -> DataFrame:
+    """Bring the list of sensor outages up to date with what has arrived and return it."""
+    base = _folder(spark, out, "sensor_outages")
+    jobs.stream_sensor_outages(spark, root, Tables(spark, root).iot_devices, base, f"{base}/_checkpoint", hours, as_of, files_per_trigger)
+    return spark.read.parquet(f"{base}/outages")
+
+
 def risk_scorer(spark: SparkSession, root: str):
     """A function scoring a batch of defect rows with each factory's current model."""
     t = Tables(spark, root)

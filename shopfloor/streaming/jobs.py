@@ -164,6 +164,30 @@ def stream_sensor_rollup(spark: SparkSession, root: str, out: str, checkpoint: s
     return _run(readings.writeStream.foreachBatch(handle), checkpoint, available_now)
 
 
+# --------------------------------------------------------------------------- outages
+
+
+def stream_sensor_outages(spark: SparkSession, root: str, devices: DataFrame, out: str, checkpoint: str, hours: int = 24,
+                          as_of="2024-04-01 00:00:00", files_per_trigger: int | None = None, available_now: bool = True):
+    """Keep ``{out}/outages`` current: every silence of every device longer than ``hours``, also while it lasts.
+
+    What is kept are the spans in which devices sent readings, so a late reading splits or shortens a silence.
+    Batches write the spans to two folders by turns and read the other one; a batch that runs again finds the
+    spans of the batch before it unchanged.
+    """
+    readings = table_stream(spark, root, "sensor_data", files_per_trigger)
+
+    def handle(batch: DataFrame, batch_id: int) -> None:
+        spans, earlier, now = sensors.presence(batch, hours), f"{out}/spans/{(batch_id + 1) % 2}", f"{out}/spans/{batch_id % 2}"
+        if path_exists(batch.sparkSession, earlier):
+            spans = spans.unionByName(batch.sparkSession.read.parquet(earlier))
+        sensors.merge_presence(spans, hours).write.mode("overwrite").parquet(now)
+        found = sensors.outages(batch.sparkSession.read.parquet(now), devices, hours, as_of)
+        found.write.mode("overwrite").parquet(f"{out}/outages")
+
+    return _run(readings.writeStream.foreachBatch(handle), checkpoint, available_now)
+
+
 # --------------------------------------------------------------------------- risk events
 
 
