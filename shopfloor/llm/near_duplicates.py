@@ -140,7 +140,8 @@ def confirm(pairs: DataFrame, docs: DataFrame, classes: DataFrame, words_per_shi
                 found = [shingle_set(t, words_per_shingle) for t in texts]
                 yield pd.DataFrame({"set_key": [xxhash.xxh3_128_digest(s.tobytes()) for s in found], "shingles": [s.view(np.int64) for s in found]})
 
-    texts = docs.withColumn("key", F.xxhash64("text")).join(chosen, (F.col("key") == F.col("text_key")) & F.col("id").eqNullSafe(F.col("of")), "left_semi")
+    # Merged at every size: the chosen texts grow with the documents, so no plan may count on broadcasting them.
+    texts = docs.withColumn("key", F.xxhash64("text")).join(chosen.hint("merge"), (F.col("key") == F.col("text_key")) & F.col("id").eqNullSafe(F.col("of")), "left_semi")
     texts = texts.dropDuplicates(["key"]).select("text")
     full = materialise(texts.mapInPandas(sets, "set_key binary, shingles array<long>"), "near-duplicates")
     left = full.select(F.col("set_key").alias("a"), F.col("shingles").alias("left_set"))
