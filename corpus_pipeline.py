@@ -45,10 +45,10 @@ def remove_boilerplate(spark: SparkSession, docs: DataFrame, sf_dir: str) -> Dat
 
 def keep_one_of_near_duplicates(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """One document of each group that shares 80% of its five-word shingles. Rows that repeat are one document."""
-    kept = near_duplicates.near_duplicates(docs).filter("kept").select(F.col("doc_id").alias("kept_id"), "text_key").distinct()
-    rows = carried(docs).withColumn("digest", F.xxhash64("text"))
-    same = (F.col("digest") == F.col("text_key")) & F.col("doc_id").eqNullSafe(F.col("kept_id"))
-    return restored(rows.join(materialise(kept, "pipeline"), same, "left_semi").dropDuplicates(["doc_id", "digest"]), docs.columns)
+    kept = near_duplicates.near_duplicates(docs).filter("kept").select(F.struct("doc_id", "text_key").alias("key")).distinct()
+    # One key for both steps, so that the texts are shuffled once.
+    rows = carried(docs).withColumn("key", F.struct("doc_id", F.xxhash64("text").alias("text_key")))
+    return restored(rows.join(materialise(kept, "pipeline"), "key", "left_semi").dropDuplicates(["key"]), docs.columns)
 
 
 def mix_sources(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
