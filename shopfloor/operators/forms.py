@@ -18,7 +18,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 from pyspark.sql.types import BooleanType, DoubleType, LongType, StringType, StructField, StructType
 
-from shopfloor.sources.ingest import json_type, numeric_value
+from shopfloor.sources.ingest import is_json_number, json_type, numeric_value
 from shopfloor.sources.tables import live
 
 FIELD = "struct<field_key:string,label:string,field_type:string,is_required:boolean,order_index:int>"
@@ -154,6 +154,31 @@ def validate_responses(responses: DataFrame, forms: DataFrame) -> DataFrame:
     )
 
 
+# Text that a number field takes as a number.
+NUMBER_TEXT = r"^-?[0-9]+(\.[0-9]+)?\z"
+
+
+def form_answers(responses: DataFrame, forms: DataFrame) -> DataFrame:
+    """One typed row per live response and field of its form, answered or not.
+
+    Deleted and inactive forms still say what their responses mean. The data of a response is parsed once and
+    read by key for each field.
+    """
+    lists = _field_lists(flatten_form_fields(forms))
+    data = F.try_variant_get(F.try_parse_json("data"), "$", "map<string,variant>").alias("data")
+    rows = live(responses).select(F.col("id").alias("response_id"), "form_id", "factory_id", data).join(lists, ["form_id", "factory_id"])
+    rows = rows.select("*", F.explode("fields").alias("f")).select(
+        "response_id", "f.position", "form_id", "factory_id", "f.field_key", "f.field_type", F.element_at("data", F.col("f.field_key")).alias("v"))
+    v, kind = F.col("v"), json_type(F.col("v"))
+    text = F.when(kind == "STRING", F.try_variant_get(v, "$", "string"))
+    written = F.when((F.col("field_type") == "number") & text.rlike(NUMBER_TEXT), text.try_cast("double"))
+    return rows.select(
+        "response_id", "position", "form_id", "factory_id", "field_key",
+        (v.isNotNull() & ~F.is_variant_null(v) & (F.coalesce(text, F.lit("-")) != "")).alias("answered"), text.alias("text_value"),
+        F.when(is_json_number(v), F.try_variant_get(v, "$", "double")).otherwise(written).alias("number_value"),
+        F.when(kind == "BOOLEAN", F.try_variant_get(v, "$", "boolean")).alias("boolean_value"))
+
+
 # --------------------------------------------------------------------------- calculated fields
 
 _ALLOWED = (ast.Expression, ast.BinOp, ast.UnaryOp, ast.Add, ast.Sub, ast.Mult, ast.Div, ast.USub, ast.UAdd,

@@ -725,3 +725,14 @@ def quality_totals(defects: DataFrame, codes: DataFrame) -> DataFrame:
     cube = d.join(c, "defect_code_id", "left").cube(*LEVELS).agg(level.alias("level"), *sums).filter(F.col("defects") > 0)
     return cube.select("level", *LEVELS, "defects", "total_defective", "total_produced",
                        ratio_half_up("total_defective", "total_produced", 2, 1_000_000).alias("ppm"))
+
+
+def quality_board(defects: DataFrame) -> DataFrame:
+    """Defects, open and critical ones, quantities and PPM of every machine and day. Takes one row per live defect."""
+    d = defects.filter(F.col("factory_id").isNotNull() & F.col("machine_id").isNotNull())
+    unsettled = F.coalesce(F.col("status"), F.lit("open")).isin("open", "in_progress")
+    board = d.groupBy("factory_id", "machine_id", "defect_date").agg(
+        F.count(F.lit(1)).alias("defects"), F.count_if(unsettled).alias("open_defects"),
+        F.count_if(F.col("severity") == "critical").alias("critical_defects"),
+        _sum0("quantity_defective").alias("total_defective"), _sum0("quantity_produced").alias("total_produced"))
+    return board.withColumn("ppm", ratio_half_up("total_defective", "total_produced", 2, 1_000_000))

@@ -95,6 +95,22 @@ def _key(ts: str = "submitted_at", eid: str = "edit_id") -> Column:
     return F.struct(F.col(ts), F.col(eid))
 
 
+def with_changes(edits: DataFrame) -> DataFrame:
+    """Edits with the presence and value of every editable field, and whether each is a valid update by itself."""
+    e = edits
+    v = F.try_parse_json(F.col("changes"))
+    is_object = F.coalesce(F.schema_of_variant(v).startswith("OBJECT"), F.lit(False))
+    e = e.withColumn("_obj", is_object)
+    for f in EDITABLE:
+        node = F.try_variant_get(v, f"$.{f}", "variant")
+        e = e.withColumn(f"has_{f}", F.col("_obj") & node.isNotNull())
+        kind = "bigint" if f in ID_FIELDS else "string"
+        e = e.withColumn(f"val_{f}", F.when(F.col(f"has_{f}"), F.try_variant_get(v, f"$.{f}", kind)))
+    bad_status = F.col("has_status") & (F.col("val_status").isNull() | ~F.col("val_status").isin(STATUSES))
+    bad_severity = F.col("has_severity") & F.col("val_severity").isNotNull() & ~F.col("val_severity").isin(SEVERITIES)
+    return e.withColumn("_valid_update", (F.col("action") == "update") & F.col("_obj") & ~bad_status & ~bad_severity)
+
+
 def parse_edits(edits: DataFrame, defects: DataFrame) -> DataFrame:
     """Edits of existing defects of the same factory, with field presence, values and validity.
 
@@ -107,17 +123,7 @@ def parse_edits(edits: DataFrame, defects: DataFrame) -> DataFrame:
     )
     e = edits.join(base, (edits["defect_id"] == base["defect_id"]) & (edits["factory_id"] == base["_defect_factory"]),
                    "inner").drop(base["defect_id"]).drop("_defect_factory")
-    v = F.try_parse_json(F.col("changes"))
-    is_object = F.coalesce(F.schema_of_variant(v).startswith("OBJECT"), F.lit(False))
-    e = e.withColumn("_obj", is_object)
-    for f in EDITABLE:
-        node = F.try_variant_get(v, f"$.{f}", "variant")
-        e = e.withColumn(f"has_{f}", F.col("_obj") & node.isNotNull())
-        kind = "bigint" if f in ID_FIELDS else "string"
-        e = e.withColumn(f"val_{f}", F.when(F.col(f"has_{f}"), F.try_variant_get(v, f"$.{f}", kind)))
-    bad_status = F.col("has_status") & (F.col("val_status").isNull() | ~F.col("val_status").isin(STATUSES))
-    bad_severity = F.col("has_severity") & F.col("val_severity").isNotNull() & ~F.col("val_severity").isin(SEVERITIES)
-    e = e.withColumn("_valid_update", (F.col("action") == "update") & F.col("_obj") & ~bad_status & ~bad_severity)
+    e = with_changes(e)
     deletes = e.filter((F.col("action") == "delete") & F.col("_orig_deleted").isNull()).groupBy("defect_id").agg(
         F.min(_key()).alias("_first_delete")
     )

@@ -18,6 +18,7 @@ from pyspark.sql import functions as F
 
 from shopfloor.functions.numeric import half_up, ratio_half_up
 from shopfloor.functions.ranking import number_rows
+from shopfloor.sources.tables import live_defects
 
 SERIES = ["factory_id", "machine_id", "metric_name"]
 SCALE = 10**6  # readings carry six decimals
@@ -288,3 +289,33 @@ def percentile_capability(distributions: DataFrame, start, end, usl: float = DEF
     upper, lower = F.try_divide(usl - middle, high - middle), F.try_divide(middle - lsl, middle - low)
     ppk = F.when(upper.isNotNull() & lower.isNotNull(), F.least(upper, lower))
     return d.select("*", F.try_divide(F.lit(usl - lsl), high - low).alias("pp"), ppk.alias("ppk"))
+
+
+# --------------------------------------------------------------------------- control chart of defective shares
+
+
+def defect_samples(defects: DataFrame) -> DataFrame:
+    """Quantity produced and defective per machine and day, for the days with production."""
+    d = live_defects(defects).filter(F.col("machine_id").isNotNull())
+    total = lambda c: F.coalesce(F.sum(F.col(c).cast("long")), F.lit(0)).cast("long")
+    return d.groupBy("factory_id", "machine_id", "defect_date").agg(
+        total("quantity_produced").alias("produced"), total("quantity_defective").alias("defective")).filter(F.col("produced") > 0)
+
+
+def defect_charts(samples: DataFrame) -> DataFrame:
+    """Each machine's centre line: its defective share over all samples."""
+    return samples.groupBy("factory_id", "machine_id").agg(
+        F.count(F.lit(1)).alias("days"), (F.sum("defective") / F.sum("produced")).alias("center"))
+
+
+def defect_control_chart(samples: DataFrame, charts: DataFrame) -> DataFrame:
+    """Every sample with its machine's three-sigma limits, which narrow as a day's production grows (p chart).
+
+    Reports that claim more defects than units can put the centre outside 0 to 1; such a machine has no limits.
+    """
+    share, center = F.col("defective") / F.col("produced"), F.col("center")
+    s = F.when(center.between(0, 1), F.sqrt(center * (1 - center) / F.col("produced")))
+    rows = samples.join(charts, ["factory_id", "machine_id"]).select(
+        "factory_id", "machine_id", "defect_date", "produced", "defective", share.alias("share"), "center",
+        F.when(s.isNotNull(), F.greatest(F.lit(0.0), center - 3 * s)).alias("lcl"), (center + 3 * s).alias("ucl"))
+    return rows.withColumn("out_of_control", (F.col("share") > F.col("ucl")) | (F.col("share") < F.col("lcl")))

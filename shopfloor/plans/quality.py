@@ -10,7 +10,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 
 from shopfloor.operators import quality as q
-from shopfloor.operators import records
+from shopfloor.operators import records, spc
 from shopfloor.plans.sqlparts import LIVE_DEFECTS, LIVE_DEFECTS_ANY, MACHINE_FACTORIES, rhu
 from shopfloor.session import run_dir
 from shopfloor.sources.tables import Tables, in_range, live
@@ -147,6 +147,13 @@ def quality_totals_job(spark: SparkSession, root: str) -> DataFrame:
     return q.quality_totals(t.defect_records, t.defect_codes)
 
 
+def defect_control_chart_job(spark: SparkSession, root: str, out: str | None = None) -> DataFrame:
+    """Write the daily samples and the centre lines of all machines; returns every day with its limits."""
+    base = out or run_dir(spark, "defect_charts")
+    samples = write_table(spc.defect_samples(Tables(spark, root).defect_records), f"{base}/samples")
+    return spc.defect_control_chart(samples, write_table(spc.defect_charts(samples), f"{base}/charts"))
+
+
 def quality_kpi_history_job(spark: SparkSession, root: str, out: str | None = None, start="2024-01-01", end="2024-03-31") -> DataFrame:
     """Bring the KPI table of all factories up to date for the days from ``start`` to ``end`` and return it.
 
@@ -464,3 +471,15 @@ g AS (SELECT list_filter([CASE WHEN grouping(factory_id) = 0 THEN 'factory_id' E
       FROM d GROUP BY CUBE (factory_id, machine_id, shift, defect_code))
 SELECT *, {rhu('total_defective', 'total_produced', 2, 1000000)} AS ppm FROM g WHERE defects > 0
 """
+
+DEFECT_CONTROL_CHART_SQL = f"""
+WITH s AS (SELECT factory_id, machine_id, defect_date, coalesce(sum(quantity_produced), 0)::BIGINT AS produced,
+                  coalesce(sum(quantity_defective), 0)::BIGINT AS defective
+           FROM {LIVE_DEFECTS} WHERE machine_id IS NOT NULL GROUP BY ALL HAVING produced > 0),
+c AS (SELECT *, defective / produced AS share,
+             sum(defective) OVER (PARTITION BY factory_id, machine_id) / sum(produced) OVER (PARTITION BY factory_id, machine_id) AS center FROM s),
+l AS (SELECT *, CASE WHEN center BETWEEN 0 AND 1 THEN 3 * sqrt(center * (1 - center) / produced) END AS width FROM c)
+SELECT * EXCLUDE width, CASE WHEN width IS NOT NULL THEN greatest(0, center - width) END AS lcl, center + width AS ucl,
+       share > center + width OR share < greatest(0, center - width) AND width IS NOT NULL AS out_of_control
+FROM l
+"""

@@ -168,6 +168,12 @@ def flatten_form_fields_job(spark: SparkSession, root: str, out: str | None = No
     return write_table(forms.flatten_form_fields(Tables(spark, root).forms), _out(spark, out, "form_fields"))
 
 
+def form_answers_job(spark: SparkSession, root: str, out: str | None = None) -> DataFrame:
+    """Write the typed answers of all form responses; returns them."""
+    t = Tables(spark, root)
+    return write_table(forms.form_answers(t.form_responses, t.forms), _out(spark, out, "form_answers"))
+
+
 def form_definitions_job(spark: SparkSession, root: str) -> DataFrame:
     return forms.form_definitions(Tables(spark, root).forms)
 
@@ -416,3 +422,18 @@ s AS (SELECT r.*, CASE WHEN kind = 'batch' AND EXISTS (SELECT 1 FROM r o WHERE o
                                                          AND o.id < r.id AND len(o.found) = 0) THEN list_append(found, 'duplicate_number') ELSE found END AS reasons FROM r)
 SELECT id, kind, factory_id, status, production_date, model_type, parameters, len(reasons) = 0 AS accepted, reasons FROM s
 """
+
+FORM_ANSWERS_SQL = f"""
+WITH fields AS ({FLATTEN_FORM_FIELDS_SQL}),
+r AS (SELECT *, CASE WHEN json_valid(data) AND json_type(data::JSON) = 'OBJECT' THEN data::JSON END AS obj
+      FROM form_responses WHERE deleted_at IS NULL),
+v AS (SELECT r.id AS response_id, f.position, f.form_id, f.factory_id, f.field_key, f.field_type,
+             map_extract(CAST(obj AS MAP(VARCHAR, JSON)), f.field_key)[1] AS v
+      FROM r JOIN fields f ON f.form_id = r.form_id AND f.factory_id = r.factory_id)
+SELECT response_id, position, form_id, factory_id, field_key, coalesce(json_type(v) <> 'NULL' AND v->>'$' <> '', false) AS answered,
+       CASE WHEN json_type(v) = 'VARCHAR' THEN v->>'$' END AS text_value,
+       CASE WHEN json_type(v) IN {_NUMERIC_JSON} OR json_type(v) = 'VARCHAR' AND field_type = 'number'
+                 AND regexp_full_match(v->>'$', '-?[0-9]+([.][0-9]+)?') THEN (v->>'$')::DOUBLE END AS number_value,
+       CASE WHEN json_type(v) = 'BOOLEAN' THEN (v->>'$')::BOOLEAN END AS boolean_value
+FROM v
+"""

@@ -57,6 +57,13 @@ def sensor_outages_job(spark: SparkSession, root: str, out: str | None = None, h
     return spark.read.parquet(f"{base}/outages")
 
 
+def stream_quality_board_job(spark: SparkSession, root: str, out: str | None = None, files_per_trigger: int | None = None) -> DataFrame:
+    """Bring the quality board of all machines up to date with the reports and edits that have arrived and return it."""
+    base = _folder(spark, out, "quality_board")
+    jobs.stream_quality_board(spark, root, base, f"{base}/_checkpoint", files_per_trigger)
+    return jobs.stored_board(spark, base)
+
+
 def risk_scorer(spark: SparkSession, root: str):
     """A function scoring a batch of defect rows with each factory's current model."""
     t = Tables(spark, root)

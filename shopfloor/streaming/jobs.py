@@ -16,7 +16,7 @@ import datetime as dt
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from shopfloor.operators import sensors
+from shopfloor.operators import quality, records, sensors
 from shopfloor.operators.ml import anomaly
 from shopfloor.sources import ingest
 from shopfloor.session import is_directory, path_exists
@@ -188,6 +188,64 @@ def stream_sensor_outages(spark: SparkSession, root: str, devices: DataFrame, ou
     return _run(readings.writeStream.foreachBatch(handle), checkpoint, available_now)
 
 
+# --------------------------------------------------------------------------- quality board
+
+BOARD_FIELDS = ["machine_id", "defect_date", "status", "severity", "quantity_defective", "quantity_produced"]
+
+
+def defect_states(reports: DataFrame, edits: DataFrame) -> DataFrame:
+    """The present state of every defect, from streams of reports and of edit requests in any order.
+
+    A defect on the board was never deleted, so all its valid updates count and the newest value of a field is its
+    value. One row per defect is therefore all that has to be kept, however often it is edited.
+    """
+    fields = F.struct(*BOARD_FIELDS, F.col("deleted_at").isNotNull().alias("deleted"))
+    events = reports.filter(F.col("factory_id").isNotNull()).select(F.col("id").alias("defect_id"), "factory_id", fields.alias("report"))
+    e, order = records.with_changes(edits), F.struct("submitted_at", "edit_id")
+    sent = lambda f: F.when(F.col("_valid_update") & F.col(f"has_{f}"), F.struct(order.alias("at"), F.col(f"val_{f}").alias("value"))).alias(f)
+    e = e.select("defect_id", "factory_id", sent("status"), sent("severity"), (F.col("action") == "delete").alias("delete"))
+    state = events.unionByName(e, allowMissingColumns=True).groupBy("defect_id", "factory_id").agg(
+        F.first("report", ignorenulls=True).alias("report"), F.max("status").alias("status"), F.max("severity").alias("severity"),
+        F.max("delete").alias("delete"))
+    now = lambda f: F.when(F.col(f).isNotNull(), F.col(f"{f}.value")).otherwise(F.col(f"report.{f}")).alias(f)
+    kept = [now(f) if f in ("status", "severity") else F.col(f"report.{f}") for f in BOARD_FIELDS]
+    live = ~F.col("report.deleted") & ~F.coalesce("delete", F.lit(False))
+    return state.filter(F.col("report").isNotNull()).select("defect_id", "factory_id", *kept, live.alias("live"))
+
+
+def stream_quality_board(spark: SparkSession, root: str, out: str, checkpoint: str, files_per_trigger: int | None = None,
+                         available_now: bool = True):
+    """Keep the quality board of all machines in ``{out}/board``, partitioned by day.
+
+    Every batch stores the new state of the defects that it touched in a folder of its own, by day, and counts the
+    board of these days again from the newest state of their defects. No other day is read or written. Edits never
+    move a defect to another day. A batch that runs again replaces its own states.
+    """
+    changed = defect_states(table_stream(spark, root, "defect_records", files_per_trigger),
+                            table_stream(spark, root, "defect_edits", files_per_trigger))
+    states, board = f"{out}/states", f"{out}/board"
+
+    def handle(batch: DataFrame, batch_id: int) -> None:
+        session = batch.sparkSession
+        rows = batch.withColumn("day", F.col("defect_date")).persist()
+        days = [r["day"] for r in rows.select("day").distinct().collect()]
+        rows.repartition("day").write.mode("overwrite").partitionBy("day").parquet(f"{states}/batch_id={batch_id}")
+        if days:
+            stored = session.read.schema(rows.schema.add("batch_id", "long")).parquet(states).filter(F.col("day").isin(days))
+            newest = stored.groupBy("defect_id", "factory_id", "day").agg(F.max_by(F.struct(*BOARD_FIELDS, "live"), "batch_id").alias("s"))
+            found = quality.quality_board(newest.select("factory_id", "s.*").filter("live")).withColumn("day", F.col("defect_date"))
+            # A day whose last defect was deleted keeps an empty row, so that its partition is replaced as well.
+            emptied = rows.select("day").distinct()
+            replace_partitions(found.unionByName(emptied, allowMissingColumns=True), board, "day")
+        rows.unpersist()
+
+    return _run(changed.writeStream.outputMode("update").foreachBatch(handle), checkpoint, available_now)
+
+
+def stored_board(spark: SparkSession, out: str) -> DataFrame:
+    return spark.read.parquet(f"{out}/board").filter(F.col("defects").isNotNull()).drop("day")
+
+
 # --------------------------------------------------------------------------- risk events
 
 

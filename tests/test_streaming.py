@@ -5,9 +5,10 @@ import os
 import pyarrow.parquet as pq
 import pytest
 
-from shopfloor.operators import sensors
+from shopfloor.operators import quality, records, sensors
+from shopfloor.plans import streams
 from shopfloor.sources import ingest
-from shopfloor.sources.tables import Tables
+from shopfloor.sources.tables import Tables, live
 from shopfloor.streaming import jobs
 from tests.compare import rows_of
 
@@ -184,3 +185,23 @@ def test_alerts_count_from_the_first_day_of_the_window(spark, root, monkeypatch)
     monkeypatch.setattr(composite.ml, "ensure_models", lambda *a: spark.createDataFrame([], "factory_id long, accuracy double, is_current boolean"))
     counts = {r.factory_id: r.alert_count for r in composite.composite_kpis_job(spark, root).collect()}
     assert counts[1] == 2 and sum(counts.values()) == 2 and asked["days"] == 33
+
+
+@pytest.mark.parametrize("edits_first", [True, False])
+def test_quality_board_equals_the_edited_table_in_any_order(spark, odd_root, stream_root, edits_first):
+    reports = _split_copy(odd_root, "defect_records", stream_root, 3, [("notes", "ascending")])
+    _arrive(reports[:1])
+    os.makedirs(os.path.join(stream_root, "edits"))
+    edits = _split_copy(odd_root, "defect_edits", os.path.join(stream_root, "edits"), 2, [("submitted_at", "descending")])
+    folder = os.path.join(stream_root, "defect_edits.parquet")
+    os.makedirs(folder)
+    edits = [(src, os.path.join(folder, os.path.basename(dst))) for src, dst in edits]
+    out = os.path.join(stream_root, "out")
+    for part in ([edits, reports[1:]] if edits_first else [reports[1:], edits[:1], edits[1:]]):
+        _arrive(part)
+        got = streams.stream_quality_board_job(spark, stream_root, out, files_per_trigger=1)
+    t = Tables(spark, odd_root)
+    want = quality.quality_board(live(records.apply_defect_edits(t.defect_records, t.defect_edits))).toPandas()
+    cols = list(want.columns)
+    assert len(want) > 0 and got.columns == cols
+    assert rows_of(got.toPandas(), cols) == rows_of(want, cols)
