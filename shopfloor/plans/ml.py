@@ -16,11 +16,12 @@ import logging
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from shopfloor.operators.ml import anomaly, classifier, clusters, evaluation, features
+from shopfloor.operators import sensors
+from shopfloor.operators.ml import anomaly, classifier, clusters, evaluation, failures, features
 from shopfloor.plans.sqlparts import LIVE_DEFECTS, rhu
 from shopfloor.session import materialise, path_exists, run_dir, shared_dir
 from shopfloor.sources.tables import Tables
-from shopfloor.sources.writers import write_table
+from shopfloor.sources.writers import replace_partitions, write_table
 
 LOG = logging.getLogger(__name__)
 
@@ -52,6 +53,33 @@ def class_report_job(spark: SparkSession, root: str) -> DataFrame:
     return evaluation.class_report(evaluation.stand_in_scores(defect_features_job(spark, root)))
 
 
+def predict_machine_failures_job(spark: SparkSession, root: str, out: str | None = None, start="2024-03-01", end="2024-03-24",
+                                 history: int = 60) -> DataFrame:
+    """Score every live machine on each day from ``start`` to ``end`` for a failure in the week after it.
+
+    The model learns from the ``history`` days before ``start`` whose following week had passed by then. Under ``out``
+    are kept: ``models`` (one row per version, with its training period and its ROC AUC on the scored days) and
+    ``scores``, of which a rerun replaces only its days.
+    """
+    t, base = Tables(spark, root), out or run_dir(spark, "machine_failures")
+    first, last = dt.date.fromisoformat(str(start)), dt.date.fromisoformat(str(end))
+    begin, until = first - dt.timedelta(history), first - dt.timedelta(failures.AHEAD + 1)
+    readings = sensors.good_readings(t.sensor_data, t.iot_devices, days=None)
+    rows = materialise(failures.failure_features(t.machines, readings, t.maintenance_events, begin, last), "machine_failures")
+    intercept, weights = failures.fit_failures(rows.filter(F.col("day") <= F.lit(until)))
+    scores = failures.failure_probability(rows.filter(F.col("day") >= F.lit(first)), intercept, weights)
+    replace_partitions(scores, f"{base}/scores", "day")
+    judged = evaluation.roc_auc(scores.select(F.lit(0).alias("factory_id"), F.col("failed").cast("int").alias("label"), "probability")).first()
+    auc = judged["roc_auc"] if judged else None
+    version = spark.read.parquet(f"{base}/models").count() + 1 if path_exists(spark, f"{base}/models") else 1
+    LOG.info("failure model %s: ROC AUC %s", version, auc)
+    model = [(version, begin, until, failures.FEATURES, weights, intercept, auc)]
+    write_table(spark.createDataFrame(model, "version int, trained_from date, trained_to date, features array<string>, "
+                                             "weights array<double>, intercept double, roc_auc double"), f"{base}/models", mode="append")
+    stored = spark.read.parquet(f"{base}/scores").filter(F.col("day").between(F.lit(first), F.lit(last)))
+    return stored.select("factory_id", "machine_id", "day", "failed", "probability")
+
+
 def model_dir(spark: SparkSession, root: str) -> str:
     key = hashlib.sha1(root.rstrip("/").encode()).hexdigest()[:12]
     return f"{shared_dir(spark)}/models/{key}"
