@@ -75,7 +75,9 @@ def sensor_defect_correlation(defects: DataFrame, readings: DataFrame) -> DataFr
     levels = readings.groupBy(*SERIES, F.to_date("recorded_at").alias("day")).agg(level.alias("level"))
     both = levels.join(rates, ["factory_id", "machine_id", "day"], "left").withColumn("common", F.when(F.col("rate").isNotNull(), F.col("level")))
     varies = (F.count("common") >= 3) & (F.min("common") < F.max("common")) & (F.min("rate") < F.max("rate"))
-    return both.groupBy(*SERIES).agg(F.count("common").alias("days"), F.when(varies, F.corr("common", "rate")).alias("correlation"))
+    # corr itself fails on a constant series, also where its result is not asked for.
+    correlation = F.try_divide(F.covar_pop("common", "rate"), F.stddev_pop("common") * F.stddev_pop("rate"))
+    return both.groupBy(*SERIES).agg(F.count("common").alias("days"), F.when(varies, correlation).alias("correlation"))
 
 
 def defect_sensor_links(defects: DataFrame, readings: DataFrame, hours: int = 24) -> DataFrame:

@@ -56,6 +56,20 @@ def test_newest_reading_may_lie_on_the_day_before(spark):
     assert got == {1: (10, -1.0), 2: (12, 1.0)}
 
 
+def test_constant_series_have_no_correlation(spark):
+    day = lambda n: dt.date(2024, 1, 1 + n)
+    made = {1: (2, 2, 2, 2), 2: (1, 2, 3, 5)}
+    defects = table(spark, "defect_records", [
+        {"id": 10 * m + n, "factory_id": 1, "machine_id": m, "defect_date": day(n), "quantity_defective": q, "quantity_produced": 100}
+        for m, counts in made.items() for n, q in enumerate(counts)])
+    readings = spark.createDataFrame(
+        [(1, m, metric, value, dt.datetime(2024, 1, 1 + n, 8)) for m in made for n in range(4) for metric, value in (("heat", 20.0 + n), ("speed", 7.0))],
+        "factory_id long, machine_id long, metric_name string, metric_value double, recorded_at timestamp_ntz")
+    got = {(r.machine_id, r.metric_name): (r.days, r.correlation) for r in tracing.sensor_defect_correlation(defects, readings).collect()}
+    assert got.pop((2, "heat")) == (4, pytest.approx(6.5 / (5 * 8.75) ** 0.5))
+    assert got == {(1, "heat"): (4, None), (1, "speed"): (4, None), (2, "speed"): (4, None)}
+
+
 def test_loading_twice_stores_no_row_twice(spark, odd_root, tmp_path):
     for job, name in ((records.load_maintenance_events_job, "maintenance_events"), (records.load_devices_job, "iot_devices")):
         out = f"{tmp_path}/{name}"
