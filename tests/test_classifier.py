@@ -1,6 +1,7 @@
 """All factories' classifiers from one run, on made-up defects whose label the machine decides."""
 
 import random
+import tracemalloc
 
 import numpy as np
 import pytest
@@ -79,3 +80,15 @@ def test_best_split_equals_a_search_of_all():
         gains = {(f, b): impurity(y) - impurity(y[x[:, f] <= b]) - impurity(y[x[:, f] > b])
                  for f in range(3) for b in range(6) if min((x[:, f] <= b).sum(), (x[:, f] > b).sum()) >= 4}
         assert gain[k] == pytest.approx(max(gains.values())) == gains[by[k], at[k]]
+
+
+def test_small_nodes_take_little_memory():
+    rng, nodes = np.random.default_rng(5), 4000
+    node = np.repeat(np.arange(nodes), 12)
+    bins, label = rng.integers(0, trees.BINS, (len(node), 9)), rng.integers(0, 2, len(node)).astype(float)
+    tried = np.tile(np.arange(9) < 3, (nodes, 1))
+    tracemalloc.start()
+    trees.best_splits(bins, node, nodes, np.ones(len(node)), label, 5, tried)
+    peak = tracemalloc.get_traced_memory()[1]
+    tracemalloc.stop()
+    assert peak < 60_000_000
