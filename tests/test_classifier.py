@@ -92,3 +92,15 @@ def test_small_nodes_take_little_memory():
     peak = tracemalloc.get_traced_memory()[1]
     tracemalloc.stop()
     assert peak < 60_000_000
+
+
+def test_trees_grown_in_turns_make_one_forest(monkeypatch):
+    rng = np.random.default_rng(7)
+    x = rng.integers(0, 9, (300, 4)).astype(float)
+    label = (x[:, 0] + x[:, 2] > 8).astype(int)
+    monkeypatch.setattr(trees, "GROWN", 1000)
+    (feature, threshold, left, value), gains = trees.grow_classifier(x, label, 8, 6, 5, np.random.default_rng(1))
+    inner = np.flatnonzero(feature >= 0)
+    assert sorted([*range(8), *left[inner], *left[inner] + 1]) == list(range(len(feature)))
+    score = trees.mean_over_trees(x, 8, feature, threshold, left, value)
+    assert score[label == 1].mean() > score[label == 0].mean() + 0.5 and gains.argsort()[2:].tolist() in ([0, 2], [2, 0])
