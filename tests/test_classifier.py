@@ -94,6 +94,17 @@ def test_small_nodes_take_little_memory():
     assert peak < 60_000_000
 
 
+def test_rows_move_once_for_all_trees(spark):
+    draw = random.Random(6)
+    rows = [(k % 40, k, k % 3, draw.randrange(2), [draw.random(), draw.random()]) for k in range(4000)]
+    rows = spark.createDataFrame(rows, "factory_id long, id long, fold int, label int, x array<double>")
+    forests = classifier.grow_forests(rows, {"trees": 200, "depth": 2, "least": 5})
+    grown = forests.select("factory_id", "fold", "trees").toPandas()
+    assert (grown.groupby(["factory_id", "fold"]).trees.sum() == 200).all() and len(grown.groupby(["factory_id", "fold"])) == 120
+    dealt = classifier.deal_rows(rows, 6)
+    assert dealt.count() <= len(grown.groupby("factory_id")) * 100 * 4
+
+
 def test_trees_grown_in_turns_make_one_forest(monkeypatch):
     rng = np.random.default_rng(7)
     x = rng.integers(0, 9, (300, 4)).astype(float)
