@@ -82,6 +82,14 @@ def test_best_split_equals_a_search_of_all():
         assert gain[k] == pytest.approx(max(gains.values())) == gains[by[k], at[k]]
 
 
+def test_a_split_weighs_draws_and_counts_rows():
+    # Row 0 was drawn nine times. It alone would make the purest child, but a child needs two rows.
+    bins, drawn, label = np.array([[0], [10], [40], [63], [63]]), np.array([9, 1, 1, 1, 1]), np.array([1, 0, 1, 0, 0])
+    by, at, gain = trees.best_splits(bins, np.zeros(5, int), 1, drawn, drawn * label, 2, np.ones((1, 1), bool))
+    before, left, right = 2 * 10 * 3 / 13, 2 * 10 * 1 / 11, 0
+    assert (by[0], at[0]) == (0, 40) and gain[0] == pytest.approx(before - left - right)
+
+
 def test_small_nodes_take_little_memory():
     rng, nodes = np.random.default_rng(5), 4000
     node = np.repeat(np.arange(nodes), 12)
